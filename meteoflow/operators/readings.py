@@ -27,6 +27,20 @@ def with_file_keys(files: DataFrame) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the scan is under-split.
+
+    A large deployment reads many files and row groups, so the scan already has
+    more partitions than cores and nothing changes. A few large row groups would
+    otherwise leave one task parsing almost everything. Hashing on the row key
+    keeps the spread deterministic across task retries.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, "file_id", "row_pos")
+
+
 def landing_health(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Classify landings: ``reason`` is null for a good landing, else the first failure.
 
@@ -92,14 +106,40 @@ def with_typed_columns(df: DataFrame, cells: Column, carry: list[str]) -> DataFr
     return parsed.select(*carry, F.inline(F.array(typed)))
 
 
-def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+# Landings are broadcast to the reading rows only below this many rows: about
+# 100 bytes a landing keeps the broadcast table under ~50 MB.
+MAX_BROADCAST_LANDINGS = 500_000
+
+
+def landing_bound(files: DataFrame) -> int:
+    """Upper bound on the landings a job reads: a count over the landing table only.
+
+    Good landings are a subset of the candidates, so this proves the size of
+    the table that may be broadcast to the reading rows.
+    """
+    return files.count()
+
+
+def join_landings(rows: DataFrame, files: DataFrame, bound: int | None) -> DataFrame:
+    """Join reading rows to per-landing columns.
+
+    The landing table is broadcast when its proven row bound allows; otherwise
+    both sides are shuffled on ``file_id`` (sort-merge), so the far larger
+    rows are never broadcast on a size estimate taken from compressed files.
+    """
+    if bound is not None and bound <= MAX_BROADCAST_LANDINGS:
+        return rows.join(F.broadcast(files), "file_id")
+    return rows.hint("merge").join(files.hint("merge"), "file_id")
+
+
+def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = None,
+                   bound: int | None = None) -> DataFrame:
     """Typed readings of the rows of ``files`` (already restricted to good landings).
 
-    ``files`` is joined by ``file_id``; it is one row per landing, far smaller
-    than the rows, and Spark broadcasts it when its size allows.
+    ``bound`` is a proven upper bound on the rows of ``files`` (see ``landing_bound``).
     """
     keep = keep or []
-    joined = rows.join(files.select("file_id", "wsi", *keep), "file_id")
+    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound))
     return with_typed_columns(joined, J.text_cells(F.col("row_json")), ["file_id", "row_pos", "wsi", *keep])
 
 

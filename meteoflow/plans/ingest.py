@@ -17,7 +17,7 @@ from meteoflow.functions import timefn as T
 from meteoflow.functions import tokens as J
 from meteoflow.operators.points import LANDING_ORDER, latest, with_station
 from meteoflow.operators.ranking import global_positions
-from meteoflow.operators.readings import good_landings, rows_of, typed_readings
+from meteoflow.operators.readings import good_landings, landing_bound, rows_of, typed_readings
 from meteoflow.sources.tables import Tables
 
 POINT_KEY = ["element", "gh_id", "ts"]
@@ -54,7 +54,7 @@ def provisional_readings(t: Tables, files: DataFrame) -> DataFrame:
     """
     rows = t.reading_rows
     good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry)
-    readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"])
+    readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(files))
     return readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
 
 
@@ -91,7 +91,7 @@ def validated_readings(t: Tables, files: DataFrame, element: str | None = None)
     """
     rows = t.reading_rows
     good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry)
-    readings = typed_readings(rows, good, keep=["folder", "fetched_at", "gh_id"])
+    readings = typed_readings(rows, good, keep=["folder", "fetched_at", "gh_id"], bound=landing_bound(files))
     keep = (F.col("value_kind") == "float") & F.col("quality_ok") & F.col("ts").isNotNull()
     if element is not None:
         keep = keep & (F.col("element") == F.lit(element))
@@ -150,8 +150,9 @@ def backfill_files(t: Tables) -> DataFrame:
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """All months of validated 10-minute files at once, named by each month's metadata."""
     t = Tables(spark, root)
+    candidates = t.landed_files.where(F.col("folder").rlike(MONTH_FOLDER.format(kind="10min")))
     files = backfill_files(t).where(F.col("gh_id").isNotNull())
-    readings = typed_readings(t.reading_rows, files, keep=["fetched_at", "gh_id"])
+    readings = typed_readings(t.reading_rows, files, keep=["fetched_at", "gh_id"], bound=landing_bound(candidates))
     keep = (F.col("value_kind") == "float") & F.col("quality_ok") & F.col("ts").isNotNull()
     won = latest(readings.where(keep), POINT_KEY, ["value"])
     return won.select(F.lit("10M").alias("cadence"), *POINT_KEY, "value")
