@@ -18,6 +18,14 @@ def parse_utc_ts(text: Column) -> Column:
     )
 
 
+def parse_utc_ts_sql(text: str) -> str:
+    """Expression-text form of ``parse_utc_ts``."""
+    return (
+        f"CASE WHEN {text} RLIKE '{TS_TEXT_PATTERN}' "
+        f"THEN try_to_timestamp({text}, 'yyyy-MM-dd\\'T\\'HH:mm:ssX') END"
+    )
+
+
 def epoch_ns(ts: Column) -> Column:
     """Nanoseconds since 1970-01-01 UTC."""
     return F.unix_micros(ts) * F.lit(1000)

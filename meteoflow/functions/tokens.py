@@ -5,73 +5,81 @@ have no fixed type. A reading counts only when its value token is a float, so
 the token type is data. Cells are parsed once into ``array<variant>`` and each
 cell is classified from its variant type, never from a string rendering
 (which would make ``5.0`` and ``"5.0"`` look alike).
+
+The builders return Spark SQL expression text over column names (or other
+expression text), so a whole typed projection reaches the JVM in one call.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INT_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
+
 
+def sql(expr: str) -> Column:
+    """Column from expression text."""
+    return F.expr(expr)
 
-def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not valid JSON.
+
+def parse_json_text(text: str) -> str:
+    """JSON text to a variant; null when the text is not valid JSON.
 
     ``NaN`` and ``Infinity`` tokens are accepted, as a Python reader accepts them.
     """
-    return F.from_json(text, "variant")
+    return f"from_json({text}, 'variant')"
 
 
-def json_is_valid(text: Column) -> Column:
+def json_is_valid(text: str) -> str:
     """True when the text is one valid JSON document.
 
     The cheap array-length scan settles almost every row; only rows it rejects
     (non-arrays, non-finite numbers, broken text) pay for a full variant parse.
     """
-    return F.when(F.json_array_length(text).isNotNull(), F.lit(True)).otherwise(
-        parse_json_text(text).isNotNull()
-    )
+    return f"(json_array_length({text}) IS NOT NULL OR {parse_json_text(text)} IS NOT NULL)"
 
 
-def as_cells(variant: Column) -> Column:
+def as_cells(variant: str) -> str:
     """The variant as ``array<variant>``; null unless it is a JSON array."""
-    return F.try_variant_get(variant, "$", "array<variant>")
+    return f"try_variant_get({variant}, '$', 'array<variant>')"
 
 
-def text_cells(text: Column) -> Column:
+def text_cells(text: str) -> str:
     """JSON text straight to ``array<variant>`` (null for non-arrays and bad text)."""
     return as_cells(parse_json_text(text))
 
 
-def cell(cells: Column, index: int) -> Column:
+def cell(cells: str, index: int) -> str:
     """Cell by 0-based index, or from the end when negative; null when absent."""
-    return F.try_element_at(cells, F.lit(index + 1 if index >= 0 else index))
+    return f"try_element_at({cells}, {index + 1 if index >= 0 else index})"
 
 
-def token_type(c: Column) -> Column:
+def token_type(c: str) -> str:
     """Variant type name of a cell (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``STRING``...)."""
-    return F.schema_of_variant(c)
+    return f"schema_of_variant({c})"
 
 
-def is_number(c: Column) -> Column:
+def is_number(c: str) -> str:
     t = token_type(c)
-    return t.isin(*INT_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE")
+    return f"({t} IN {INT_TYPES} OR startswith({t}, 'DECIMAL') OR {t} = 'DOUBLE')"
 
 
-def as_double(c: Column) -> Column:
-    return F.try_variant_get(c, "$", "double")
+def as_double(c: str) -> str:
+    return f"try_variant_get({c}, '$', 'double')"
 
 
-def as_text(c: Column) -> Column:
-    """Cell as plain text: strings unquoted, numbers and booleans rendered."""
-    return F.when(token_type(c) != "VOID", F.try_variant_get(c, "$", "string"))
+def as_text(c: str) -> str:
+    """Cell as plain text: strings unquoted, numbers and booleans rendered, null for JSON null."""
+    return f"CASE WHEN {token_type(c)} != 'VOID' THEN try_variant_get({c}, '$', 'string') END"
 
 
-def string_cell(c: Column) -> Column:
+def string_cell(c: str) -> str:
     """The cell's text only when it is a JSON string."""
-    return F.when(token_type(c) == "STRING", F.try_variant_get(c, "$", "string"))
+    return f"CASE WHEN {token_type(c)} = 'STRING' THEN try_variant_get({c}, '$', 'string') END"
 
 
-def value_kind(c: Column) -> Column:
+def value_kind(c: str) -> str:
     """Kind of a value token: float, int, string, null, nan or other.
 
     float is a finite number written with a fraction or exponent; nan covers
@@ -80,43 +88,43 @@ def value_kind(c: Column) -> Column:
     t = token_type(c)
     d = as_double(c)
     return (
-        F.when(t.isin(*INT_TYPES), F.lit("int"))
-        .when(t.startswith("DECIMAL"), F.lit("float"))
-        .when(t == "DOUBLE", F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit("nan")).otherwise(F.lit("float")))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "VOID", F.lit("null"))
-        .otherwise(F.lit("other"))
+        f"CASE WHEN {t} IN {INT_TYPES} THEN 'int' "
+        f"WHEN startswith({t}, 'DECIMAL') THEN 'float' "
+        f"WHEN {t} = 'DOUBLE' THEN CASE WHEN isnan({d}) OR abs({d}) = double('infinity') THEN 'nan' ELSE 'float' END "
+        f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'VOID' THEN 'null' ELSE 'other' END"
     )
 
 
-def quality_passes(c: Column) -> Column:
+def number_value(c: str) -> str:
+    """The number of an int or finite float token, else null."""
+    d = as_double(c)
+    return f"CASE WHEN {is_number(c)} AND NOT isnan({d}) AND abs({d}) != double('infinity') THEN {d} END"
+
+
+def quality_passes(c: str) -> str:
     """Quality verdict: a JSON number equal to zero, or ``false``. ``"0"`` and null fail."""
-    t = token_type(c)
-    return F.coalesce(
-        F.when(is_number(c), as_double(c) == F.lit(0.0))
-        .when(t == "BOOLEAN", ~F.try_variant_get(c, "$", "boolean"))
-        .otherwise(F.lit(False)),
-        F.lit(False),
+    return (
+        f"coalesce(CASE WHEN {is_number(c)} THEN {as_double(c)} = 0.0 "
+        f"WHEN {token_type(c)} = 'BOOLEAN' THEN NOT try_variant_get({c}, '$', 'boolean') ELSE false END, false)"
     )
 
 
-def normal_cell_text(c: Column) -> Column:
+def normal_cell_text(c: str) -> str:
     """Canonical text of a cell for equality tests: numbers compared as numbers.
 
     ``2`` and ``2.0`` give the same text; strings keep their quotes so that
     ``"2"`` differs from ``2``.
     """
-    return F.when(is_number(c), F.concat(F.lit("#"), as_double(c).cast("string"))).otherwise(F.to_json(c))
+    return f"CASE WHEN {is_number(c)} THEN concat('#', cast({as_double(c)} AS STRING)) ELSE to_json({c}) END"
 
 
-def last_token_text(text: Column, c: Column) -> Column:
+def last_token_text(text: str, c: str) -> str:
     """The last cell of a JSON array as written: numbers verbatim from the text,
     strings with their quotes, and ``null``, ``true`` or ``false``."""
     t = token_type(c)
-    number_as_written = F.regexp_extract(text, r"([-+0-9.eE]+|NaN|-?Infinity)\s*\]\s*$", 1)
     return (
-        F.when(t == "VOID", F.lit("null"))
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(c, "$", "boolean"), F.lit("true")).otherwise(F.lit("false")))
-        .when(is_number(c), number_as_written)
-        .otherwise(F.to_json(c))
+        f"CASE WHEN {t} = 'VOID' THEN 'null' "
+        f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN try_variant_get({c}, '$', 'boolean') THEN 'true' ELSE 'false' END "
+        f"WHEN {is_number(c)} THEN regexp_extract({text}, '([-+0-9.eE]+|NaN|-?Infinity)\\\\s*\\\\]\\\\s*$', 1) "
+        f"ELSE to_json({c}) END"
     )

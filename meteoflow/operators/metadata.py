@@ -42,19 +42,16 @@ def station_rows(station_meta_rows: DataFrame, meta_headers: DataFrame) -> DataF
     """
     headers = _header_names(meta_headers, "meta1")
     rows = station_meta_rows.join(headers, "period", "left").select(
-        "period", "row_pos", "names", J.text_cells(F.col("row_json")).alias("cells")
+        "period", "row_pos", "names", J.sql(J.text_cells("row_json")).alias("cells")
     )
-    cols = [
-        "period", "row_pos",
-        K.remove_spaces(J.as_text(J.cell(F.col("cells"), 0))).alias("wsi"),
-    ]
+    cols = ["period", "row_pos", f"replace({J.as_text(J.cell('cells', 0))}, ' ', '') AS wsi"]
     for attr, header in STATION_ATTRIBUTES.items():
-        pos = F.coalesce(F.array_position(F.col("names"), F.lit(header)), F.lit(0))
-        present = (pos > 1) & (pos <= F.size(F.col("cells")))
-        c = F.when(present, F.try_element_at(F.col("cells"), pos.cast("int")))
-        value = J.as_text(c) if attr in TEXT_ATTRIBUTES else F.when(J.is_number(c), J.as_double(c))
-        cols += [value.alias(attr), F.coalesce(present, F.lit(False)).alias("has_" + attr)]
-    return rows.select(*cols).where(F.col("wsi").isNotNull())
+        pos = f"coalesce(array_position(names, '{header}'), 0)"
+        present = f"({pos} > 1 AND {pos} <= size(cells))"
+        c = f"CASE WHEN {present} THEN try_element_at(cells, CAST({pos} AS INT)) END"
+        value = J.as_text(c) if attr in TEXT_ATTRIBUTES else f"CASE WHEN {J.is_number(c)} THEN {J.as_double(c)} END"
+        cols += [f"{value} AS {attr}", f"coalesce({present}, false) AS has_{attr}"]
+    return rows.selectExpr(*cols).where("wsi IS NOT NULL")
 
 
 def first_station_rows(rows: DataFrame) -> DataFrame:
@@ -75,21 +72,19 @@ def sensor_rows(sensor_meta_rows: DataFrame) -> DataFrame:
     ``row_key`` and ``descriptor_key`` render cells canonically (numbers as
     numbers) so equal rows and equal descriptors compare equal.
     """
-    parsed = sensor_meta_rows.select("period", "row_pos", J.text_cells(F.col("row_json")).alias("cells"))
-    cells = F.col("cells")
-    n = F.size(cells)
-    normal = F.transform(cells, J.normal_cell_text)
-    return parsed.where(cells.isNotNull()).select(
+    parsed = sensor_meta_rows.select("period", "row_pos", J.sql(J.text_cells("row_json")).alias("cells"))
+    normal = f"transform(cells, x -> {J.normal_cell_text('x')})"
+    return parsed.where("cells IS NOT NULL").selectExpr(
         "period", "row_pos", "cells",
-        J.string_cell(J.cell(cells, 0)).alias("cadence"),
-        J.as_text(J.cell(cells, 1)).alias("wsi_raw"),
-        K.remove_spaces(J.as_text(J.cell(cells, 1))).alias("wsi"),
-        J.as_text(J.cell(cells, 2)).alias("abbreviation"),
-        J.as_text(J.cell(cells, 3)).alias("name"),
-        J.as_text(J.cell(cells, 4)).alias("unit"),
-        normal.alias("row_key"),
-        F.when(n >= 3, F.slice(normal, 3, n - 3)).otherwise(F.array().cast("array<string>")).alias("descriptor_key"),
-        F.transform(cells, lambda c: J.string_cell(c)).alias("string_cells"),
+        f"{J.string_cell(J.cell('cells', 0))} AS cadence",
+        f"{J.as_text(J.cell('cells', 1))} AS wsi_raw",
+        f"replace({J.as_text(J.cell('cells', 1))}, ' ', '') AS wsi",
+        f"{J.as_text(J.cell('cells', 2))} AS abbreviation",
+        f"{J.as_text(J.cell('cells', 3))} AS name",
+        f"{J.as_text(J.cell('cells', 4))} AS unit",
+        f"{normal} AS row_key",
+        f"CASE WHEN size(cells) >= 3 THEN slice({normal}, 3, size(cells) - 3) ELSE array() END AS descriptor_key",
+        f"transform(cells, x -> {J.string_cell('x')}) AS string_cells",
     )
 
 

@@ -27,16 +27,18 @@ def with_file_keys(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan is under-split.
 
-    A large deployment reads many files and row groups, so the scan already has
-    more partitions than cores and nothing changes. A few large row groups would
-    otherwise leave one task parsing almost everything. Hashing on the row key
-    keeps the spread deterministic across task retries.
+    ``scan`` is the plain table scan the rows come from; its split count is
+    known from the file layout without running anything. A large deployment
+    reads many files and row groups, so the scan already has more partitions
+    than cores and nothing changes. A few large row groups would otherwise
+    leave one task parsing almost everything. Hashing on the row key keeps
+    the spread deterministic across task retries.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, "file_id", "row_pos")
 
@@ -51,7 +53,7 @@ def landing_health(files: DataFrame, rows: DataFrame) -> DataFrame:
     """
     per_file = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.bool_and(J.json_is_valid(F.col("row_json"))).alias("all_valid"),
+        J.sql(f"bool_and({J.json_is_valid('row_json')})").alias("all_valid"),
     )
     reason = (
         F.when(F.col("status") != 200, F.lit("http_status"))
@@ -72,38 +74,38 @@ def good_landings(files: DataFrame, rows: DataFrame) -> DataFrame:
     return with_file_keys(landing_health(files, rows).where(F.col("reason").isNull()).drop("reason"))
 
 
-def reading_cells(rows: DataFrame) -> DataFrame:
-    """Parse each row once into ``cells: array<variant>`` (null for non-arrays)."""
-    return rows.withColumn("cells", J.text_cells(F.col("row_json")))
+def typed_columns(cells: str) -> dict[str, str]:
+    """Reading columns (as expression text) from a row's cells.
 
-
-def typed_columns(cells: Column) -> dict[str, Column]:
-    """Reading columns from a row's cells; time, value and quality count from the end.
-
-    Rows that are not arrays of at least six cells are ``bad_row``.
+    Time, value and quality count from the end. Rows that are not arrays of at
+    least six cells are ``bad_row``.
     """
-    ok = cells.isNotNull() & (F.size(cells) >= 6)
+    ok = f"({cells} IS NOT NULL AND size({cells}) >= 6)"
     value_cell = J.cell(cells, -3)
-    kind = F.when(ok, J.value_kind(value_cell)).otherwise(F.lit("bad_row"))
+    kind = f"CASE WHEN {ok} THEN {J.value_kind(value_cell)} ELSE 'bad_row' END"
+    ts_text = J.string_cell(J.cell(cells, -4))
     return {
-        "element": F.when(ok, J.as_text(J.cell(cells, 1))),
-        "ts": F.when(ok, T.parse_utc_ts(J.string_cell(J.cell(cells, -4)))),
+        "element": f"CASE WHEN {ok} THEN {J.as_text(J.cell(cells, 1))} END",
+        "ts": f"CASE WHEN {ok} THEN {T.parse_utc_ts_sql(ts_text)} END",
         "value_kind": kind,
-        "value": F.when(kind.isin("float", "int"), J.as_double(value_cell)),
-        "quality_ok": F.when(ok, J.quality_passes(J.cell(cells, -1))).otherwise(F.lit(False)),
+        "value": f"CASE WHEN {ok} THEN {J.number_value(value_cell)} END",
+        "quality_ok": f"CASE WHEN {ok} THEN {J.quality_passes(J.cell(cells, -1))} ELSE false END",
     }
 
 
-def with_typed_columns(df: DataFrame, cells: Column, carry: list[str]) -> DataFrame:
+def with_typed_columns(df: DataFrame, cells: str, carry: list[str]) -> DataFrame:
     """Append the typed reading columns, evaluating the JSON parse once per row.
 
     The typed values come out of a generator. Filters on them therefore stay
     above it and cannot be pushed down into the scan, where the optimizer would
     otherwise inline the parse once per reference.
     """
-    parsed = df.select(*carry, cells.alias("_cells"))
-    typed = F.struct(*[c.alias(n) for n, c in typed_columns(F.col("_cells")).items()])
-    return parsed.select(*carry, F.inline(F.array(typed)))
+    parsed = df.select(*carry, J.sql(cells).alias("_cells"))
+    return parsed.selectExpr(*carry, f"inline(array(named_struct({_named(typed_columns('_cells'))})))")
+
+
+def _named(cols: dict[str, str]) -> str:
+    return ", ".join(f"'{name}', {expr}" for name, expr in cols.items())
 
 
 # Landings are broadcast to the reading rows only below this many rows: about
@@ -139,8 +141,8 @@ def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = N
     ``bound`` is a proven upper bound on the rows of ``files`` (see ``landing_bound``).
     """
     keep = keep or []
-    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound))
-    return with_typed_columns(joined, J.text_cells(F.col("row_json")), ["file_id", "row_pos", "wsi", *keep])
+    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound), rows)
+    return with_typed_columns(joined, J.text_cells("row_json"), ["file_id", "row_pos", "wsi", *keep])
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:

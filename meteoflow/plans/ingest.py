@@ -128,11 +128,11 @@ def monthly_station_ids(t: Tables) -> DataFrame:
 
     Station id is cell 0 with all spaces removed, gh_id is cell 1.
     """
-    cells = J.text_cells(F.col("row_json"))
-    rows = t.station_meta_rows.select(
+    cells = t.station_meta_rows.select("period", "row_pos", J.sql(J.text_cells("row_json")).alias("c"))
+    rows = cells.selectExpr(
         "period", "row_pos",
-        K.remove_spaces(J.as_text(J.cell(cells, 0))).alias("wsi"),
-        J.as_text(J.cell(cells, 1)).alias("gh_id"),
+        f"replace({J.as_text(J.cell('c', 0))}, ' ', '') AS wsi",
+        f"{J.as_text(J.cell('c', 1))} AS gh_id",
     ).where(F.col("wsi").isNotNull())
     return rows.groupBy("period", "wsi").agg(F.min_by("gh_id", "row_pos").alias("gh_id"))
 

@@ -151,16 +151,16 @@ def quality_code_distribution(spark: SparkSession, root: str) -> DataFrame:
     rows = t.reading_rows
     good = good_landings(files, rows_of(rows, files)).select("file_id", "folder")
     from meteoflow.operators.readings import join_landings, spread
-    joined = spread(join_landings(rows, good, landing_bound(files)))
-    parsed = joined.select("folder", "row_json", J.text_cells(F.col("row_json")).alias("cells"))
-    parsed = parsed.where(F.col("cells").isNotNull() & (F.size("cells") >= 6)).select(
-        "folder", "row_json", J.as_text(J.cell(F.col("cells"), 1)).alias("element"), J.cell(F.col("cells"), -1).alias("q")
+    joined = spread(join_landings(rows, good, landing_bound(files)), rows)
+    parsed = joined.select("folder", "row_json", J.sql(J.text_cells("row_json")).alias("cells"))
+    parsed = parsed.where("cells IS NOT NULL AND size(cells) >= 6").selectExpr(
+        "folder", "row_json", f"{J.as_text(J.cell('cells', 1))} AS element", f"{J.cell('cells', -1)} AS q"
     )
-    tokens = parsed.select(
-        F.when(F.col("folder").startswith("10min/"), F.lit("10M")).when(F.col("folder").startswith("daily/"), F.lit("DLY")).alias("cadence"),
+    tokens = parsed.selectExpr(
+        "CASE WHEN startswith(folder, '10min/') THEN '10M' WHEN startswith(folder, 'daily/') THEN 'DLY' END AS cadence",
         "element",
-        J.last_token_text(F.col("row_json"), F.col("q")).alias("quality_token"),
-        J.quality_passes(F.col("q")).alias("passes"),
+        f"{J.last_token_text('row_json', 'q')} AS quality_token",
+        f"{J.quality_passes('q')} AS passes",
     )
     return tokens.groupBy("cadence", "element", "quality_token").agg(
         F.count(F.lit(1)).alias("n_rows"), F.first("passes").alias("passes")
