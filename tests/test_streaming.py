@@ -17,9 +17,9 @@ def test_stream_equals_batch_across_restart_and_replay(spark, small_dir, tmp_pat
     S.start_hourly_stream(spark, landing, registry, out, ckpt, max_files_per_trigger=20).awaitTermination()
     # restart on the same checkpoint after more polls landed, and one poll landing a second time
     S.write_landing_zone(rows.where(F.col("poll") >= half), landing)
-    S.write_landing_zone(rows.where(F.col("poll") == polls[0]), landing + "/replay")
+    S.write_landing_zone(rows.where(F.col("poll") == polls[0]), str(tmp_path / "replay"))
     S.start_hourly_stream(spark, landing, registry, out, ckpt, max_files_per_trigger=20).awaitTermination()
-    S.start_hourly_stream(spark, landing + "/replay", registry, out, str(tmp_path / "ckpt2")).awaitTermination()
+    S.start_hourly_stream(spark, str(tmp_path / "replay"), registry, out, str(tmp_path / "ckpt2")).awaitTermination()
 
     got = {tuple(r) for r in S.stream_points(spark, out).collect()}
     want = {tuple(r) for r in ingest.hourly_backlog_replay(spark, small_dir).collect()}
