@@ -205,11 +205,26 @@ def dimension_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored tables
 
 def _existing_links(t: Tables) -> DataFrame:
-    st = t.station_registry.select(F.col("id").alias("station_id"), "wsi", "gh_id", "full_name")
+    """Stored links whose station and element exist, with both sides' attributes.
+
+    An element id names one element when ids are unique across cadences. A
+    registry built by the bootstrap numbers elements per cadence, so an id can
+    name one element per cadence; the element of the link's own cadence is
+    then taken.
+    """
+    st = t.station_registry.groupBy(F.col("id").alias("station_id")).agg(
+        F.min_by(F.struct("wsi", "gh_id", "full_name"), "wsi").alias("s")
+    ).select("station_id", "s.*")
     el = t.element_registry.select(
         F.col("id").alias("element_id"), F.col("cadence").alias("element_cadence"), "abbreviation", "name", "unit"
     )
-    return t.registry_links.join(st, "station_id").join(el, "element_id")
+    links = t.registry_links.select("cadence", "station_id", "element_id").distinct()
+    joined = links.join(st, "station_id").join(el, "element_id")
+    own = F.when(F.col("element_cadence") == F.col("cadence"), 0).otherwise(1)
+    best = F.min_by(F.struct("element_cadence", "abbreviation", "name", "unit"), F.struct(own, "element_cadence")).alias("e")
+    return joined.groupBy("cadence", "station_id", "element_id", "wsi", "gh_id", "full_name").agg(best).select(
+        "cadence", "station_id", "element_id", "wsi", "gh_id", "full_name", "e.*"
+    )
 
 
 def station_element_pairs(spark: SparkSession, root: str) -> DataFrame:
