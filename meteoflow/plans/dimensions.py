@@ -322,3 +322,42 @@ def registry_drift(spark: SparkSession, root: str) -> DataFrame:
     exploded = paired.select("id", "wsi", F.inline(pairs))
     differs = F.col("latest").isNull() | ~F.col("stored").eqNullSafe(F.col("latest"))
     return exploded.where(differs)
+
+
+# Reference SQL (DuckDB) over registries with unique element ids. The lookup
+# rule is written as lower(strip_accents(rtrim(...))), which agrees with the
+# collation on the stored ids and names.
+STATION_ELEMENT_PAIRS_SQL = """
+SELECT l.cadence, l.station_id, l.element_id, s.wsi, s.gh_id, e.cadence AS element_cadence,
+       e.abbreviation, e.name, e.unit
+FROM registry_links l JOIN station_registry s ON s.id = l.station_id JOIN element_registry e ON e.id = l.element_id
+"""
+
+STATION_SUMMARY_SQL = """
+WITH d AS (
+    SELECT DISTINCT l.cadence, l.station_id, e.name, e.name || ' [' || e.unit || ']' AS label
+    FROM registry_links l JOIN station_registry s ON s.id = l.station_id JOIN element_registry e ON e.id = l.element_id
+)
+SELECT d.cadence, d.station_id AS id, s.wsi, s.gh_id, s.full_name,
+       string_agg(d.label, ', ' ORDER BY lower(strip_accents(d.name)), d.label) AS elements
+FROM d JOIN station_registry s ON s.id = d.station_id
+GROUP BY d.cadence, d.station_id, s.wsi, s.gh_id, s.full_name
+"""
+
+ELEMENT_STATION_COUNTS_SQL = """
+SELECT e.id, e.cadence, e.abbreviation,
+       (SELECT count(DISTINCT l.station_id) FROM registry_links l JOIN station_registry s ON s.id = l.station_id
+        WHERE l.element_id = e.id AND l.cadence = e.cadence) AS n_stations
+FROM element_registry e
+"""
+
+CANONICAL_ELEMENTS_SQL = """
+SELECT cadence, min(id) AS id, arg_min(abbreviation, id) AS abbreviation, arg_min(name, id) AS name,
+       arg_min(unit, id) AS unit, count(*) AS n_rows
+FROM element_registry GROUP BY cadence, lower(strip_accents(rtrim(abbreviation)))
+"""
+
+REGISTRY_WSI_COLLISIONS_SQL = """
+SELECT min(rtrim(wsi)) AS wsi_key, count(*) AS n_rows, min(id) AS min_id
+FROM station_registry GROUP BY lower(strip_accents(rtrim(wsi))) HAVING count(*) >= 2
+"""

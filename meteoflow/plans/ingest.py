@@ -223,3 +223,37 @@ def line_protocol(points: DataFrame) -> DataFrame:
 def line_protocol_export(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Validated points of a month as line records in batches of at most 5,000."""
     return line_protocol(monthly_reload(spark, root, month))
+
+
+# Reference SQL (DuckDB) for the loads, on the typed readings of the reports
+# module.
+def _points_sql(where: str, order: str = "fetched_at, file_id, row_pos") -> str:
+    from meteoflow.plans.reports import TYPED_READINGS_SQL
+
+    return f"""
+WITH reg AS (
+    SELECT lower(strip_accents(rtrim(wsi))) AS k, arg_min(gh_id, id) AS gh_id FROM station_registry GROUP BY 1
+), r AS (
+    SELECT t.*, reg.gh_id FROM ({TYPED_READINGS_SQL}) t JOIN reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+    WHERE {where}
+)
+SELECT element, gh_id, ts, arg_max(value, ({order})) AS value, arg_max(as_of, ({order})) AS as_of, max(folder) AS folder
+FROM r GROUP BY element, gh_id, ts
+"""
+
+
+HOURLY_BACKLOG_REPLAY_SQL = "SELECT as_of, element, gh_id, ts, value FROM (" + _points_sql(
+    "t.as_of IS NOT NULL AND t.value_kind = 'float' AND t.ts BETWEEN date_trunc('hour', t.as_of) - INTERVAL 1 HOUR "
+    "AND date_trunc('hour', t.as_of) - INTERVAL 10 MINUTES",
+    "as_of, fetched_at, file_id, row_pos",
+) + ")"
+
+MONTHLY_RELOAD_SQL = "SELECT '10M' AS cadence, element, gh_id, ts, value FROM (" + _points_sql(
+    "t.folder = (SELECT max(folder) FROM landed_files WHERE regexp_full_match(folder, '10min/[0-9]{6}')) "
+    "AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL"
+) + ")"
+
+DAILY_RAINFALL_LOAD_SQL = "SELECT 'DLY' AS cadence, element, gh_id, ts, value FROM (" + _points_sql(
+    "t.folder = (SELECT max(folder) FROM landed_files WHERE regexp_full_match(folder, 'daily/[0-9]{6}')) "
+    "AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL AND t.element = 'SRA'"
+) + ")"

@@ -93,3 +93,54 @@ def listing_vs_landed(spark: SparkSession, root: str) -> DataFrame:
     both = listed.join(landed, "url", "full")
     state = F.when(F.col("landed").isNull(), F.lit("listed_only")).when(F.col("listed").isNull(), F.lit("landed_only"))
     return both.select("url", state.alias("state")).where(F.col("state").isNotNull())
+
+
+# Reference SQL (DuckDB) for the listing jobs, over the tables as views.
+LISTING_MANIFEST_SQL = r"""
+WITH lines AS (
+    SELECT folder_url, unnest(string_split(html, chr(10))) AS line FROM listing_pages WHERE status = 200
+), links AS (
+    SELECT DISTINCT folder_url, regexp_extract(line, 'href="([^"]*)"', 1) AS target
+    FROM lines WHERE contains(line, 'href="')
+), files AS (
+    SELECT folder_url, target, regexp_extract(target, '[^/]*$', 0) AS file_name FROM links WHERE suffix(target, '.json')
+)
+SELECT folder_url, folder_url || target AS url, file_name,
+       nullif(regexp_extract(file_name, '^([^-]*)-', 1), '') AS file_kind,
+       CASE WHEN regexp_extract(file_name, '^([^-]*)-', 1) IN ('10m', 'dly')
+            THEN nullif(regexp_extract(file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') END AS wsi,
+       nullif(regexp_extract(file_name, '-([0-9]+)\.json$', 1), '') AS period
+FROM files
+"""
+
+READINESS_GATE_SQL = r"""
+WITH m AS (""" + LISTING_MANIFEST_SQL + r"""),
+folders AS (
+    SELECT folder_url, regexp_extract(folder_url, '(10min|daily)/([0-9]{6})/$', 2) AS month, status FROM listing_pages
+), f AS (
+    SELECT folder_url, month, sum(CASE WHEN status <> 200 THEN 1 ELSE 0 END) AS failed_pages
+    FROM folders WHERE month <> '' GROUP BY folder_url, month
+), c AS (
+    SELECT m.folder_url, count(*) AS n_files,
+           sum(CASE WHEN m.period IS NULL OR NOT starts_with(m.period, f.month) THEN 1 ELSE 0 END) AS n_foreign
+    FROM m JOIN f USING (folder_url) GROUP BY m.folder_url
+)
+SELECT f.folder_url, f.month, coalesce(c.n_files, 0) AS n_files, coalesce(c.n_foreign, 0) AS n_foreign,
+       f.failed_pages, coalesce(c.n_files, 0) > 0 AND coalesce(c.n_foreign, 0) = 0 AND f.failed_pages = 0 AS ready
+FROM f LEFT JOIN c USING (folder_url)
+"""
+
+PENDING_FILES_SQL = r"""
+WITH m AS (""" + LISTING_MANIFEST_SQL + r""")
+SELECT url, file_name, file_kind FROM m
+WHERE NOT EXISTS (SELECT 1 FROM landed_files l WHERE l.url = m.url AND l.status = 200)
+"""
+
+LISTING_VS_LANDED_SQL = r"""
+WITH m AS (""" + LISTING_MANIFEST_SQL + r"""),
+listed AS (SELECT DISTINCT url FROM m), landed AS (SELECT DISTINCT url FROM landed_files)
+SELECT coalesce(listed.url, landed.url) AS url,
+       CASE WHEN landed.url IS NULL THEN 'listed_only' ELSE 'landed_only' END AS state
+FROM listed FULL OUTER JOIN landed ON listed.url = landed.url
+WHERE listed.url IS NULL OR landed.url IS NULL
+"""

@@ -1,6 +1,26 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+"""Reference SQL (DuckDB dialect) of the jobs whose result it can state, by job name.
 
-Each constant reads the stored tables registered as views under their names.
+The statements live beside each job's code; this module only gathers them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from meteoflow.plans import dimensions, ingest, manifest, reports
+
+ORACLE_SQL: dict[str, str] = {
+    "listing_manifest": manifest.LISTING_MANIFEST_SQL,
+    "readiness_gate": manifest.READINESS_GATE_SQL,
+    "pending_files": manifest.PENDING_FILES_SQL,
+    "listing_vs_landed": manifest.LISTING_VS_LANDED_SQL,
+    "station_element_pairs": dimensions.STATION_ELEMENT_PAIRS_SQL,
+    "station_summary": dimensions.STATION_SUMMARY_SQL,
+    "element_station_counts": dimensions.ELEMENT_STATION_COUNTS_SQL,
+    "canonical_elements": dimensions.CANONICAL_ELEMENTS_SQL,
+    "registry_wsi_collisions": dimensions.REGISTRY_WSI_COLLISIONS_SQL,
+    "file_station_keys": reports.FILE_STATION_KEYS_SQL,
+    "bad_file_report": reports.BAD_FILE_REPORT_SQL,
+    "unknown_station_report": reports.UNKNOWN_STATION_REPORT_SQL,
+    "duplicate_deliveries": reports.DUPLICATE_DELIVERIES_SQL,
+    "parse_readings": reports.PARSE_READINGS_SQL,
+    "hourly_backlog_replay": ingest.HOURLY_BACKLOG_REPLAY_SQL,
+    "monthly_reload": ingest.MONTHLY_RELOAD_SQL,
+    "daily_rainfall_load": ingest.DAILY_RAINFALL_LOAD_SQL,
+}

@@ -279,3 +279,82 @@ def wide_series(spark: SparkSession, root: str) -> DataFrame:
     gh_ids = sorted(r[0] for r in t.station_registry.select("gh_id").distinct().collect())
     pts = I.validated_points(t, "10min", all_months=True)
     return pts.groupBy("element", "ts").pivot("gh_id", gh_ids).agg(F.first("value"))
+
+
+# Reference SQL (DuckDB) for the landing reports. DuckDB's JSON reader rejects
+# NaN and Infinity tokens, which are valid readings here, so they are replaced
+# by a marker string before the validity test and typed as nan from it.
+FILE_STATION_KEYS_SQL = r"""
+SELECT file_id,
+       nullif(regexp_extract(file_name, '^([^-]*)-', 1), '') AS kind,
+       CASE regexp_extract(file_name, '^([^-]*)-', 1) WHEN '10m' THEN '10M' WHEN 'dly' THEN 'DLY' END AS cadence,
+       nullif(regexp_extract(file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') AS wsi,
+       nullif(regexp_extract(file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 3), '') AS period,
+       CASE length(regexp_extract(file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 3))
+            WHEN 6 THEN 'month' WHEN 8 THEN 'day' END AS period_kind
+FROM landed_files
+"""
+
+LANDING_HEALTH_SQL = r"""
+SELECT f.*, coalesce(r.n, 0) AS n_rows,
+       CASE WHEN f.status <> 200 THEN 'http_status'
+            WHEN coalesce(f.n_bytes, 0) <= 0 THEN 'empty'
+            WHEN f.header IS NULL THEN 'not_envelope'
+            WHEN NOT coalesce(r.ok, true) THEN 'truncated' END AS reason
+FROM landed_files f LEFT JOIN (
+    SELECT file_id, count(*) AS n,
+           bool_and(json_valid(regexp_replace(row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g'))) AS ok
+    FROM reading_rows GROUP BY file_id
+) r USING (file_id)
+"""
+
+BAD_FILE_REPORT_SQL = "SELECT file_id, folder, file_name, reason, n_rows FROM (" + LANDING_HEALTH_SQL + ") WHERE reason IS NOT NULL"
+
+UNKNOWN_STATION_REPORT_SQL = r"""
+WITH f AS (
+    SELECT file_id, regexp_extract(file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2) AS wsi FROM landed_files
+), n AS (SELECT file_id, count(*) AS n FROM reading_rows GROUP BY file_id)
+SELECT wsi, count(*) AS n_files, coalesce(sum(n), 0) AS n_rows
+FROM f LEFT JOIN n USING (file_id)
+WHERE wsi <> '' AND lower(strip_accents(rtrim(wsi))) NOT IN (SELECT lower(strip_accents(rtrim(wsi))) FROM station_registry)
+GROUP BY wsi
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH p AS (
+    SELECT f.folder, f.file_name, f.file_id,
+           coalesce(string_agg(r.row_pos || chr(1) || r.row_json, chr(2) ORDER BY r.row_pos, r.row_json), '') AS content
+    FROM landed_files f LEFT JOIN reading_rows r USING (file_id)
+    WHERE f.as_of IS NULL GROUP BY f.folder, f.file_name, f.file_id
+)
+SELECT folder, file_name, count(*) AS n_landings, count(DISTINCT content) = 1 AS identical
+FROM p GROUP BY folder, file_name HAVING count(*) >= 2
+"""
+
+# Typed readings of good landings, written directly on the JSON text.
+TYPED_READINGS_SQL = r"""
+WITH good AS (SELECT * FROM (""" + LANDING_HEALTH_SQL + r""") WHERE reason IS NULL),
+r AS (
+    SELECT g.file_id, rr.row_pos, g.as_of, g.folder, g.fetched_at,
+           nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') AS wsi,
+           CAST(regexp_replace(rr.row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g') AS JSON) AS j
+    FROM reading_rows rr JOIN good g USING (file_id)
+), t AS (
+    SELECT *, json_type(j) = 'ARRAY' AND json_array_length(j) >= 6 AS ok,
+           json_type(j, '$[#-3]') AS vt, json_type(j, '$[#-1]') AS qt FROM r
+)
+SELECT file_id, row_pos, wsi, as_of, folder, fetched_at,
+       CASE WHEN ok THEN j->>'$[1]' END AS element,
+       CASE WHEN ok AND json_type(j, '$[#-4]') = 'VARCHAR'
+                 AND regexp_full_match(j->>'$[#-4]', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+            THEN timezone('UTC', try_strptime(j->>'$[#-4]', '%Y-%m-%dT%H:%M:%SZ')) END AS ts,
+       CASE WHEN NOT ok THEN 'bad_row' WHEN vt = 'DOUBLE' THEN 'float' WHEN vt IN ('BIGINT', 'UBIGINT') THEN 'int'
+            WHEN vt = 'VARCHAR' AND j->>'$[#-3]' = '__nonfinite__' THEN 'nan'
+            WHEN vt = 'VARCHAR' THEN 'string' WHEN vt = 'NULL' THEN 'null' ELSE 'other' END AS value_kind,
+       CASE WHEN ok AND vt IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$[#-3]' AS DOUBLE) END AS value,
+       coalesce(ok AND ((qt IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$[#-1]' AS DOUBLE) = 0)
+                        OR (qt = 'BOOLEAN' AND j->>'$[#-1]' = 'false')), false) AS quality_ok
+FROM t
+"""
+
+PARSE_READINGS_SQL = "SELECT file_id, row_pos, wsi, element, ts, value_kind, value, quality_ok FROM (" + TYPED_READINGS_SQL + ")"
