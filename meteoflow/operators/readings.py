@@ -146,5 +146,5 @@ def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = N
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Reading rows restricted to the given landings (a semi-join on file id)."""
-    return rows.join(files.select("file_id"), "file_id", "left_semi")
+    """Reading rows restricted to the given landings (a semi-join on file id), spread if under-split."""
+    return spread(rows.join(files.select("file_id"), "file_id", "left_semi"), rows)

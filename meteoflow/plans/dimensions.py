@@ -94,7 +94,7 @@ def bootstrap_links(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh
 
 def _latest_complete_period(t: Tables, period: str | None) -> DataFrame:
-    periods = M.complete_periods(t.station_meta_rows, t.sensor_meta_rows)
+    periods = P.model(t).complete
     if period is not None:
         return periods.where(F.col("period") == period)
     return periods.agg(F.max("period").alias("period"))
@@ -103,8 +103,9 @@ def _latest_complete_period(t: Tables, period: str | None) -> DataFrame:
 def incoming_stations(t: Tables, period: str | None = None) -> DataFrame:
     """Active stations of the refresh period: station rows whose wsi has sensor elements."""
     target = F.broadcast(_latest_complete_period(t, period))  # one row
-    stations = M.monthly_stations(t.station_meta_rows, t.meta_headers).join(target, "period")
-    snap = M.element_snapshot(M.sensor_rows(t.sensor_meta_rows), stations)
+    m = P.model(t)
+    stations = m.stations.join(target, "period")
+    snap = m.snapshot.join(target, "period")
     return stations.join(snap.select("period", "wsi").distinct(), ["period", "wsi"], "left_semi")
 
 
@@ -141,10 +142,8 @@ def new_elements(incoming: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def incoming_catalog(t: Tables, period: str | None = None) -> DataFrame:
-    target = F.broadcast(_latest_complete_period(t, period))
-    stations = M.monthly_stations(t.station_meta_rows, t.meta_headers).join(target, "period")
-    sensors = M.sensor_rows(t.sensor_meta_rows).join(target, "period")
-    return M.element_catalog(sensors, stations)
+    target = F.broadcast(_latest_complete_period(t, period))  # one row
+    return P.model(t).catalog.join(target, "period")
 
 
 def refresh_new_elements(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
@@ -156,9 +155,8 @@ def refresh_new_elements(spark: SparkSession, root: str, period: str | None = No
 def refresh_new_links(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
     """Links of the newest complete month not stored yet (links are never removed)."""
     t = Tables(spark, root)
-    target = F.broadcast(_latest_complete_period(t, period))
-    stations = M.monthly_stations(t.station_meta_rows, t.meta_headers).join(target, "period")
-    snap = M.element_snapshot(M.sensor_rows(t.sensor_meta_rows), stations)
+    target = F.broadcast(_latest_complete_period(t, period))  # one row
+    snap = P.model(t).snapshot.join(target, "period")
 
     registry = t.station_registry
     stored = registry.groupBy(K.lookup_key(F.col("wsi")).alias("wsi_key")).agg(F.min("id").alias("stored_id"))
@@ -189,9 +187,10 @@ def dimension_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
     order, which is what bootstrapping and refreshing month by month yields.
     """
     t = Tables(spark, root)
-    periods = M.complete_periods(t.station_meta_rows, t.sensor_meta_rows)
-    stations = M.monthly_stations(t.station_meta_rows, t.meta_headers).join(periods, "period", "left_semi")
-    snap = M.element_snapshot(M.sensor_rows(t.sensor_meta_rows), stations)
+    m = P.model(t)
+    periods = m.complete
+    stations = m.stations.join(periods, "period", "left_semi")
+    snap = m.snapshot
     active = stations.join(snap.select("period", "wsi").distinct(), ["period", "wsi"], "left_semi")
     first_period = periods.agg(F.min("period").alias("first_period"))
     active = active.crossJoin(F.broadcast(first_period))  # one row
@@ -278,7 +277,7 @@ def element_station_counts(spark: SparkSession, root: str) -> DataFrame:
 def element_unit_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Abbreviations with several (name, unit) pairs within a cadence, over all sensor rows."""
     t = Tables(spark, root)
-    sensors = M.known_cadence(M.sensor_rows(t.sensor_meta_rows))
+    sensors = M.known_cadence(P.model(t).sensors)
     pairs = sensors.select("cadence", "abbreviation", "name", "unit").distinct()
     grouped = pairs.groupBy("cadence", "abbreviation").agg(
         F.count(F.lit(1)).alias("n_variants"),

@@ -13,16 +13,73 @@ STATION_OUT = ["wsi", *M.STATION_COLUMNS]
 ELEMENT_OUT = ["cadence", "abbreviation", "name", "unit"]
 
 
+class MetadataModel:
+    """The metadata frames of one table set, each built once.
+
+    Jobs that need the same cleaned rows take them from here, so one plan
+    holds one copy of each subtree and Spark reuses its shuffles.
+    """
+
+    def __init__(self, t: Tables):
+        self.t = t
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
+
+    @property
+    def stations(self) -> DataFrame:
+        return self._get("stations", lambda: M.monthly_stations(self.t.station_meta_rows, self.t.meta_headers))
+
+    @property
+    def sensors(self) -> DataFrame:
+        return self._get("sensors", lambda: M.sensor_rows(self.t.sensor_meta_rows))
+
+    @property
+    def complete(self) -> DataFrame:
+        return self._get("complete", lambda: M.complete_periods(self.t.station_meta_rows, self.t.sensor_meta_rows))
+
+    @property
+    def snapshot(self) -> DataFrame:
+        return self._get("snapshot", lambda: M.element_snapshot(self.sensors, self.stations))
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self._get("catalog", lambda: M.element_catalog(self.sensors, self.stations))
+
+    @property
+    def merged_stations(self) -> DataFrame:
+        return self._get("merged_stations", lambda: _merge_stations(self.stations.join(self.complete, "period", "left_semi")))
+
+    @property
+    def merged_elements(self) -> DataFrame:
+        return self._get("merged_elements", lambda: _merge_elements(self.snapshot.join(self.complete, "period", "left_semi")))
+
+    @property
+    def merged_catalog(self) -> DataFrame:
+        # the catalogue's descriptors are those of the matched sensor rows, as are the merged elements'
+        return self._get("merged_catalog", lambda: _rank_catalog(self.merged_elements.select(*ELEMENT_OUT).distinct()))
+
+
+def model(t: Tables) -> MetadataModel:
+    """The shared metadata model of a table set."""
+    if not hasattr(t, "_metadata_model"):
+        t._metadata_model = MetadataModel(t)
+    return t._metadata_model
+
+
 def _stations(t: Tables) -> DataFrame:
-    return M.monthly_stations(t.station_meta_rows, t.meta_headers)
+    return model(t).stations
 
 
 def _sensors(t: Tables) -> DataFrame:
-    return M.sensor_rows(t.sensor_meta_rows)
+    return model(t).sensors
 
 
 def _complete(t: Tables) -> DataFrame:
-    return M.complete_periods(t.station_meta_rows, t.sensor_meta_rows)
+    return model(t).complete
 
 
 def monthly_station_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +91,7 @@ def monthly_station_rows(spark: SparkSession, root: str) -> DataFrame:
 def monthly_metadata_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Which elements each station measures per period and cadence (orphans left out)."""
     t = Tables(spark, root)
-    return M.element_snapshot(_sensors(t), _stations(t)).select("period", "wsi", *ELEMENT_OUT)
+    return model(t).snapshot.select("period", "wsi", *ELEMENT_OUT)
 
 
 def monthly_metadata_snapshot_legacy(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +103,7 @@ def monthly_metadata_snapshot_legacy(spark: SparkSession, root: str) -> DataFram
 def monthly_element_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Distinct element descriptors of matched sensor rows per period and cadence."""
     t = Tables(spark, root)
-    return M.element_catalog(_sensors(t), _stations(t))
+    return model(t).catalog
 
 
 def sensor_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -56,9 +113,8 @@ def sensor_orphans(spark: SparkSession, root: str) -> DataFrame:
     return orphans.groupBy("period", "wsi").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def merged_stations(t: Tables) -> DataFrame:
-    """One current row per station over the complete periods, latest month winning per attribute."""
-    rows = _stations(t).join(_complete(t), "period", "left_semi")
+def _merge_stations(rows: DataFrame) -> DataFrame:
+    """One current row per station, the latest period naming an attribute winning (even with null)."""
     aggs = [
         F.max_by(F.col(a), F.when(F.col("has_" + a), F.col("period"))).alias(a) for a in M.STATION_COLUMNS
     ]
@@ -68,32 +124,42 @@ def merged_stations(t: Tables) -> DataFrame:
     )
 
 
+def merged_stations(t: Tables) -> DataFrame:
+    """One current row per station over the complete periods, latest month winning per attribute."""
+    return model(t).merged_stations
+
+
 def metadata_history_merge_stations(spark: SparkSession, root: str) -> DataFrame:
     """Merged station attributes with the first and last period holding each station."""
     t = Tables(spark, root)
     return merged_stations(t).select(*STATION_OUT, "first_period", "last_period")
 
 
-def merged_elements(t: Tables) -> DataFrame:
-    snap = M.element_snapshot(_sensors(t), _stations(t)).join(_complete(t), "period", "left_semi")
+def _merge_elements(snap: DataFrame) -> DataFrame:
     return snap.groupBy("wsi", *ELEMENT_OUT).agg(F.min("period").alias("first_period"))
 
 
+def merged_elements(t: Tables) -> DataFrame:
+    return model(t).merged_elements
+
+
 def metadata_history_merge_elements(spark: SparkSession, root: str) -> DataFrame:
     """Each station's elements over all complete periods, with the first period listing each."""
     t = Tables(spark, root)
     return merged_elements(t).select("wsi", *ELEMENT_OUT, "first_period")
 
 
-def merged_catalog(t: Tables) -> DataFrame:
-    """Distinct descriptors over complete periods, ranked per cadence by code point order."""
-    cat = M.element_catalog(_sensors(t), _stations(t)).join(_complete(t), "period", "left_semi")
-    distinct = cat.select(*ELEMENT_OUT).distinct()
+def _rank_catalog(distinct: DataFrame) -> DataFrame:
     # one partition per cadence: the catalogue holds distinct elements, not readings
     order = Window.partitionBy("cadence").orderBy("abbreviation", "name", "unit")
     return distinct.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def merged_catalog(t: Tables) -> DataFrame:
+    """Distinct descriptors over complete periods, ranked per cadence by code point order."""
+    return model(t).merged_catalog
+
+
 def merged_element_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The union of all complete months' catalogues, sorted and ranked per cadence."""
     return merged_catalog(Tables(spark, root))
@@ -163,7 +229,7 @@ def snapshot_documents(t: Tables) -> DataFrame:
     merged history uses period ``merged``. Text keeps its non-ASCII letters.
     """
     stations = _stations(t)
-    snap = M.element_snapshot(_sensors(t), stations)
+    snap = model(t).snapshot
     element = F.struct("abbreviation", "name", "unit")
 
     def station_docs(st: DataFrame, el: DataFrame) -> DataFrame:
@@ -179,7 +245,7 @@ def snapshot_documents(t: Tables) -> DataFrame:
     merged_st = merged_stations(t).withColumn("period", F.lit("merged"))
     merged_el = merged_elements(t).withColumn("period", F.lit("merged"))
     merged = station_docs(merged_st, merged_el)
-    cat = M.element_catalog(_sensors(t), stations)
+    cat = model(t).catalog
     cat_docs = cat.groupBy("period", "cadence").agg(F.array_sort(F.collect_list(element)).alias("elements"))
     mcat = merged_catalog(t).groupBy("cadence").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", element.alias("e")))), lambda x: x["e"]).alias("elements")
