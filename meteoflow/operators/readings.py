@@ -146,5 +146,9 @@ def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = N
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Reading rows restricted to the given landings (a semi-join on file id), spread if under-split."""
-    return spread(rows.join(files.select("file_id"), "file_id", "left_semi"), rows)
+    """Reading rows restricted to the given landings (a semi-join on file id).
+
+    Not spread: the validity scan is light enough that shuffling the raw text
+    to more cores costs more than it saves.
+    """
+    return rows.join(files.select("file_id"), "file_id", "left_semi")
