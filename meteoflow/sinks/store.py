@@ -30,6 +30,17 @@ POINT_SCHEMA = "cadence string, element string, gh_id string, ts timestamp, valu
 STORED_SCHEMA = "element string, gh_id string, ts timestamp, value double, month string, cadence string, day string"
 
 
+# Writers per stored partition: rows of one (month, cadence, day) are spread
+# over this many tasks by a hash of the full point key, so no station or
+# element, however large, funnels a day through one writer.
+WRITERS_PER_PARTITION = 8
+
+
+def _for_write(df: DataFrame, partitions: list[str]) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("element", "gh_id", "ts"), F.lit(WRITERS_PER_PARTITION))
+    return df.repartition(*[F.col(c) for c in partitions], bucket)
+
+
 def _with_partitions(points: DataFrame) -> DataFrame:
     return points.select(
         *KEY, "value",
@@ -77,7 +88,7 @@ class PointStore:
         won = _with_partitions(merged.groupBy(*KEY).agg(F.max_by("value", "_new").alias("value")))
         won = won.checkpoint()
         (
-            won.repartition(*PARTITIONS)
+            _for_write(won, PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)
@@ -90,7 +101,7 @@ class PointStore:
         inside = _with_partitions(points).where((F.col("month") == month) & (F.col("cadence") == cadence))
         inside = inside.select("element", "gh_id", "ts", "value", "day").checkpoint()
         (
-            inside.repartition("day")
+            _for_write(inside, ["day"])
             .write.mode("overwrite")
             .partitionBy("day")
             .parquet(f"{self.path}/month={month}/cadence={cadence}")

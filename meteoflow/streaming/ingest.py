@@ -94,7 +94,8 @@ def _upsert_points(spark: SparkSession, path: str, new: DataFrame) -> None:
         .select(*POINT_KEY, "w.*", "day")
         .checkpoint()
     )
-    won.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    bucket = F.pmod(F.xxhash64("element", "gh_id", "ts"), F.lit(8))
+    won.repartition(F.col("day"), bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, registry_path: str, outs: StreamOutputs) -> None:
