@@ -27,16 +27,23 @@ def with_file_keys(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+# Parsing fewer bytes than this on one core is quicker than spreading them.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread(rows: DataFrame, scan: DataFrame, volume: int | None = None) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan is under-split.
 
     ``scan`` is the plain table scan the rows come from; its split count is
-    known from the file layout without running anything. A large deployment
-    reads many files and row groups, so the scan already has more partitions
-    than cores and nothing changes. A few large row groups would otherwise
-    leave one task parsing almost everything. Hashing on the row key keeps
-    the spread deterministic across task retries.
+    known from the file layout without running anything, and ``volume`` is the
+    byte size of the landings the rows belong to. A large deployment reads many
+    files and row groups, so the scan already has more partitions than cores
+    and nothing changes. A few large row groups would otherwise leave one task
+    parsing almost everything. Hashing on the row key keeps the spread
+    deterministic across task retries.
     """
+    if volume is not None and volume < SPREAD_MIN_BYTES:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return rows
@@ -113,35 +120,45 @@ def _named(cols: dict[str, str]) -> str:
 MAX_BROADCAST_LANDINGS = 500_000
 
 
-def landing_bound(files: DataFrame) -> int:
-    """Upper bound on the landings a job reads: a count over the landing table only.
+class LandingBound:
+    """Proven size of the landings a job reads: their count and body bytes.
 
-    Good landings are a subset of the candidates, so this proves the size of
-    the table that may be broadcast to the reading rows.
+    Taken by one aggregate over the landing table only. Good landings are a
+    subset of the candidates, so this bounds the table that may be broadcast
+    to the reading rows, and the bytes say how much JSON is to be parsed.
     """
-    return files.count()
+
+    def __init__(self, rows: int, volume: int):
+        self.rows = rows
+        self.volume = volume
+
+
+def landing_bound(files: DataFrame) -> LandingBound:
+    got = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("n_bytes", F.lit(0))).alias("b")).first()
+    return LandingBound(int(got["n"]), int(got["b"] or 0))
 
 
-def join_landings(rows: DataFrame, files: DataFrame, bound: int | None) -> DataFrame:
+def join_landings(rows: DataFrame, files: DataFrame, bound: LandingBound | None) -> DataFrame:
     """Join reading rows to per-landing columns.
 
     The landing table is broadcast when its proven row bound allows; otherwise
     both sides are shuffled on ``file_id`` (sort-merge), so the far larger
     rows are never broadcast on a size estimate taken from compressed files.
     """
-    if bound is not None and bound <= MAX_BROADCAST_LANDINGS:
+    if bound is not None and bound.rows <= MAX_BROADCAST_LANDINGS:
         return rows.join(F.broadcast(files), "file_id")
     return rows.hint("merge").join(files.hint("merge"), "file_id")
 
 
 def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = None,
-                   bound: int | None = None) -> DataFrame:
+                   bound: LandingBound | None = None) -> DataFrame:
     """Typed readings of the rows of ``files`` (already restricted to good landings).
 
-    ``bound`` is a proven upper bound on the rows of ``files`` (see ``landing_bound``).
+    ``bound`` is the proven size of the candidate landings (see ``landing_bound``).
     """
     keep = keep or []
-    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound), rows)
+    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound), rows,
+                    bound.volume if bound is not None else None)
     return with_typed_columns(joined, J.text_cells("row_json"), ["file_id", "row_pos", "wsi", *keep])
 
 

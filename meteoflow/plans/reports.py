@@ -151,7 +151,8 @@ def quality_code_distribution(spark: SparkSession, root: str) -> DataFrame:
     rows = t.reading_rows
     good = good_landings(files, rows_of(rows, files)).select("file_id", "folder")
     from meteoflow.operators.readings import join_landings, spread
-    joined = spread(join_landings(rows, good, landing_bound(files)), rows)
+    bound = landing_bound(files)
+    joined = spread(join_landings(rows, good, bound), rows, bound.volume)
     parsed = joined.select("folder", "row_json", J.sql(J.text_cells("row_json")).alias("cells"))
     parsed = parsed.where("cells IS NOT NULL AND size(cells) >= 6").selectExpr(
         "folder", "row_json", f"{J.as_text(J.cell('cells', 1))} AS element", f"{J.cell('cells', -1)} AS q"

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions import timefn as T
 from meteoflow.operators.points import with_station
-from meteoflow.operators.readings import landing_health, typed_readings, with_file_keys
+from meteoflow.operators.readings import landing_bound, landing_health, typed_readings, with_file_keys
 from meteoflow.session import work_dir
 
 LANDING_COLUMNS = ["file_id", "folder", "file_name", "url", "as_of", "fetched_at", "status", "n_bytes", "header"]
@@ -111,7 +111,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, registry_path: str, out
 
         registry = spark.read.parquet(registry_path)
         good = with_station(with_file_keys(health.where(F.col("reason").isNull())), registry)
-        readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landings.count())
+        readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(landings))
         points = readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
         _upsert_points(spark, outs.points, points.select(*POINT_KEY, "value", *PRIORITY))
         _refresh_summary(spark, outs, landings.select("poll").distinct())
