@@ -12,7 +12,7 @@ Each micro-batch (``foreachBatch``):
 * upserts its points into the provisional store, keeping each point's landing
   priority (as_of, fetched_at, file_id, row_pos) so that the winner does not
   depend on how landings are batched;
-* records the landings it saw and rebuilds the summary rows of its polls.
+* records the landings it saw and rebuilds the summary rows of its poll days.
 
 Progress lives in the stream checkpoint. A batch replayed after a restart
 rewrites the same rows: store upserts are keyed, and the ledger and quarantine
@@ -39,8 +39,11 @@ STORE_SCHEMA = (
     "element string, gh_id string, ts timestamp, value double, as_of timestamp, fetched_at timestamp, "
     "file_id bigint, row_pos int, day string"
 )
-LEDGER_SCHEMA = "file_id bigint, as_of timestamp, folder string, file_name string, reason string, n_rows bigint, poll string"
-SUMMARY_SCHEMA = "as_of timestamp, n_landings bigint, n_bad bigint, n_points bigint, n_stations bigint, poll string"
+LEDGER_SCHEMA = (
+    "file_id bigint, as_of timestamp, folder string, file_name string, reason string, n_rows bigint, poll string, "
+    "poll_day string"
+)
+SUMMARY_SCHEMA = "as_of timestamp, n_landings bigint, n_bad bigint, n_points bigint, n_stations bigint, poll_day string"
 POINT_KEY = ["element", "gh_id", "ts"]
 PRIORITY = ["as_of", "fetched_at", "file_id", "row_pos"]
 
@@ -104,38 +107,43 @@ def process_batch(spark: SparkSession, batch: DataFrame, registry_path: str, out
     try:
         landings = batch.select(*LANDING_COLUMNS, "poll").dropDuplicates(["file_id"])
         rows = batch.where(F.col("row_pos").isNotNull()).select("file_id", "row_pos", "row_json")
-        health = landing_health(landings, rows).checkpoint()
-        ledger = health.select("file_id", "as_of", "folder", "file_name", "reason", "n_rows", "poll")
-        ledger.write.mode("append").partitionBy("poll").parquet(outs.ledger)
-        ledger.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("poll").parquet(outs.quarantine)
+        health = landing_health(landings, rows).persist()
+        ledger = health.select(
+            "file_id", "as_of", "folder", "file_name", "reason", "n_rows", "poll", F.substring("poll", 1, 8).alias("poll_day")
+        ).coalesce(1)
+        ledger.write.mode("append").partitionBy("poll_day").parquet(outs.ledger)
+        ledger.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("poll_day").parquet(outs.quarantine)
 
         registry = spark.read.parquet(registry_path)
         good = with_station(with_file_keys(health.where(F.col("reason").isNull())), registry)
         readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(landings))
         points = readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
         _upsert_points(spark, outs.points, points.select(*POINT_KEY, "value", *PRIORITY))
-        _refresh_summary(spark, outs, landings.select("poll").distinct())
+        _refresh_summary(spark, outs, landings.select(F.substring("poll", 1, 8).alias("poll_day")).distinct())
+        health.unpersist()
     finally:
         batch.unpersist()
 
 
-def _refresh_summary(spark: SparkSession, outs: StreamOutputs, polls: DataFrame) -> None:
-    """Rebuild the summary rows of the given polls from the ledger and the store."""
-    seen = read_ledger(spark, outs.ledger).join(polls, "poll", "left_semi")
-    landings = seen.groupBy("poll", "as_of").agg(
+def _refresh_summary(spark: SparkSession, outs: StreamOutputs, days: DataFrame) -> None:
+    """Rebuild the summary rows of every poll on the given poll days from the ledger and the store."""
+    seen = read_ledger(spark, outs.ledger).join(days, "poll_day", "left_semi")
+    landings = seen.groupBy("poll_day", "poll", "as_of").agg(
         F.count(F.lit(1)).alias("n_landings"), F.count("reason").alias("n_bad")
     )
     pts = _read(spark, outs.points, STORE_SCHEMA).withColumn("poll", poll_key(F.col("as_of")))
-    pts = pts.join(polls, "poll", "left_semi").groupBy("poll").agg(
-        F.count(F.lit(1)).alias("n_points"), F.count_distinct("gh_id").alias("n_stations")
-    )
+    pts = pts.join(days.select(F.col("poll_day").alias("d")), F.substring("poll", 1, 8) == F.col("d"), "left_semi")
+    pts = pts.groupBy("poll").agg(F.count(F.lit(1)).alias("n_points"), F.count_distinct("gh_id").alias("n_stations"))
     summary = landings.join(pts, "poll", "left").select(
         "as_of", "n_landings", "n_bad",
         F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"),
         F.coalesce("n_stations", F.lit(0)).cast("bigint").alias("n_stations"),
-        "poll",
-    ).checkpoint()
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("poll").parquet(outs.summary)
+        "poll_day",
+    )
+    (
+        summary.repartition("poll_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("poll_day").parquet(outs.summary)
+    )
 
 
 def start_hourly_stream(spark: SparkSession, landing: str, registry_path: str, out: str, checkpoint: str,
@@ -171,7 +179,7 @@ def stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_summary(spark: SparkSession, out: str) -> DataFrame:
     """Running per-run summary: landings, bad landings, points and stations per as_of."""
-    return _read(spark, StreamOutputs(out).summary, SUMMARY_SCHEMA).drop("poll")
+    return _read(spark, StreamOutputs(out).summary, SUMMARY_SCHEMA).drop("poll_day")
 
 
 def landing_zone_rows(landed_files: DataFrame, reading_rows: DataFrame) -> DataFrame:
@@ -183,5 +191,5 @@ def landing_zone_rows(landed_files: DataFrame, reading_rows: DataFrame) -> DataF
 
 
 def write_landing_zone(rows: DataFrame, landing: str) -> None:
-    """Write landing-zone rows, one folder per poll and each landing whole in one file."""
-    rows.repartition("poll", "file_id").write.mode("append").partitionBy("poll").parquet(landing)
+    """Write landing-zone rows: one folder and one file per poll, so each landing is whole in one file."""
+    rows.repartition("poll").write.mode("append").partitionBy("poll").parquet(landing)
