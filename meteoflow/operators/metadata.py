@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.functions import keys as K
 from meteoflow.functions import tokens as J
 
 CADENCES = ("10M", "1H", "DLY")

@@ -8,7 +8,7 @@ match, the lowest id is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions import keys as K
@@ -42,20 +42,19 @@ def bootstrap_candidates(t: Tables) -> DataFrame:
     return P.merged_stations(t).join(elements, "wsi", "left_semi")
 
 
-def _complete_attributes(df: DataFrame):
-    return F.lit(True) if not M.STATION_COLUMNS else F.expr(
-        " AND ".join(f"{c} IS NOT NULL" for c in M.STATION_COLUMNS)
-    )
+def _complete_attributes():
+    """All station attributes present (the stored table requires every one)."""
+    return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in M.STATION_COLUMNS))
 
 
 def bootstrap_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Active stations rejected by the bootstrap because an attribute is missing."""
     t = Tables(spark, root)
-    return bootstrap_candidates(t).where(~_complete_attributes(None)).select(*P.STATION_OUT, "first_period")
+    return bootstrap_candidates(t).where(~_complete_attributes()).select(*P.STATION_OUT, "first_period")
 
 
 def bootstrap_station_table(t: Tables) -> DataFrame:
-    loaded = bootstrap_candidates(t).where(_complete_attributes(None))
+    loaded = bootstrap_candidates(t).where(_complete_attributes())
     return _with_ids(loaded, ["first_period", "first_row_pos", "wsi"]).select(*STATION_DIM)
 
 
@@ -194,7 +193,7 @@ def dimension_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
     active = stations.join(snap.select("period", "wsi").distinct(), ["period", "wsi"], "left_semi")
     first_period = periods.agg(F.min("period").alias("first_period"))
     active = active.crossJoin(F.broadcast(first_period))  # one row
-    active = active.where((F.col("period") != F.col("first_period")) | _complete_attributes(None))
+    active = active.where((F.col("period") != F.col("first_period")) | _complete_attributes())
     active = active.withColumn("wsi_key", K.lookup_key(F.col("wsi")))
     added_in = active.groupBy("wsi_key").agg(F.min("period").alias("added_period"))
     added = active.join(added_in, "wsi_key").where(F.col("period") == F.col("added_period"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.functions import keys as K
 from meteoflow.functions import text as X
 from meteoflow.functions import timefn as T
 from meteoflow.functions import tokens as J

@@ -54,3 +54,14 @@ def send_batches(lines: DataFrame, send: Callable[[int, list[str]], None]) -> No
             send(current, buf)
 
     lines.repartition("batch").sortWithinPartitions("batch", "line").foreachPartition(run)
+
+
+def read_documents(spark, path: str, kind: str = "station") -> DataFrame:
+    """Read snapshot documents written by ``write_documents``: kind, period, key and the document map."""
+    docs = spark.read.option("basePath", path).text(f"{path}/kind={kind}")
+    return docs.select(
+        F.lit(kind).alias("kind"),
+        F.col("period").cast("string").alias("period"),
+        F.get_json_object("value", "$.key").alias("key"),
+        F.from_json("value", "map<string,variant>").alias("document"),
+    )

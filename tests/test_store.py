@@ -1,6 +1,5 @@
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from meteoflow.plans import ingest, pipelines
 from meteoflow.sinks.store import PointStore
