@@ -4,6 +4,11 @@ A window with no partition key moves every row to a single task. Here rows
 are range-partitioned on the order, sorted within each partition, numbered
 locally, and shifted by the row counts of the partitions before them. Only
 one small row per partition travels to the driver side of the join.
+
+The input is checkpointed (to ``spark.checkpoint.dir``) before the range
+partitioner samples it, and the numbered rows once more: the sampling, the
+per-partition counts and the final join read files instead of recomputing
+the input, and the local numbers stay fixed across retries.
 """
 
 from __future__ import annotations
@@ -13,18 +18,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.session import work_dir
+
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` (ties broken arbitrarily)."""
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the range partitioner samples its input before shuffling it: read a checkpoint, not the plan, twice
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.checkpoint()
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT))
+        .checkpoint()
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
