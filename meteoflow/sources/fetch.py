@@ -71,3 +71,18 @@ def envelope_rows(fetched: DataFrame) -> DataFrame:
         "url", F.col("doc.data.data.header").alias("header"),
         F.posexplode_outer("doc.data.data.values").alias("row_pos", "row"),
     ).select("url", "header", "row_pos", J.sql(J.as_cells("row")).alias("cells"))
+
+
+def read_envelope_files(spark, path: str, glob: str = "*.json") -> DataFrame:
+    """Envelope files in a folder as fetched bodies (url, status, n_bytes, body, fetched_at).
+
+    Each file is one row read whole (an envelope cannot be split); pass the
+    result to ``envelope_rows``. A cut file arrives and gets a null header.
+    Spark's file scan skips zero-byte files, so empty files are found by
+    comparing with the manifest (``manifest.listing_vs_landed``).
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select(
+        F.col("path").alias("url"), F.lit(200).alias("status"), F.col("length").alias("n_bytes"),
+        F.col("content").alias("body"), F.col("modificationTime").alias("fetched_at"),
+    )

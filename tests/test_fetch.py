@@ -25,3 +25,19 @@ def test_envelope_rows_keep_token_types(spark, tmp_path):
     assert [r["value_kind"] for r in typed] == ["float", "int"]
     assert [r["quality_ok"] for r in typed] == [True, True]
     assert rows.select(F.first("header")).first()[0] == "A,B"
+
+
+def test_envelope_files_from_a_folder(spark, tmp_path):
+    from meteoflow.sources.fetch import read_envelope_files
+
+    # made-up files for the test: a good envelope, a cut one and an empty one
+    (tmp_path / "10m-0-1-0-001-202401.json").write_text(
+        '{"data": {"data": {"header": "A", "values": [["s","T","2024-01-01T00:00:00Z",1.5,null,0.0]]}}}')
+    (tmp_path / "10m-0-1-0-002-202401.json").write_text('{"data": {"data": {"header": "A", "values": [["s","T"')
+    (tmp_path / "10m-0-1-0-003-202401.json").write_text("")
+    rows = envelope_rows(read_envelope_files(spark, str(tmp_path)))
+    got = {r["url"].rsplit("/", 1)[-1]: (r["header"], r["row_pos"]) for r in rows.collect()}
+    assert got["10m-0-1-0-001-202401.json"] == ("A", 0)
+    assert got["10m-0-1-0-002-202401.json"] == (None, None)
+    # zero-byte files never reach a Spark file scan; the manifest comparison reports them
+    assert "10m-0-1-0-003-202401.json" not in got
