@@ -74,3 +74,24 @@ def test_send_batches_sends_each_batch_once(spark, small_dir, tmp_path):
     batches = sorted({r["batch"] for r in lines.collect()})
     assert sent == [f"{b}.txt" for b in batches]
     assert sum(len(p.read_text().splitlines()) for p in out.iterdir()) == lines.count()
+
+
+def test_monthly_reload_pipeline_follows_the_gate(spark, small_dir, tmp_path):
+    from meteoflow.plans import manifest
+
+    store, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
+    gate = {r["month"]: r["ready"] for r in manifest.readiness_gate(spark, small_dir).collect()
+            if "/10min/" in r["folder_url"]}
+    for month, ready in sorted(gate.items()):
+        before = _rows(PointStore(spark, store))
+        done = pipelines.run_monthly_reload(spark, small_dir, store, quarantine, month)
+        assert done == ready
+        after = _rows(PointStore(spark, store))
+        if not ready:
+            assert after == before
+        else:
+            want = sorted(("10M", r["element"], r["gh_id"], r["ts"].isoformat(), r["value"])
+                          for r in ingest.monthly_reload(spark, small_dir, month).collect())
+            assert [r for r in after if r[3].replace("-", "")[:6] == month] == [
+                r for r in want if r[3].replace("-", "")[:6] == month]
+    assert any(gate.values())
