@@ -259,3 +259,81 @@ def snapshot_documents(t: Tables) -> DataFrame:
 def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot documents (write them with ``meteoflow.sinks.files.write_documents``)."""
     return snapshot_documents(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) for the metadata jobs, over the tables as views.
+_ATTR_SQL = {"gh_id": "GH_ID", "full_name": "FULL_NAME", "x": "GEOGR1", "y": "GEOGR2", "elevation": "ELEVATION"}
+
+
+def _station_attr_sql(col: str, header: str) -> str:
+    pos = f"coalesce(list_position(names, '{header}'), 0)"
+    path = f"'$[' || ({pos} - 1) || ']'"
+    present = f"({pos} > 1 AND {pos} <= json_array_length(j))"
+    if col in ("gh_id", "full_name"):
+        value = f"CASE WHEN {present} THEN j->>({path}) END"
+    else:
+        value = (f"CASE WHEN {present} AND json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                 f"THEN TRY_CAST(j->>({path}) AS DOUBLE) END")
+    return f"{value} AS {col}, coalesce({present}, false) AS has_{col}"
+
+
+STATION_ROWS_SQL = """
+WITH h AS (SELECT period, string_split(header, ',') AS names FROM meta_headers WHERE kind = 'meta1'),
+r AS (
+    SELECT s.period, s.row_pos, CAST(s.row_json AS JSON) AS j, h.names
+    FROM station_meta_rows s LEFT JOIN h USING (period)
+), c AS (
+    SELECT period, row_pos, replace(j->>'$[0]', ' ', '') AS wsi, """ + ", ".join(
+    _station_attr_sql(c, h) for c, h in _ATTR_SQL.items()) + """
+    FROM r WHERE json_type(j) = 'ARRAY'
+)
+SELECT * FROM c WHERE wsi IS NOT NULL AND row_pos = (SELECT min(row_pos) FROM c c2 WHERE c2.period = c.period AND c2.wsi = c.wsi)
+"""
+
+MONTHLY_STATION_ROWS_SQL = (
+    "SELECT period, wsi, gh_id, full_name, x, y, elevation FROM (" + STATION_ROWS_SQL + ")"
+)
+
+SENSOR_ROWS_SQL = """
+SELECT period, row_pos,
+       CASE WHEN json_type(j, '$[0]') = 'VARCHAR' THEN j->>'$[0]' END AS cadence,
+       replace(j->>'$[1]', ' ', '') AS wsi, j->>'$[2]' AS abbreviation, j->>'$[3]' AS name, j->>'$[4]' AS unit
+FROM (SELECT period, row_pos, CAST(row_json AS JSON) AS j FROM sensor_meta_rows) WHERE json_type(j) = 'ARRAY'
+"""
+
+MONTHLY_METADATA_SNAPSHOT_SQL = """
+WITH st AS (""" + STATION_ROWS_SQL + """), s AS (""" + SENSOR_ROWS_SQL + """)
+SELECT DISTINCT s.period, s.wsi, s.cadence, s.abbreviation, s.name, s.unit
+FROM s JOIN st ON st.period = s.period AND st.wsi = s.wsi WHERE s.cadence IN ('10M', '1H', 'DLY')
+"""
+
+SENSOR_ORPHANS_SQL = """
+WITH st AS (""" + STATION_ROWS_SQL + """), s AS (""" + SENSOR_ROWS_SQL + """)
+SELECT period, wsi, count(*) AS n_rows FROM s
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.period = s.period AND st.wsi = s.wsi)
+GROUP BY period, wsi
+"""
+
+MERGED_ELEMENT_CATALOG_SQL = """
+WITH snap AS (""" + MONTHLY_METADATA_SNAPSHOT_SQL + """),
+complete AS (SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows),
+d AS (SELECT DISTINCT cadence, abbreviation, name, unit FROM snap WHERE period IN (SELECT period FROM complete))
+SELECT cadence, abbreviation, name, unit,
+       CAST(row_number() OVER (PARTITION BY cadence ORDER BY abbreviation, name, unit) AS INTEGER) AS rank
+FROM d
+"""
+
+METADATA_HISTORY_MERGE_STATIONS_SQL = """
+WITH st AS (""" + STATION_ROWS_SQL + """),
+complete AS (SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows),
+u AS (SELECT * FROM st WHERE period IN (SELECT period FROM complete)),
+w AS (
+    SELECT wsi, min(period) AS first_period, max(period) AS last_period, """ + ", ".join(
+    f"max(period) FILTER (WHERE has_{c}) AS p_{c}" for c in _ATTR_SQL) + """
+    FROM u GROUP BY wsi
+)
+SELECT w.wsi, """ + ", ".join(
+    f"(SELECT u.{c} FROM u WHERE u.wsi = w.wsi AND u.period = w.p_{c}) AS {c}" for c in _ATTR_SQL) + """,
+       w.first_period, w.last_period
+FROM w
+"""

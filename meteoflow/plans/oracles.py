@@ -3,7 +3,7 @@
 The statements live beside each job's code; this module only gathers them.
 """
 
-from meteoflow.plans import dimensions, ingest, manifest, reports
+from meteoflow.plans import dimensions, ingest, manifest, metadata, reports
 
 ORACLE_SQL: dict[str, str] = {
     "listing_manifest": manifest.LISTING_MANIFEST_SQL,
@@ -23,4 +23,9 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_backlog_replay": ingest.HOURLY_BACKLOG_REPLAY_SQL,
     "monthly_reload": ingest.MONTHLY_RELOAD_SQL,
     "daily_rainfall_load": ingest.DAILY_RAINFALL_LOAD_SQL,
+    "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
+    "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
+    "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,
+    "merged_element_catalog": metadata.MERGED_ELEMENT_CATALOG_SQL,
+    "metadata_history_merge_stations": metadata.METADATA_HISTORY_MERGE_STATIONS_SQL,
 }
