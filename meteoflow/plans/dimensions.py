@@ -359,3 +359,58 @@ REGISTRY_WSI_COLLISIONS_SQL = """
 SELECT min(rtrim(wsi)) AS wsi_key, count(*) AS n_rows, min(id) AS min_id
 FROM station_registry GROUP BY lower(strip_accents(rtrim(wsi))) HAVING count(*) >= 2
 """
+
+_COMPLETE_SQL = "SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows"
+
+BOOTSTRAP_ELEMENTS_SQL = (
+    "SELECT cadence, CAST(rank AS BIGINT) AS id, abbreviation, name, unit FROM ("
+    + P.MERGED_ELEMENT_CATALOG_SQL + ")"
+)
+
+BOOTSTRAP_STATIONS_SQL = """
+WITH st AS (""" + P.STATION_ROWS_SQL + """),
+snap AS (""" + P.MONTHLY_METADATA_SNAPSHOT_SQL + """),
+complete AS (""" + _COMPLETE_SQL + """),
+merged AS (""" + P.METADATA_HISTORY_MERGE_STATIONS_SQL + """),
+active AS (
+    SELECT m.*, (SELECT st.row_pos FROM st WHERE st.wsi = m.wsi AND st.period = m.first_period) AS first_row_pos
+    FROM merged m
+    WHERE m.wsi IN (SELECT wsi FROM snap WHERE period IN (SELECT period FROM complete))
+      AND gh_id IS NOT NULL AND full_name IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND elevation IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY first_period, first_row_pos, wsi) AS BIGINT) AS id,
+       wsi, gh_id, full_name, x, y, elevation
+FROM active
+"""
+
+REFRESH_NEW_STATIONS_SQL = """
+WITH st AS (""" + P.STATION_ROWS_SQL + """),
+snap AS (""" + P.MONTHLY_METADATA_SNAPSHOT_SQL + """),
+target AS (SELECT max(period) AS p FROM (""" + _COMPLETE_SQL + """)),
+inc AS (
+    SELECT * FROM st WHERE period = (SELECT p FROM target)
+      AND wsi IN (SELECT wsi FROM snap WHERE period = (SELECT p FROM target))
+), new AS (
+    SELECT * FROM inc
+    WHERE lower(strip_accents(rtrim(wsi))) NOT IN (SELECT lower(strip_accents(rtrim(wsi))) FROM station_registry)
+)
+SELECT (SELECT coalesce(max(id), 0) FROM station_registry) + row_number() OVER (ORDER BY row_pos, wsi) AS id,
+       wsi, gh_id, full_name, x, y, elevation
+FROM new
+"""
+
+REFRESH_NEW_ELEMENTS_SQL = """
+WITH snap AS (""" + P.MONTHLY_METADATA_SNAPSHOT_SQL + """),
+target AS (SELECT max(period) AS p FROM (""" + _COMPLETE_SQL + """)),
+inc AS (SELECT DISTINCT cadence, abbreviation, name, unit FROM snap WHERE period = (SELECT p FROM target)),
+stored AS (SELECT DISTINCT cadence, lower(strip_accents(rtrim(abbreviation))) AS k FROM element_registry),
+new AS (
+    SELECT DISTINCT ON (cadence, abbreviation) cadence, abbreviation, name, unit FROM inc
+    WHERE NOT EXISTS (SELECT 1 FROM stored WHERE stored.cadence = inc.cadence
+                      AND stored.k = lower(strip_accents(rtrim(inc.abbreviation))))
+    ORDER BY cadence, abbreviation, name, unit
+)
+SELECT (SELECT coalesce(max(id), 0) FROM element_registry)
+       + row_number() OVER (ORDER BY cadence, abbreviation, name, unit) AS id, cadence, abbreviation, name, unit
+FROM new
+"""

@@ -23,6 +23,10 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_backlog_replay": ingest.HOURLY_BACKLOG_REPLAY_SQL,
     "monthly_reload": ingest.MONTHLY_RELOAD_SQL,
     "daily_rainfall_load": ingest.DAILY_RAINFALL_LOAD_SQL,
+    "bootstrap_elements": dimensions.BOOTSTRAP_ELEMENTS_SQL,
+    "bootstrap_stations": dimensions.BOOTSTRAP_STATIONS_SQL,
+    "refresh_new_stations": dimensions.REFRESH_NEW_STATIONS_SQL,
+    "refresh_new_elements": dimensions.REFRESH_NEW_ELEMENTS_SQL,
     "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
     "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
     "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,
