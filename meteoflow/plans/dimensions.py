@@ -414,3 +414,11 @@ SELECT (SELECT coalesce(max(id), 0) FROM element_registry)
        + row_number() OVER (ORDER BY cadence, abbreviation, name, unit) AS id, cadence, abbreviation, name, unit
 FROM new
 """
+
+ELEMENT_UNIT_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT cadence, abbreviation, name, unit FROM (""" + P.SENSOR_ROWS_SQL + """)
+           WHERE cadence IN ('10M', '1H', 'DLY'))
+SELECT cadence, abbreviation, count(*) AS n_variants,
+       string_agg(name || ' [' || unit || ']', ' | ' ORDER BY name || ' [' || unit || ']') AS variants
+FROM p GROUP BY cadence, abbreviation HAVING count(*) >= 2
+"""

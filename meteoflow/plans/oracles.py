@@ -27,6 +27,12 @@ ORACLE_SQL: dict[str, str] = {
     "bootstrap_stations": dimensions.BOOTSTRAP_STATIONS_SQL,
     "refresh_new_stations": dimensions.REFRESH_NEW_STATIONS_SQL,
     "refresh_new_elements": dimensions.REFRESH_NEW_ELEMENTS_SQL,
+    "element_unit_conflicts": dimensions.ELEMENT_UNIT_CONFLICTS_SQL,
+    "revised_provisional_values": reports.REVISED_PROVISIONAL_VALUES_SQL,
+    "rejected_reading_counts": reports.REJECTED_READING_COUNTS_SQL,
+    "run_summary": reports.RUN_SUMMARY_SQL,
+    "late_reading_report": reports.LATE_READING_REPORT_SQL,
+    "series_completeness": reports.SERIES_COMPLETENESS_SQL,
     "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
     "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
     "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,

@@ -359,3 +359,73 @@ FROM t
 """
 
 PARSE_READINGS_SQL = "SELECT file_id, row_pos, wsi, element, ts, value_kind, value, quality_ok FROM (" + TYPED_READINGS_SQL + ")"
+
+_REGISTRY_KEYS_SQL = (
+    "SELECT lower(strip_accents(rtrim(wsi))) AS k, arg_min(gh_id, id) AS gh_id FROM station_registry GROUP BY 1"
+)
+
+REVISED_PROVISIONAL_VALUES_SQL = """
+SELECT wsi, element, ts, count(*) AS n_versions,
+       arg_min(value, (fetched_at, file_id, row_pos)) AS first_value,
+       arg_max(value, (fetched_at, file_id, row_pos)) AS last_value
+FROM (""" + TYPED_READINGS_SQL + """)
+WHERE as_of IS NOT NULL AND value_kind = 'float' AND ts IS NOT NULL
+GROUP BY wsi, element, ts HAVING count(DISTINCT value) >= 2
+"""
+
+REJECTED_READING_COUNTS_SQL = """
+WITH reg AS (""" + _REGISTRY_KEYS_SQL + """)
+SELECT split_part(t.folder, '/', 1) AS folder_kind,
+       CASE WHEN value_kind = 'bad_row' THEN 'bad_row' WHEN ts IS NULL THEN 'bad_ts'
+            WHEN value_kind <> 'float' THEN 'not_float' WHEN NOT quality_ok THEN 'quality'
+            WHEN reg.gh_id IS NULL THEN 'unknown_station' ELSE 'loaded' END AS reason,
+       count(*) AS n_rows
+FROM (""" + TYPED_READINGS_SQL + """) t LEFT JOIN reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+WHERE t.as_of IS NULL
+GROUP BY 1, 2
+"""
+
+RUN_SUMMARY_SQL = """
+WITH reg AS (""" + _REGISTRY_KEYS_SQL + """),
+h AS (SELECT as_of, count(*) AS n_landings, count(reason) AS n_bad
+      FROM (""" + LANDING_HEALTH_SQL + """) WHERE as_of IS NOT NULL GROUP BY as_of),
+p AS (
+    SELECT t.as_of, count(DISTINCT (t.element, reg.gh_id, t.ts)) AS n_points, count(DISTINCT reg.gh_id) AS n_stations
+    FROM (""" + TYPED_READINGS_SQL + """) t JOIN reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+    WHERE t.as_of IS NOT NULL AND t.value_kind = 'float'
+      AND t.ts BETWEEN date_trunc('hour', t.as_of) - INTERVAL 1 HOUR AND date_trunc('hour', t.as_of) - INTERVAL 10 MINUTES
+    GROUP BY t.as_of
+)
+SELECT h.as_of, h.n_landings, h.n_bad, coalesce(p.n_points, 0) AS n_points, coalesce(p.n_stations, 0) AS n_stations
+FROM h LEFT JOIN p USING (as_of)
+"""
+
+LATE_READING_REPORT_SQL = """
+WITH r AS (
+    SELECT wsi, element, ts, as_of,
+           CASE WHEN ts <= date_trunc('hour', ts) + INTERVAL 50 MINUTES
+                THEN date_trunc('hour', ts) + INTERVAL 90 MINUTES END AS own
+    FROM (""" + TYPED_READINGS_SQL + """)
+    WHERE as_of IS NOT NULL AND value_kind = 'float' AND ts IS NOT NULL
+), k AS (
+    SELECT wsi, element, ts, max(own) AS own, bool_or(as_of = own) AS on_time,
+           min(as_of) FILTER (WHERE as_of > own) AS first_later
+    FROM r WHERE own IS NOT NULL GROUP BY wsi, element, ts
+)
+SELECT wsi, count(*) AS n_late, max(CAST(floor(epoch(first_later - own) / 3600) AS BIGINT)) AS max_delay_hours
+FROM k WHERE NOT on_time AND first_later IS NOT NULL GROUP BY wsi
+"""
+
+SERIES_COMPLETENESS_SQL = """
+WITH reg AS (""" + _REGISTRY_KEYS_SQL + """),
+v AS (
+    SELECT DISTINCT split_part(t.folder, '/', 2) AS month, t.element, reg.gh_id, t.ts
+    FROM (""" + TYPED_READINGS_SQL + """) t JOIN reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+    WHERE regexp_full_match(t.folder, '10min/[0-9]{6}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL
+      AND strftime(t.ts, '%Y%m') = split_part(t.folder, '/', 2)
+)
+SELECT gh_id, element, month, count(*) AS n_points,
+       144 * CAST(date_diff('day', strptime(month || '01', '%Y%m%d'), strptime(month || '01', '%Y%m%d') + INTERVAL 1 MONTH) AS BIGINT) AS expected,
+       count(*) / (144.0 * date_diff('day', strptime(month || '01', '%Y%m%d'), strptime(month || '01', '%Y%m%d') + INTERVAL 1 MONTH)) AS completeness
+FROM v GROUP BY gh_id, element, month
+"""
