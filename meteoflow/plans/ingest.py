@@ -256,3 +256,24 @@ DAILY_RAINFALL_LOAD_SQL = "SELECT 'DLY' AS cadence, element, gh_id, ts, value FR
     "t.folder = (SELECT max(folder) FROM landed_files WHERE regexp_full_match(folder, 'daily/[0-9]{6}')) "
     "AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL AND t.element = 'SRA'"
 ) + ")"
+
+HISTORY_BACKFILL_SQL = """
+WITH meta AS (
+    SELECT period, replace(j->>'$[0]', ' ', '') AS wsi, arg_min(j->>'$[1]', row_pos) AS gh_id
+    FROM (SELECT period, row_pos, CAST(row_json AS JSON) AS j FROM station_meta_rows)
+    WHERE json_type(j) = 'ARRAY' AND j->>'$[0]' IS NOT NULL GROUP BY 1, 2
+), t AS (
+    SELECT t.*, meta.gh_id FROM (""" + __import__("meteoflow.plans.reports", fromlist=["x"]).TYPED_READINGS_SQL + """) t
+    JOIN meta ON meta.period = t.period AND meta.wsi = t.wsi
+    WHERE regexp_full_match(t.folder, '10min/[0-9]{6}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL
+      AND meta.gh_id IS NOT NULL
+)
+SELECT '10M' AS cadence, element, gh_id, ts, arg_max(value, (fetched_at, file_id, row_pos)) AS value
+FROM t GROUP BY element, gh_id, ts
+"""
+
+MONTH_DELETE_SQL = """
+SELECT * FROM (""" + HISTORY_BACKFILL_SQL + """)
+WHERE strftime(ts, '%Y%m') <> (SELECT max(split_part(folder, '/', 2)) FROM landed_files
+                               WHERE regexp_full_match(folder, '10min/[0-9]{6}'))
+"""

@@ -337,3 +337,10 @@ SELECT w.wsi, """ + ", ".join(
        w.first_period, w.last_period
 FROM w
 """
+
+METADATA_HISTORY_MERGE_ELEMENTS_SQL = """
+SELECT wsi, cadence, abbreviation, name, unit, min(period) AS first_period
+FROM (""" + MONTHLY_METADATA_SNAPSHOT_SQL + """)
+WHERE period IN (SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows)
+GROUP BY wsi, cadence, abbreviation, name, unit
+"""

@@ -33,6 +33,12 @@ ORACLE_SQL: dict[str, str] = {
     "run_summary": reports.RUN_SUMMARY_SQL,
     "late_reading_report": reports.LATE_READING_REPORT_SQL,
     "series_completeness": reports.SERIES_COMPLETENESS_SQL,
+    "history_backfill": ingest.HISTORY_BACKFILL_SQL,
+    "month_delete": ingest.MONTH_DELETE_SQL,
+    "station_activity": reports.STATION_ACTIVITY_SQL,
+    "data_gaps": reports.DATA_GAPS_SQL,
+    "quality_code_distribution": reports.QUALITY_CODE_DISTRIBUTION_SQL,
+    "metadata_history_merge_elements": metadata.METADATA_HISTORY_MERGE_ELEMENTS_SQL,
     "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
     "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
     "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,

@@ -336,15 +336,16 @@ FROM p GROUP BY folder, file_name HAVING count(*) >= 2
 TYPED_READINGS_SQL = r"""
 WITH good AS (SELECT * FROM (""" + LANDING_HEALTH_SQL + r""") WHERE reason IS NULL),
 r AS (
-    SELECT g.file_id, rr.row_pos, g.as_of, g.folder, g.fetched_at,
+    SELECT g.file_id, rr.row_pos, g.as_of, g.folder, g.fetched_at, rr.row_json AS raw,
            nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') AS wsi,
+           nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 3), '') AS period,
            CAST(regexp_replace(rr.row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g') AS JSON) AS j
     FROM reading_rows rr JOIN good g USING (file_id)
 ), t AS (
     SELECT *, json_type(j) = 'ARRAY' AND json_array_length(j) >= 6 AS ok,
            json_type(j, '$[#-3]') AS vt, json_type(j, '$[#-1]') AS qt FROM r
 )
-SELECT file_id, row_pos, wsi, as_of, folder, fetched_at,
+SELECT file_id, row_pos, wsi, period, as_of, folder, fetched_at, raw, j, ok,
        CASE WHEN ok THEN j->>'$[1]' END AS element,
        CASE WHEN ok AND json_type(j, '$[#-4]') = 'VARCHAR'
                  AND regexp_full_match(j->>'$[#-4]', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
@@ -429,3 +430,45 @@ SELECT gh_id, element, month, count(*) AS n_points,
        count(*) / (144.0 * date_diff('day', strptime(month || '01', '%Y%m%d'), strptime(month || '01', '%Y%m%d') + INTERVAL 1 MONTH)) AS completeness
 FROM v GROUP BY gh_id, element, month
 """
+
+VALIDATED_IN_MONTH_SQL = """
+SELECT DISTINCT split_part(t.folder, '/', 2) AS month, t.element, reg.gh_id, t.ts
+FROM (""" + TYPED_READINGS_SQL + """) t JOIN (""" + _REGISTRY_KEYS_SQL + """) reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+WHERE regexp_full_match(t.folder, '10min/[0-9]{6}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL
+"""
+
+STATION_ACTIVITY_SQL = """
+SELECT gh_id, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT element) AS n_elements,
+       count(DISTINCT CAST(ts AS DATE)) AS n_days, count(*) AS n_points
+FROM (""" + VALIDATED_IN_MONTH_SQL + """) GROUP BY gh_id
+"""
+
+DATA_GAPS_SQL = """
+WITH v AS (SELECT * FROM (""" + VALIDATED_IN_MONTH_SQL + """)
+           WHERE strftime(ts, '%Y%m') = month AND CAST(epoch(ts) AS BIGINT) % 600 = 0),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY gh_id, element, month ORDER BY ts) AS next_ts FROM v)
+SELECT gh_id, element, month, ts + INTERVAL 10 MINUTES AS gap_start, next_ts - INTERVAL 10 MINUTES AS gap_end,
+       CAST(epoch(next_ts - ts) / 600 - 1 AS BIGINT) AS n_missing
+FROM n WHERE next_ts > ts + INTERVAL 10 MINUTES
+"""
+
+QUALITY_CODE_DISTRIBUTION_SQL = """
+WITH t AS (SELECT * FROM (""" + TYPED_READINGS_SQL + """) WHERE as_of IS NULL AND ok),
+q AS (
+    SELECT CASE WHEN starts_with(folder, '10min/') THEN '10M' WHEN starts_with(folder, 'daily/') THEN 'DLY' END AS cadence,
+           element, quality_ok,
+           CASE json_type(j, '$[#-1]')
+                WHEN 'NULL' THEN 'null'
+                WHEN 'BOOLEAN' THEN j->>'$[#-1]'
+                WHEN 'VARCHAR' THEN CASE WHEN j->>'$[#-1]' = '__nonfinite__'
+                                         THEN regexp_extract(raw, '(-?Infinity|NaN)\\s*\\]\\s*$', 1)
+                                         ELSE CAST(j->'$[#-1]' AS VARCHAR) END
+                WHEN 'DOUBLE' THEN regexp_extract(raw, '([-+0-9.eE]+)\\s*\\]\\s*$', 1)
+                WHEN 'BIGINT' THEN regexp_extract(raw, '([-+0-9.eE]+)\\s*\\]\\s*$', 1)
+                WHEN 'UBIGINT' THEN regexp_extract(raw, '([-+0-9.eE]+)\\s*\\]\\s*$', 1)
+                ELSE CAST(j->'$[#-1]' AS VARCHAR) END AS quality_token
+    FROM t
+)
+SELECT cadence, element, quality_token, count(*) AS n_rows, bool_and(quality_ok) AS passes
+FROM q GROUP BY cadence, element, quality_token
+"""
