@@ -18,6 +18,7 @@ from meteoflow.operators.points import LANDING_ORDER, latest, with_station
 from meteoflow.operators.ranking import global_positions
 from meteoflow.operators.readings import good_landings, landing_bound, rows_of, typed_readings
 from meteoflow.sources.tables import Tables
+from meteoflow.plans.readings_sql import REGISTRY_KEYS_SQL, TYPED_READINGS_SQL
 
 POINT_KEY = ["element", "gh_id", "ts"]
 MONTH_FOLDER = r"^{kind}/[0-9]{{6}}$"
@@ -227,8 +228,6 @@ def line_protocol_export(spark: SparkSession, root: str, month: str | None = Non
 # Reference SQL (DuckDB) for the loads, on the typed readings of the reports
 # module.
 def _points_sql(where: str, order: str = "fetched_at, file_id, row_pos") -> str:
-    from meteoflow.plans.reports import TYPED_READINGS_SQL
-
     return f"""
 WITH reg AS (
     SELECT lower(strip_accents(rtrim(wsi))) AS k, arg_min(gh_id, id) AS gh_id FROM station_registry GROUP BY 1
@@ -263,7 +262,7 @@ WITH meta AS (
     FROM (SELECT period, row_pos, CAST(row_json AS JSON) AS j FROM station_meta_rows)
     WHERE json_type(j) = 'ARRAY' AND j->>'$[0]' IS NOT NULL GROUP BY 1, 2
 ), t AS (
-    SELECT t.*, meta.gh_id FROM (""" + __import__("meteoflow.plans.reports", fromlist=["x"]).TYPED_READINGS_SQL + """) t
+    SELECT t.*, meta.gh_id FROM (""" + TYPED_READINGS_SQL + """) t
     JOIN meta ON meta.period = t.period AND meta.wsi = t.wsi
     WHERE regexp_full_match(t.folder, '10min/[0-9]{6}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL
       AND meta.gh_id IS NOT NULL
@@ -277,3 +276,29 @@ SELECT * FROM (""" + HISTORY_BACKFILL_SQL + """)
 WHERE strftime(ts, '%Y%m') <> (SELECT max(split_part(folder, '/', 2)) FROM landed_files
                                WHERE regexp_full_match(folder, '10min/[0-9]{6}'))
 """
+
+HOURLY_INGEST_SQL = "SELECT element, gh_id, ts, value FROM (" + _points_sql(
+    "t.as_of = (SELECT max(as_of) FROM landed_files) AND t.value_kind = 'float' "
+    "AND t.ts BETWEEN date_trunc('hour', t.as_of) - INTERVAL 1 HOUR AND date_trunc('hour', t.as_of) - INTERVAL 10 MINUTES"
+) + ")"
+
+
+def validated_by_month_sql(kind: str, element: str | None = None) -> str:
+    """Reference SQL: validated points per reload month of a folder kind."""
+    el = f"AND t.element = '{element}'" if element else ""
+    return f"""
+SELECT split_part(t.folder, '/', 2) AS month, t.element, reg.gh_id, t.ts,
+       arg_max(t.value, (t.fetched_at, t.file_id, t.row_pos)) AS value
+FROM ({TYPED_READINGS_SQL}) t JOIN ({REGISTRY_KEYS_SQL}) reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+WHERE regexp_full_match(t.folder, '{kind}/[0-9]{{6}}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL {el}
+GROUP BY 1, 2, 3, 4
+"""
+
+
+PROVISIONAL_VALIDATED_RECONCILE_SQL = """
+WITH v AS (""" + validated_by_month_sql("10min") + """),
+p AS (SELECT * FROM (""" + HOURLY_BACKLOG_REPLAY_SQL + """) WHERE strftime(ts, '%Y%m') NOT IN (SELECT month FROM v))
+SELECT '10M' AS cadence, element, gh_id, ts, value, 'validated' AS source FROM v
+UNION ALL
+SELECT '10M', element, gh_id, ts, value, 'provisional' FROM p
+"""

@@ -344,3 +344,22 @@ FROM (""" + MONTHLY_METADATA_SNAPSHOT_SQL + """)
 WHERE period IN (SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows)
 GROUP BY wsi, cadence, abbreviation, name, unit
 """
+
+STATION_CHANGES_SQL = """
+WITH st AS (""" + STATION_ROWS_SQL + """),
+seq AS (SELECT period, lag(period) OVER (ORDER BY period) AS prev_period
+        FROM (SELECT DISTINCT period FROM station_meta_rows INTERSECT SELECT DISTINCT period FROM sensor_meta_rows)),
+cur AS (SELECT st.*, seq.prev_period FROM st JOIN seq USING (period) WHERE seq.prev_period IS NOT NULL),
+prev AS (SELECT seq.period, st.wsi, st.full_name, st.x, st.y, st.elevation
+         FROM st JOIN seq ON st.period = seq.prev_period),
+b AS (
+    SELECT coalesce(c.period, p.period) AS period, coalesce(c.wsi, p.wsi) AS wsi, c.wsi IS NOT NULL AS in_cur,
+           p.wsi IS NOT NULL AS in_prev, c.full_name IS DISTINCT FROM p.full_name AS renamed,
+           (c.x IS DISTINCT FROM p.x OR c.y IS DISTINCT FROM p.y OR c.elevation IS DISTINCT FROM p.elevation) AS moved
+    FROM cur c FULL OUTER JOIN prev p ON c.period = p.period AND c.wsi = p.wsi
+)
+SELECT period, wsi, 'added' AS change FROM b WHERE in_cur AND NOT in_prev
+UNION ALL SELECT period, wsi, 'removed' FROM b WHERE in_prev AND NOT in_cur
+UNION ALL SELECT period, wsi, 'renamed' FROM b WHERE in_cur AND in_prev AND renamed
+UNION ALL SELECT period, wsi, 'moved' FROM b WHERE in_cur AND in_prev AND moved
+"""

@@ -39,6 +39,11 @@ ORACLE_SQL: dict[str, str] = {
     "data_gaps": reports.DATA_GAPS_SQL,
     "quality_code_distribution": reports.QUALITY_CODE_DISTRIBUTION_SQL,
     "metadata_history_merge_elements": metadata.METADATA_HISTORY_MERGE_ELEMENTS_SQL,
+    "hourly_ingest": ingest.HOURLY_INGEST_SQL,
+    "provisional_validated_reconcile": ingest.PROVISIONAL_VALIDATED_RECONCILE_SQL,
+    "provisional_vs_validated_diff": reports.PROVISIONAL_VS_VALIDATED_DIFF_SQL,
+    "rainfall_consistency": reports.RAINFALL_CONSISTENCY_SQL,
+    "station_changes": metadata.STATION_CHANGES_SQL,
     "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
     "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
     "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,

@@ -15,6 +15,7 @@ from meteoflow.operators.readings import (
     READING_COLUMNS, good_landings, landing_bound, landing_health, rows_of, typed_readings, with_file_keys,
 )
 from meteoflow.plans import ingest as I
+from meteoflow.plans.readings_sql import LANDING_HEALTH_SQL, REGISTRY_KEYS_SQL, TYPED_READINGS_SQL
 from meteoflow.sources.tables import Tables
 
 
@@ -282,9 +283,7 @@ def wide_series(spark: SparkSession, root: str) -> DataFrame:
     return pts.groupBy("element", "ts").pivot("gh_id", gh_ids).agg(F.first("value"))
 
 
-# Reference SQL (DuckDB) for the landing reports. DuckDB's JSON reader rejects
-# NaN and Infinity tokens, which are valid readings here, so they are replaced
-# by a marker string before the validity test and typed as nan from it.
+# Reference SQL (DuckDB) for the landing reports (base statements in readings_sql).
 FILE_STATION_KEYS_SQL = r"""
 SELECT file_id,
        nullif(regexp_extract(file_name, '^([^-]*)-', 1), '') AS kind,
@@ -296,19 +295,6 @@ SELECT file_id,
 FROM landed_files
 """
 
-LANDING_HEALTH_SQL = r"""
-SELECT f.*, coalesce(r.n, 0) AS n_rows,
-       CASE WHEN f.status <> 200 THEN 'http_status'
-            WHEN coalesce(f.n_bytes, 0) <= 0 THEN 'empty'
-            WHEN f.header IS NULL THEN 'not_envelope'
-            WHEN NOT coalesce(r.ok, true) THEN 'truncated' END AS reason
-FROM landed_files f LEFT JOIN (
-    SELECT file_id, count(*) AS n,
-           bool_and(json_valid(regexp_replace(row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g'))) AS ok
-    FROM reading_rows GROUP BY file_id
-) r USING (file_id)
-"""
-
 BAD_FILE_REPORT_SQL = "SELECT file_id, folder, file_name, reason, n_rows FROM (" + LANDING_HEALTH_SQL + ") WHERE reason IS NOT NULL"
 
 UNKNOWN_STATION_REPORT_SQL = r"""
@@ -332,39 +318,8 @@ SELECT folder, file_name, count(*) AS n_landings, count(DISTINCT content) = 1 AS
 FROM p GROUP BY folder, file_name HAVING count(*) >= 2
 """
 
-# Typed readings of good landings, written directly on the JSON text.
-TYPED_READINGS_SQL = r"""
-WITH good AS (SELECT * FROM (""" + LANDING_HEALTH_SQL + r""") WHERE reason IS NULL),
-r AS (
-    SELECT g.file_id, rr.row_pos, g.as_of, g.folder, g.fetched_at, rr.row_json AS raw,
-           nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') AS wsi,
-           nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 3), '') AS period,
-           CAST(regexp_replace(rr.row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g') AS JSON) AS j
-    FROM reading_rows rr JOIN good g USING (file_id)
-), t AS (
-    SELECT *, json_type(j) = 'ARRAY' AND json_array_length(j) >= 6 AS ok,
-           json_type(j, '$[#-3]') AS vt, json_type(j, '$[#-1]') AS qt FROM r
-)
-SELECT file_id, row_pos, wsi, period, as_of, folder, fetched_at, raw, j, ok,
-       CASE WHEN ok THEN j->>'$[1]' END AS element,
-       CASE WHEN ok AND json_type(j, '$[#-4]') = 'VARCHAR'
-                 AND regexp_full_match(j->>'$[#-4]', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
-            THEN timezone('UTC', try_strptime(j->>'$[#-4]', '%Y-%m-%dT%H:%M:%SZ')) END AS ts,
-       CASE WHEN NOT ok THEN 'bad_row' WHEN vt = 'DOUBLE' THEN 'float' WHEN vt IN ('BIGINT', 'UBIGINT') THEN 'int'
-            WHEN vt = 'VARCHAR' AND j->>'$[#-3]' = '__nonfinite__' THEN 'nan'
-            WHEN vt = 'VARCHAR' THEN 'string' WHEN vt = 'NULL' THEN 'null' ELSE 'other' END AS value_kind,
-       CASE WHEN ok AND vt IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$[#-3]' AS DOUBLE) END AS value,
-       coalesce(ok AND ((qt IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$[#-1]' AS DOUBLE) = 0)
-                        OR (qt = 'BOOLEAN' AND j->>'$[#-1]' = 'false')), false) AS quality_ok
-FROM t
-"""
-
 PARSE_READINGS_SQL = "SELECT file_id, row_pos, wsi, element, ts, value_kind, value, quality_ok FROM (" + TYPED_READINGS_SQL + ")"
 
-_REGISTRY_KEYS_SQL = (
-    "SELECT lower(strip_accents(rtrim(wsi))) AS k, arg_min(gh_id, id) AS gh_id FROM station_registry GROUP BY 1"
-)
-
 REVISED_PROVISIONAL_VALUES_SQL = """
 SELECT wsi, element, ts, count(*) AS n_versions,
        arg_min(value, (fetched_at, file_id, row_pos)) AS first_value,
@@ -375,7 +330,7 @@ GROUP BY wsi, element, ts HAVING count(DISTINCT value) >= 2
 """
 
 REJECTED_READING_COUNTS_SQL = """
-WITH reg AS (""" + _REGISTRY_KEYS_SQL + """)
+WITH reg AS (""" + REGISTRY_KEYS_SQL + """)
 SELECT split_part(t.folder, '/', 1) AS folder_kind,
        CASE WHEN value_kind = 'bad_row' THEN 'bad_row' WHEN ts IS NULL THEN 'bad_ts'
             WHEN value_kind <> 'float' THEN 'not_float' WHEN NOT quality_ok THEN 'quality'
@@ -387,7 +342,7 @@ GROUP BY 1, 2
 """
 
 RUN_SUMMARY_SQL = """
-WITH reg AS (""" + _REGISTRY_KEYS_SQL + """),
+WITH reg AS (""" + REGISTRY_KEYS_SQL + """),
 h AS (SELECT as_of, count(*) AS n_landings, count(reason) AS n_bad
       FROM (""" + LANDING_HEALTH_SQL + """) WHERE as_of IS NOT NULL GROUP BY as_of),
 p AS (
@@ -418,7 +373,7 @@ FROM k WHERE NOT on_time AND first_later IS NOT NULL GROUP BY wsi
 """
 
 SERIES_COMPLETENESS_SQL = """
-WITH reg AS (""" + _REGISTRY_KEYS_SQL + """),
+WITH reg AS (""" + REGISTRY_KEYS_SQL + """),
 v AS (
     SELECT DISTINCT split_part(t.folder, '/', 2) AS month, t.element, reg.gh_id, t.ts
     FROM (""" + TYPED_READINGS_SQL + """) t JOIN reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
@@ -433,7 +388,7 @@ FROM v GROUP BY gh_id, element, month
 
 VALIDATED_IN_MONTH_SQL = """
 SELECT DISTINCT split_part(t.folder, '/', 2) AS month, t.element, reg.gh_id, t.ts
-FROM (""" + TYPED_READINGS_SQL + """) t JOIN (""" + _REGISTRY_KEYS_SQL + """) reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
+FROM (""" + TYPED_READINGS_SQL + """) t JOIN (""" + REGISTRY_KEYS_SQL + """) reg ON reg.k = lower(strip_accents(rtrim(t.wsi)))
 WHERE regexp_full_match(t.folder, '10min/[0-9]{6}') AND t.value_kind = 'float' AND t.quality_ok AND t.ts IS NOT NULL
 """
 
@@ -472,3 +427,19 @@ q AS (
 SELECT cadence, element, quality_token, count(*) AS n_rows, bool_and(quality_ok) AS passes
 FROM q GROUP BY cadence, element, quality_token
 """
+
+
+PROVISIONAL_VS_VALIDATED_DIFF_SQL = f"""
+SELECT p.element, p.gh_id, p.ts, p.value AS provisional, v.value AS validated, v.value - p.value AS diff
+FROM ({I.HOURLY_BACKLOG_REPLAY_SQL}) p JOIN ({I.MONTHLY_RELOAD_SQL}) v USING (element, gh_id, ts)
+"""
+
+RAINFALL_CONSISTENCY_SQL = f"""
+WITH d AS (
+    SELECT gh_id, ts, arg_max(value, month) AS value FROM ({I.validated_by_month_sql("daily", "SRA")}) GROUP BY gh_id, ts
+), dd AS (SELECT gh_id, CAST(ts AS DATE) AS day, arg_max(value, ts) AS daily_value FROM d GROUP BY 1, 2),
+t AS (
+    SELECT gh_id, ts, arg_max(value, month) AS value FROM ({I.validated_by_month_sql("10min", "SRA10M")}) GROUP BY gh_id, ts
+), td AS (SELECT gh_id, CAST(ts AS DATE) AS day, sum(value) AS sum_10m, count(*) AS n_10m FROM t GROUP BY 1, 2)
+SELECT gh_id, day, daily_value, sum_10m, n_10m, daily_value - sum_10m AS diff FROM dd JOIN td USING (gh_id, day)
+"""
