@@ -3,7 +3,7 @@
 A window with no partition key moves every row to a single task. Here rows
 are range-partitioned on the order, sorted within each partition, numbered
 locally, and shifted by the row counts of the partitions before them. Only
-one small row per partition travels to the driver side of the join.
+one small row per partition is broadcast back to the rows.
 
 The input is checkpointed (to ``spark.checkpoint.dir``) before the range
 partitioner samples it, and the numbered rows once more: the sampling, the

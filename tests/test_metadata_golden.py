@@ -35,7 +35,7 @@ def _rows(period, rows):
     return [(period, i, json.dumps(r, ensure_ascii=False)) for i, r in enumerate(rows)]
 
 
-def _g3(make_tables, with_february=False):
+def _metadata_tables(make_tables, with_february=False):
     stations = _rows("202401", STATIONS_202401)
     sensors = _rows("202401", SENSORS_202401)
     headers = [("202401", "meta1", HEADER1), ("202401", "meta2", "C,W,A,N,U,H,B")]
@@ -48,7 +48,7 @@ def _g3(make_tables, with_february=False):
 
 
 def test_one_month_current_rules(spark, make_tables):
-    root = _g3(make_tables)
+    root = _metadata_tables(make_tables)
     st = {r["wsi"]: r for r in metadata.monthly_station_rows(spark, root).collect()}
     assert sorted(st) == ["0-1-0-001", "0-1-0-002", "0-1-0-003"]
     assert st["0-1-0-001"]["gh_id"] == "A1" and st["0-1-0-002"]["elevation"] == 241.0
@@ -62,7 +62,7 @@ def test_one_month_current_rules(spark, make_tables):
 
 
 def test_one_month_legacy_lists(spark, make_tables):
-    root = _g3(make_tables)
+    root = _metadata_tables(make_tables)
     got = sorted((r["cadence"], r["wsi"], r["position"], r["abbreviation"])
                  for r in metadata.monthly_metadata_snapshot_legacy(spark, root).collect())
     # split runs keep only the last run (001: H); the orphan stops the 10M walk (002 loses F)
@@ -70,7 +70,7 @@ def test_one_month_legacy_lists(spark, make_tables):
 
 
 def test_merge_and_bootstrap(spark, make_tables, tmp_path):
-    root = _g3(make_tables, with_february=True)
+    root = _metadata_tables(make_tables, with_february=True)
     merged = {r["wsi"]: r for r in metadata.metadata_history_merge_stations(spark, root).collect()}
     assert merged["0-1-0-001"]["full_name"] == "Alfa II"
     assert sorted(merged) == ["0-1-0-001", "0-1-0-002", "0-1-0-003", "0-1-0-004"]
@@ -84,10 +84,10 @@ def test_merge_and_bootstrap(spark, make_tables, tmp_path):
 
 
 def test_refresh_after_january_bootstrap(spark, make_tables, tmp_path):
-    january = _g3(make_tables)
+    january = _metadata_tables(make_tables)
     registry = str(tmp_path / "registry")
     pipelines.run_bootstrap(spark, january, registry)
-    root = _g3(make_tables, with_february=True)
+    root = _metadata_tables(make_tables, with_february=True)
     # the refresh reads the bootstrapped registry and February's metadata from one folder
     for name in ("station_registry", "element_registry", "registry_links"):
         spark.read.parquet(f"{registry}/{name}.parquet").write.mode("overwrite").parquet(f"{root}/{name}.parquet")
