@@ -17,6 +17,7 @@ from meteoflow.functions import tokens as J
 from meteoflow.operators.points import LANDING_ORDER, latest, with_station
 from meteoflow.operators.ranking import global_positions
 from meteoflow.operators.readings import good_landings, landing_bound, rows_of, typed_readings
+from meteoflow.session import work_dir
 from meteoflow.sources.tables import Tables
 from meteoflow.plans.readings_sql import REGISTRY_KEYS_SQL, TYPED_READINGS_SQL
 
@@ -190,7 +191,9 @@ def month_delete(spark: SparkSession, root: str, month: str | None = None) -> Da
 def provisional_validated_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Validated points of every reloaded month, plus provisional points of months never reloaded."""
     t = Tables(spark, root)
-    validated = validated_points(t, "10min", all_months=True)
+    work_dir(spark)
+    # used twice (the output and the months it reloads): computed once, read back from the checkpoint
+    validated = validated_points(t, "10min", all_months=True).checkpoint()
     reloaded = validated.select(F.col("reload_month").alias("month")).distinct()
     provisional = (
         hourly_backlog_replay(spark, root)
