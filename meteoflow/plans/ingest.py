@@ -262,7 +262,7 @@ DAILY_RAINFALL_LOAD_SQL = "SELECT 'DLY' AS cadence, element, gh_id, ts, value FR
 HISTORY_BACKFILL_SQL = """
 WITH meta AS (
     SELECT period, replace(j->>'$[0]', ' ', '') AS wsi, arg_min(j->>'$[1]', row_pos) AS gh_id
-    FROM (SELECT period, row_pos, CAST(row_json AS JSON) AS j FROM station_meta_rows)
+    FROM (SELECT period, row_pos, TRY_CAST(row_json AS JSON) AS j FROM station_meta_rows)
     WHERE json_type(j) = 'ARRAY' AND j->>'$[0]' IS NOT NULL GROUP BY 1, 2
 ), t AS (
     SELECT t.*, meta.gh_id FROM (""" + TYPED_READINGS_SQL + """) t

@@ -280,7 +280,7 @@ def _station_attr_sql(col: str, header: str) -> str:
 STATION_ROWS_SQL = """
 WITH h AS (SELECT period, string_split(header, ',') AS names FROM meta_headers WHERE kind = 'meta1'),
 r AS (
-    SELECT s.period, s.row_pos, CAST(s.row_json AS JSON) AS j, h.names
+    SELECT s.period, s.row_pos, TRY_CAST(s.row_json AS JSON) AS j, h.names
     FROM station_meta_rows s LEFT JOIN h USING (period)
 ), c AS (
     SELECT period, row_pos, replace(j->>'$[0]', ' ', '') AS wsi, """ + ", ".join(
@@ -298,7 +298,7 @@ SENSOR_ROWS_SQL = """
 SELECT period, row_pos,
        CASE WHEN json_type(j, '$[0]') = 'VARCHAR' THEN j->>'$[0]' END AS cadence,
        replace(j->>'$[1]', ' ', '') AS wsi, j->>'$[2]' AS abbreviation, j->>'$[3]' AS name, j->>'$[4]' AS unit
-FROM (SELECT period, row_pos, CAST(row_json AS JSON) AS j FROM sensor_meta_rows) WHERE json_type(j) = 'ARRAY'
+FROM (SELECT period, row_pos, TRY_CAST(row_json AS JSON) AS j FROM sensor_meta_rows) WHERE json_type(j) = 'ARRAY'
 """
 
 MONTHLY_METADATA_SNAPSHOT_SQL = """
@@ -363,3 +363,40 @@ UNION ALL SELECT period, wsi, 'removed' FROM b WHERE in_prev AND NOT in_cur
 UNION ALL SELECT period, wsi, 'renamed' FROM b WHERE in_cur AND in_prev AND renamed
 UNION ALL SELECT period, wsi, 'moved' FROM b WHERE in_cur AND in_prev AND moved
 """
+
+MONTHLY_METADATA_SNAPSHOT_LEGACY_SQL = """
+WITH st AS (""" + STATION_ROWS_SQL + """),
+r AS (
+    SELECT period, row_pos, j, CAST(j AS JSON[]) AS cells FROM (
+        SELECT period, row_pos, TRY_CAST(row_json AS JSON) AS j FROM sensor_meta_rows) WHERE json_type(j) = 'ARRAY'
+), k AS (
+    SELECT *, list_transform(cells, lambda x: CASE WHEN json_type(x) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                                              THEN '#' || CAST(CAST(x AS DOUBLE) AS VARCHAR) ELSE CAST(x AS VARCHAR) END) AS rkey,
+           list_transform(cells, lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN x->>'$' END) AS texts
+    FROM r
+), d AS (
+    SELECT * FROM k WHERE row_pos = (SELECT min(k2.row_pos) FROM k k2 WHERE k2.period = k.period AND k2.rkey = k.rkey)
+), w AS (
+    SELECT d.period, c.cadence, d.row_pos, d.j->>'$[1]' AS wsi, d.j->>'$[2]' AS abbreviation, d.j->>'$[3]' AS name,
+           d.j->>'$[4]' AS unit,
+           EXISTS (SELECT 1 FROM st WHERE st.period = d.period AND st.wsi = d.j->>'$[1]') AS known
+    FROM d JOIN (VALUES ('10M'), ('1H'), ('DLY')) c(cadence) ON list_contains(d.texts, c.cadence)
+), cut AS (
+    SELECT * FROM (
+        SELECT *, min(row_pos) FILTER (WHERE NOT known) OVER (PARTITION BY period, cadence) AS first_orphan FROM w
+    ) WHERE first_orphan IS NULL OR row_pos < first_orphan
+), prev AS (
+    SELECT *, lag(wsi) OVER (PARTITION BY period, cadence ORDER BY row_pos) AS prev_wsi,
+           row_number() OVER (PARTITION BY period, cadence ORDER BY row_pos) AS n FROM cut
+), runs AS (
+    SELECT *, sum(CASE WHEN n > 1 AND prev_wsi IS NOT DISTINCT FROM wsi THEN 0 ELSE 1 END)
+              OVER (PARTITION BY period, cadence ORDER BY row_pos) AS run
+    FROM prev
+), last AS (
+    SELECT * FROM (SELECT *, max(run) OVER (PARTITION BY period, cadence, wsi) AS last_run FROM runs) WHERE run = last_run
+)
+SELECT period, cadence, wsi,
+       CAST(row_number() OVER (PARTITION BY period, cadence, wsi ORDER BY row_pos) - 1 AS INTEGER) AS position,
+       abbreviation, name, unit
+FROM last
+"""

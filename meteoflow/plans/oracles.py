@@ -44,6 +44,7 @@ ORACLE_SQL: dict[str, str] = {
     "provisional_vs_validated_diff": reports.PROVISIONAL_VS_VALIDATED_DIFF_SQL,
     "rainfall_consistency": reports.RAINFALL_CONSISTENCY_SQL,
     "station_changes": metadata.STATION_CHANGES_SQL,
+    "monthly_metadata_snapshot_legacy": metadata.MONTHLY_METADATA_SNAPSHOT_LEGACY_SQL,
     "monthly_station_rows": metadata.MONTHLY_STATION_ROWS_SQL,
     "monthly_metadata_snapshot": metadata.MONTHLY_METADATA_SNAPSHOT_SQL,
     "sensor_orphans": metadata.SENSOR_ORPHANS_SQL,

@@ -25,7 +25,7 @@ r AS (
     SELECT g.file_id, rr.row_pos, g.as_of, g.folder, g.fetched_at, rr.row_json AS raw,
            nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 2), '') AS wsi,
            nullif(regexp_extract(g.file_name, '^([^-]+)-(.+)-([0-9]+)\.json$', 3), '') AS period,
-           CAST(regexp_replace(rr.row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g') AS JSON) AS j
+           TRY_CAST(regexp_replace(rr.row_json, '(-?Infinity|NaN)', '"__nonfinite__"', 'g') AS JSON) AS j
     FROM reading_rows rr JOIN good g USING (file_id)
 ), t AS (
     SELECT *, json_type(j) = 'ARRAY' AND json_array_length(j) >= 6 AS ok,
