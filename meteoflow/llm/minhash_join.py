@@ -26,6 +26,8 @@ WORDS, PERCENT = 5, 75
 #: Coordinates of a signature, and how many must agree. At a similarity of 0.75, 24 agree on average
 #: and fewer than 14 in one pair of 15,000; at 0.8 in one of a million.
 COORDINATES, AGREEING = 32, 14
+#: Classes under a key that all others there are compared with first: the one of most common keys, and random ones.
+HUBS = 8
 #: Word hashes remembered by a worker.
 REMEMBERED = 500_000
 
@@ -130,12 +132,12 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     # a pair that agrees on AGREEING keys has one of them among the first (size - AGREEING + 1) of each
     posts = near.select("id", "n", "keys", "fame", F.explode(F.slice("keys", F.lit(1), F.size("keys") - (AGREEING - 1))).alias("key"))
     hubs = posts.groupBy("key").agg(
-        F.count("*").alias("posted"), F.max_by("id", "fame").alias("famous"),
-        F.min_by("id", F.xxhash64("id")).alias("first"), F.max_by("id", F.xxhash64("id")).alias("last"))
+        F.count("*").alias("posted"), F.max_by("id", "fame").alias("hub0"),
+        *[F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"hub{i}") for i in range(1, HUBS)])
     hubs = written(spark, hubs.where("posted > 1"))
     pairs = (
         posts.select("id", "key").join(hubs, "key")
-        .select("id", F.explode(F.array_distinct(F.array("famous", "first", "last"))).alias("hub")).where("id <> hub")
+        .select("id", F.explode(F.array_distinct(F.array(*[f"hub{i}" for i in range(HUBS)]))).alias("hub")).where("id <> hub")
         .selectExpr("greatest(id, hub) AS a", "least(id, hub) AS b").distinct()
     )
     sides = near.select("id", "n", "keys")
