@@ -6,7 +6,8 @@ other document has are never joined, and those of a passage that many texts quot
 
 Documents with the same shingles are one class from the start. Classes under a key are first
 compared with a few hubs of it, which links large groups of near copies without listing their
-pairs. Only classes that this leaves apart from others under their key are compared one by one.
+pairs. Only classes that this leaves apart from others under their key are compared one by one, and
+of these only pairs that can still share enough shingles, leaving out those that no other text has.
 """
 
 from __future__ import annotations
@@ -117,6 +118,13 @@ def posted_classes(classes: DataFrame) -> DataFrame:
     return ordered.join(classes.select("id", "n"), "id")
 
 
+def shared_counts(sets: DataFrame) -> DataFrame:
+    """(id, held): how many shingles of each set occur in another one, which bounds any overlap."""
+    each = sets.select("id", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1").select("shingle")
+    return each.join(common, "shingle").groupBy("id").agg(F.count("*").alias("held"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -151,14 +159,16 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     split = placed.groupBy("key").agg(F.count("*").alias("posted"), F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", "fame").alias("main"))
     split = split.where("posted > 2 AND low <> high").select("key", "main")
     placed = written(spark, placed.join(split, "key").select("key", "id", "n", "keys", "root", "main"))
-    apart = placed.where("root <> main").selectExpr("key", "id AS a", "n", "keys", "root AS root_a")
-    others = placed.selectExpr("key AS other_key", "id AS b", "n AS m", "keys AS others", "root AS root_b", "main")
+    held = written(spark, shared_counts(sets.join(placed.select("id").distinct(), "id", "left_semi")))
+    placed = placed.join(held, "id").where(similar("n", "held", "held")).join(sets, "id")
+    apart = placed.where("root <> main").selectExpr("key", "id AS a", "n", "held", "keys", "root AS root_a", "shingles AS of_a")
+    others = placed.selectExpr("key AS other_key", "id AS b", "n AS m", "held AS other_held", "keys AS others", "root AS root_b", "main", "shingles AS of_b")
     both = "array_intersect(keys, others)"
-    first_time = F.expr(  # a pair counts under the first key it shares, and once if both are apart
-        f"key = other_key AND root_a <> root_b AND (root_b = main OR a > b) AND {similar('n', 'm')}"
-        f" AND element_at({both}, 1) = key AND size({both}) >= {AGREEING}")
-    rest = confirmed(apart.join(others, first_time).select("a", "b").distinct(), sets)
-    rest = written(spark, rest)
+    linked_here = F.expr(  # a pair counts under the first key it shares, and once if both are apart
+        f"key = other_key AND root_a <> root_b AND (root_b = main OR a > b) AND {similar('n', 'm', 'least(held, other_held)')}"
+        f" AND element_at({both}, 1) = key AND size({both}) >= {AGREEING}"
+        f" AND {similar('n', 'm', 'size(array_intersect(of_a, of_b))')}")
+    rest = written(spark, apart.join(others, linked_here).select("a", "b"))
     if rest.isEmpty():
         return linked
     return components(links.union(rest))
