@@ -27,11 +27,11 @@ DEPTH = 5
 #: A context is retained if its divergence from the shorter one, times its count, is this many nats.
 DIVERGENCE = 20.0
 #: Most contexts a tree holds; those of largest divergence stay.
-MAX_STATES = 100_000
+MAX_STATES = 30_000
 #: Observations that the shorter context's distribution counts for in a longer one.
 PRIOR = 1.0
 #: Words that every task holds; those beyond are joined.
-FREQUENT = 300_000
+FREQUENT = 100_000
 #: Added to each count of the unigram score.
 ADDED = 0.1
 SPACE = 0x20
@@ -60,7 +60,7 @@ def keys_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word = np.repeat(np.arange(len(words)), lengths)
     place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
     key = text[1:].copy()
-    for d in range(1, DEPTH + 1):
+    for d in range(1, min(DEPTH, len(key)) + 1):
         key[d - 1 :] |= text[: len(text) - d] << (8 * d)
     return key, np.minimum(place, DEPTH), word
 
@@ -147,10 +147,10 @@ class SuffixTree:
 
 def fit(words: DataFrame, texts: int) -> SuffixTree:
     """The tree of the counted words; ``texts`` is the number of training texts."""
-    rows = retained(context_counts(words)).toPandas().sort_values("key")  # at most 256 for each retained context
-    key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    rows = retained(context_counts(words)).toArrow().sort_by("key")  # at most 256 for each retained context
+    key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
     context, first = np.unique(key >> 8, return_index=True)
-    total = rows["total"].to_numpy(np.int64)[first]
+    total = rows["total"].to_numpy()[first]
     running = words.agg(F.sum("n")).first()[0] or 0
     return SuffixTree(key, n, context, total, (texts + ADDED) / (texts + running + 2 * ADDED))
 
@@ -181,11 +181,11 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id", frequent: int = F
         return {"hash": signed(map(word_hash, words)), "n": batch["n"], "word": batch["word"], "log_chance": np.log10(np.maximum(chance, 1e-300))}
 
     table = written(spark, map_batches(counts, spell, "hash long, n long, word binary, log_chance double"))
-    top = table.orderBy(F.desc("n"), "hash").limit(frequent).select("word", "n", "log_chance").toPandas()
-    n = np.append(top["n"].to_numpy(np.int64), 0)
+    top = table.orderBy(F.desc("n"), "hash").limit(frequent).select("word", "n", "log_chance").toArrow()
+    n = np.append(top["n"].to_numpy(), 0)
     head = spark.sparkContext.broadcast((
-        {bytes(w): i for i, w in enumerate(top["word"])},
-        np.append(unigram(n[:-1]), 0.0), np.append(top["log_chance"].to_numpy(float), 0.0), n > 0,
+        {w: i for i, w in enumerate(top["word"].to_pylist())},
+        np.append(unigram(n[:-1]), 0.0), np.append(top["log_chance"].to_numpy(), 0.0), n > 0,
     ))
     go_on, stop = np.log10(1 - tree.value.stop), np.log10(tree.value.stop)
     end = float(unigram(np.float64(texts)))
