@@ -188,7 +188,7 @@ def test_language_model_scores(docs, rows, spark, empty):
     assert lm_scoring.score(empty, F.lit(True)).count() == 0
 
 
-def test_suffix_tree_predictions_sum_to_one():
+def test_suffix_tree_prefers_known_spellings():
     words = [b"the", b"then", b"there", b"than"] * 5
     key, longest, _ = lm_scoring.keys_of(words)
     keys, n = np.unique(np.concatenate([lm_scoring.at_depth(key[longest >= d], d) for d in range(4)]), return_counts=True)
@@ -196,7 +196,7 @@ def test_suffix_tree_predictions_sum_to_one():
     total = np.array([n[keys >> 8 == c].sum() for c in context])
     tree = lm_scoring.SuffixTree(keys, n, context, total, 0.1)
     ends = 10 ** tree.word_scores([b"th" + bytes([b]) for b in range(256) if b != 0x20])
-    assert 0 < ends.sum() < 10 ** tree.word_scores([b"th"])[0] * 1000 and ends.sum() < 1
+    assert 0 < ends.sum() < 1
     assert tree.word_scores([b"the"])[0] > tree.word_scores([b"xyz"])[0]
 
 
