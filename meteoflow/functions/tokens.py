@@ -32,12 +32,20 @@ def parse_json_text(text: str) -> str:
 
 
 def json_is_valid(text: str) -> str:
-    """True when the text is one valid JSON document.
+    """True when the whole text is one valid JSON document (``NaN`` and ``Infinity`` count as tokens).
 
-    The cheap array-length scan settles almost every row; only rows it rejects
-    (non-arrays, non-finite numbers, broken text) pay for a full variant parse.
+    The parsers stop after the first document and ignore what follows it. So
+    the text is read as the first of two cells: anything after it, even a
+    closing bracket, changes the number of cells. The cheap length scan settles
+    almost every row; the others, and texts with single quotes, which that scan
+    takes for string marks, are parsed in full.
     """
-    return f"(json_array_length({text}) IS NOT NULL OR {parse_json_text(text)} IS NOT NULL)"
+    pair = f"concat('[', {text}, ',7]')"
+    strict = f"from_json({pair}, 'variant', map('allowSingleQuotes', 'false'))"
+    return (
+        f"(CASE WHEN instr({text}, '\\'') = 0 AND json_array_length({pair}) = 2 THEN true "
+        f"ELSE coalesce(size(try_variant_get({strict}, '$', 'array<variant>')) = 2, false) END)"
+    )
 
 
 def as_cells(variant: str) -> str:
@@ -83,12 +91,13 @@ def value_kind(c: str) -> str:
     """Kind of a value token: float, int, string, null, nan or other.
 
     float is a finite number written with a fraction or exponent; nan covers
-    NaN and infinities (also an exponent too large for a double).
+    NaN and infinities (also an exponent too large for a double). An integer
+    beyond 64 bits is held as a decimal of 19 digits or more without a fraction.
     """
     t = token_type(c)
     d = as_double(c)
     return (
-        f"CASE WHEN {t} IN {INT_TYPES} THEN 'int' "
+        f"CASE WHEN {t} IN {INT_TYPES} OR {t} RLIKE '^DECIMAL.(19|[23][0-9]),0' THEN 'int' "
         f"WHEN startswith({t}, 'DECIMAL') THEN 'float' "
         f"WHEN {t} = 'DOUBLE' THEN CASE WHEN isnan({d}) OR abs({d}) = double('infinity') THEN 'nan' ELSE 'float' END "
         f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'VOID' THEN 'null' ELSE 'other' END"

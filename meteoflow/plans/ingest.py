@@ -189,7 +189,11 @@ def month_delete(spark: SparkSession, root: str, month: str | None = None) -> Da
 
 
 def provisional_validated_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Validated points of every reloaded month, plus provisional points of months never reloaded."""
+    """Validated points of every reloaded month, plus provisional points of months never reloaded.
+
+    A reading outside its file's month can come from two months, or from a
+    month and a poll. Validated values win, then the latest reload.
+    """
     t = Tables(spark, root)
     work_dir(spark)
     # used twice (the output and the months it reloads): computed once, read back from the checkpoint
@@ -200,11 +204,11 @@ def provisional_validated_reconcile(spark: SparkSession, root: str) -> DataFrame
         .withColumn("month", T.month_key(F.col("ts")))
         .join(reloaded, "month", "left_anti")
     )
-    return validated.select(
-        F.lit("10M").alias("cadence"), *POINT_KEY, "value", F.lit("validated").alias("source")
-    ).unionByName(
-        provisional.select(F.lit("10M").alias("cadence"), *POINT_KEY, "value", F.lit("provisional").alias("source"))
+    both = validated.withColumn("source", F.lit("validated")).unionByName(
+        provisional.select(*POINT_KEY, "value", F.lit("").alias("reload_month"), F.lit("provisional").alias("source"))
     )
+    won = latest(both, POINT_KEY, ["value", "source"], order=("reload_month",))
+    return won.select(F.lit("10M").alias("cadence"), *POINT_KEY, "value", "source")
 
 
 def line_protocol(points: DataFrame) -> DataFrame:

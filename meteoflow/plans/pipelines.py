@@ -6,6 +6,9 @@ a quarantine path. Reruns leave the store unchanged.
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +23,68 @@ from meteoflow.session import work_dir
 from meteoflow.sinks.store import PointStore
 from meteoflow.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
 
 def run_hourly_ingest(spark: SparkSession, root: str, store: str, quarantine: str, as_of: str | None = None) -> int:
-    """Load one hourly run: quarantine its bad landings and upsert its points. Returns points written."""
+    """Load one hourly run: quarantine its bad landings and upsert its points. Returns points written.
+
+    Points of months that already hold validated readings are left out, so
+    replaying old runs never brings provisional values back.
+    """
     work_dir(spark)
     t = Tables(spark, root)
     files = I.hourly_files(t, as_of)
     bad = R.bad_landings(t, files).select("file_id", "as_of", "folder", "file_name", "reason", "n_rows")
     W.write_quarantine(bad, quarantine, "as_of")
-    points = I.hourly_ingest(spark, root, as_of).withColumn("cadence", F.lit("10M")).checkpoint()
-    PointStore(spark, store).upsert(points)
+    ps = PointStore(spark, store)
+    points = I.hourly_ingest(spark, root, as_of).withColumn("cadence", F.lit("10M")).withColumn("month", T.month_key(F.col("ts")))
+    points = points.join(ps.reloaded_months(), ["month", "cadence"], "left_anti").drop("month").checkpoint()
+    ps.upsert(points)
     return points.count()
 
 
+def run_backlog(spark: SparkSession, root: str, store: str, quarantine: str, runs: str) -> int:
+    """Load every hourly run that isn't recorded under ``runs`` yet, oldest first. Returns how many.
+
+    A run is recorded once its points are stored. After a stop the next call
+    goes on with the run that was under way, whose points it stores again.
+    """
+    work_dir(spark)
+    polls = Tables(spark, root).landed_files.where("as_of IS NOT NULL").select(F.col("as_of").cast("string").alias("as_of")).distinct()
+    if _exists(spark, runs):
+        polls = polls.join(spark.read.schema("as_of string").parquet(runs), "as_of", "left_anti")
+    due = sorted(r["as_of"] for r in polls.collect())  # one value per hour
+    for as_of in due:
+        run_hourly_ingest(spark, root, store, quarantine, as_of)
+        spark.createDataFrame([(as_of,)], "as_of string").write.mode("append").parquet(runs)
+    return len(due)
+
+
+def run_scheduled_hour(spark: SparkSession, root: str, store: str, quarantine: str, now: datetime) -> int:
+    """The hourly schedule: refresh the registries when due, then load the latest run.
+
+    A refresh that fails is logged, and the load goes on with the stored registries.
+    """
+    if spark.range(1).select(T.refresh_due(F.lit(now))).first()[0]:
+        try:
+            run_refresh(spark, root)
+        except Exception:
+            log.exception("the monthly registry refresh failed; loading with the stored registries")
+    return run_hourly_ingest(spark, root, store, quarantine)
+
+
 def run_monthly_reload(spark: SparkSession, root: str, store: str, quarantine: str, month: str | None = None) -> bool:
-    """Replace a month of 10-minute points with validated readings, only when the month is ready.
+    """Replace a month of 10-minute points with validated readings, only when the month is complete.
+
+    Complete means that the listing gate is ready, every listed file of the
+    folder has been fetched, and the load has points in the month. Otherwise
+    the store stays as it is and the result is False.
 
     Points inside the month replace the month's 10M partitions; points outside
     it (files also hold neighbouring readings) are upserted.
@@ -45,12 +95,18 @@ def run_monthly_reload(spark: SparkSession, root: str, store: str, quarantine: s
         month = I._latest_month(t).collect()[0]["month"]
     if not MF.month_ready(spark, root, "10min", month):
         return False
+    pending = MF.pending(MF.manifest(t.listing_pages), t.landed_files)
+    if not pending.where(F.col("folder_url").endswith(f"10min/{month}/")).isEmpty():
+        return False
     files = I.month_files(t, "10min", month)
     bad = R.bad_landings(t, files).select("file_id", "folder", "file_name", "reason", "n_rows")
     W.write_quarantine(bad.withColumn("reload_month", F.lit(month)), quarantine, "reload_month")
     points = I.monthly_reload(spark, root, month).checkpoint()
+    if points.where(T.month_key(F.col("ts")) == month).isEmpty():
+        return False
     ps = PointStore(spark, store)
     ps.replace_month(points, month, "10M")
+    ps.mark_reloaded(month, "10M")
     ps.upsert(points.where(T.month_key(F.col("ts")) != month))
     return True
 

@@ -83,27 +83,19 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Monthly and daily files landed more than once, and whether all copies hold the same rows.
 
-    Each landing is reduced to an order-independent fingerprint of its
-    (row_pos, row_json) multiset (row count and two independent 64-bit hash
-    sums), so the rows are aggregated per landing before any shuffle.
+    Each (row_pos, row_json) is counted per landing; copies are identical if
+    every such row occurs in all of them equally often.
     """
     t = Tables(spark, root)
+    name = ["folder", "file_name"]
     files = t.landed_files.where(F.col("as_of").isNull())
-    per_file = rows_of(t.reading_rows, files).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("row_pos", "row_json").cast("decimal(20,0)")).alias("h1"),
-        F.sum(F.xxhash64("row_json", "row_pos", F.lit("multiset")).cast("decimal(20,0)")).alias("h2"),
-    )
-    prints = files.join(per_file, "file_id", "left").select(
-        "folder", "file_name",
-        F.concat_ws("/", F.coalesce(F.col("n"), F.lit(0)), F.coalesce("h1", F.lit(0)), F.coalesce("h2", F.lit(0))).alias("fp"),
-    )
-    grouped = prints.groupBy("folder", "file_name").agg(
-        F.count(F.lit(1)).alias("n_landings"), F.count_distinct("fp").alias("n_prints")
-    )
-    return grouped.where(F.col("n_landings") >= 2).select(
-        "folder", "file_name", "n_landings", (F.col("n_prints") == 1).alias("identical")
-    )
+    repeated = files.groupBy(*name).agg(F.count(F.lit(1)).alias("n_landings")).where("n_landings >= 2")
+    landings = files.select("file_id", *name).join(repeated, name)
+    per_landing = t.reading_rows.join(landings, "file_id").groupBy(*name, "n_landings", "row_pos", "row_json", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    per_row = per_landing.groupBy(*name, "n_landings", "row_pos", "row_json").agg(
+        ((F.count(F.lit(1)) == F.col("n_landings")) & (F.min("n") == F.max("n"))).alias("same"))
+    same = per_row.groupBy(*name).agg(F.bool_and("same").alias("same"))
+    return repeated.join(same, name, "left").select(*name, "n_landings", F.coalesce("same", F.lit(True)).alias("identical"))
 
 
 def _provisional_float_readings(t: Tables) -> DataFrame:
@@ -271,16 +263,55 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def wide_series(spark: SparkSession, root: str) -> DataFrame:
-    """Validated points as the store exposes them: per element a row per time, a column per station.
+def wide_series(spark: SparkSession, root: str, stations: list[str] | None = None) -> DataFrame:
+    """Points side by side: a row per element and time, with a column for each of ``stations``.
 
-    The pivot columns are the registry's station ids, listed explicitly so
-    Spark need not scan the points to find them.
+    Without a list of station ids the row holds one map from station to value,
+    since columns for a whole registry would outgrow any table.
     """
+    pts = I.provisional_validated_reconcile(spark, root)
+    if stations:
+        return pts.groupBy("element", "ts").pivot("gh_id", stations).agg(F.first("value"))  # one value per point key
+    return pts.groupBy("element", "ts").agg(F.map_from_entries(F.collect_list(F.struct("gh_id", "value"))).alias("stations"))
+
+
+def late_landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly run, the share of its readings that only later polls held, to size the provisional lag."""
     t = Tables(spark, root)
-    gh_ids = sorted(r[0] for r in t.station_registry.select("gh_id").distinct().collect())
-    pts = I.validated_points(t, "10min", all_months=True)
-    return pts.groupBy("element", "ts").pivot("gh_id", gh_ids).agg(F.first("value"))
+    r = _provisional_float_readings(t).withColumn("own", T.own_run(F.col("ts"))).where(F.col("own").isNotNull())
+    per_reading = r.groupBy("wsi", "element", "ts").agg(
+        F.max("own").alias("as_of"),
+        F.bool_or(F.col("as_of") == F.col("own")).alias("on_time"),
+        F.min(F.when(F.col("as_of") > F.col("own"), F.col("as_of"))).alias("first_later"),
+    )
+    late = ~F.col("on_time") & F.col("first_later").isNotNull()
+    delay = F.floor((F.unix_seconds("first_later") - F.unix_seconds("as_of")) / 3600)
+    per_run = per_reading.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"), F.max(F.when(late, delay)).cast("bigint").alias("max_delay_hours"))
+    runs = t.landed_files.where("as_of IS NOT NULL").select("as_of").distinct()
+    return runs.join(per_run, "as_of", "left").selectExpr(
+        "as_of", "coalesce(n, 0L) AS n_readings", "coalesce(late, 0L) AS n_late", "late / n AS late_share", "max_delay_hours")
+
+
+def point_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly, daily and monthly statistics of every series, each taken from the points themselves."""
+    pts = I.provisional_validated_reconcile(spark, root)
+    grains = "array('hour', 'day', 'month')"
+    each = pts.select("element", "gh_id", "value", "source", "ts", F.explode(F.expr(grains)).alias("grain"))
+    return each.withColumn("period_start", F.expr("date_trunc(grain, ts)")).groupBy("grain", "element", "gh_id", "period_start").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.count_if(F.col("source") == "provisional").alias("n_provisional"))
+
+
+def rain_episodes(spark: SparkSession, root: str, element: str = "SRA10M", dry_hours: int = 6) -> DataFrame:
+    """Rain episodes per station: wet points at most ``dry_hours`` apart, with their total and peak."""
+    wet = I.provisional_validated_reconcile(spark, root).where((F.col("element") == element) & (F.col("value") > 0))
+    order = Window.partitionBy("gh_id").orderBy("ts")
+    gap = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(order))
+    numbered = wet.withColumn("starts", F.coalesce(gap > dry_hours * 3600, F.lit(True)).cast("int")).withColumn("episode", F.sum("starts").over(order))
+    return numbered.groupBy("gh_id", "episode").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_wet"), F.sum("value").alias("total"),
+        F.max("value").alias("peak"), F.min_by("ts", F.struct(-F.col("value"), "ts")).alias("peak_ts")).drop("episode")
 
 
 # Reference SQL (DuckDB) for the landing reports (base statements in readings_sql).

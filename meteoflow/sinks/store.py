@@ -56,10 +56,10 @@ class PointStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _exists(self) -> bool:
+    def _exists(self, name: str = "") -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return p.getFileSystem(conf).exists(p)
 
     def read(self) -> DataFrame:
@@ -74,7 +74,7 @@ class PointStore:
     def upsert(self, points: DataFrame) -> None:
         """Merge points into the partitions they touch; a repeated key takes the new value."""
         work_dir(self.spark)
-        new = _with_partitions(points).withColumn("_new", F.lit(1))
+        new = _with_partitions(points).withColumn("_new", F.lit(1)).checkpoint()  # read twice below
         if self._exists():
             touched = new.select(*PARTITIONS).distinct()
             old = (
@@ -107,6 +107,17 @@ class PointStore:
             .parquet(f"{self.path}/month={month}/cadence={cadence}")
         )
 
+    def reloaded_months(self) -> DataFrame:
+        """(month, cadence) that ``mark_reloaded`` recorded; provisional points of them are out of date."""
+        path = f"{self.path}/_reloaded"  # a name that readers of the points skip
+        if not self._exists("_reloaded"):
+            return self.spark.createDataFrame([], "month string, cadence string")
+        return self.spark.read.schema("month string, cadence string").parquet(path).distinct()
+
+    def mark_reloaded(self, month: str, cadence: str) -> None:
+        """Record that a month of one cadence holds validated points."""
+        self.spark.createDataFrame([(month, cadence)], "month string, cadence string").write.mode("append").parquet(f"{self.path}/_reloaded")
+
     def delete_month(self, month: str) -> None:
         """Remove every point of a month, all cadences (its folder is rewritten empty)."""
         empty = self.spark.createDataFrame(

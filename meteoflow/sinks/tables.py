@@ -26,10 +26,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write snapshot documents as JSON Lines, one folder per kind and period.
 
-    Each line is the document with its key first; non-ASCII text is kept as is.
+    Each line is one JSON object with ``key`` and ``document``, which is an
+    object for a station and a list for a catalogue. Non-ASCII text is kept as is.
     """
     key = F.regexp_replace(F.to_json(F.array("key")), r"^\[|\]$", "")
-    line = F.concat(F.lit('{"key":'), key, F.lit(","), F.expr("substr(document, 2)"))
+    line = F.concat(F.lit('{"key":'), F.when(F.col("key").isNull(), F.lit("null")).otherwise(key), F.lit(',"document":'), F.col("document"), F.lit("}"))
     docs.select("kind", "period", line.alias("value")).write.mode("overwrite").partitionBy("kind", "period").text(path)
 
 
@@ -57,11 +58,10 @@ def send_batches(lines: DataFrame, send: Callable[[int, list[str]], None]) -> No
 
 
 def read_documents(spark, path: str, kind: str = "station") -> DataFrame:
-    """Read snapshot documents written by ``write_documents``: kind, period, key and the document map."""
+    """Read snapshot documents written by ``write_documents``: kind, period, key and the document as a variant."""
     docs = spark.read.option("basePath", path).text(f"{path}/kind={kind}")
     return docs.select(
         F.lit(kind).alias("kind"),
         F.col("period").cast("string").alias("period"),
-        F.get_json_object("value", "$.key").alias("key"),
-        F.from_json("value", "map<string,variant>").alias("document"),
-    )
+        F.from_json("value", "key string, document variant").alias("line"),
+    ).select("kind", "period", "line.*")

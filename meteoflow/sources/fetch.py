@@ -46,13 +46,11 @@ def fetch(manifest: DataFrame, opener: Callable[[str], tuple[int, bytes | None]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for url in pdf["url"]:
+            for url in pdf["url"]:  # a body leaves the task's memory before the next one is fetched
                 status, body = opener(url)
                 ok = status == 200 and body is not None
-                out.append((url, int(status), len(body) if ok else None, body if ok else None,
-                            datetime.now(timezone.utc)))
-            yield pd.DataFrame(out, columns=["url", "status", "n_bytes", "body", "fetched_at"])
+                row = (url, int(status), len(body) if ok else None, body if ok else None, datetime.now(timezone.utc))
+                yield pd.DataFrame([row], columns=["url", "status", "n_bytes", "body", "fetched_at"])
 
     urls = manifest.select("url").distinct().repartition(n, "url")
     return urls.mapInPandas(run, FETCH_SCHEMA)

@@ -45,6 +45,8 @@ LEDGER_SCHEMA = (
 )
 SUMMARY_SCHEMA = "as_of timestamp, n_landings bigint, n_bad bigint, n_points bigint, n_stations bigint, poll_day string"
 POINT_KEY = ["element", "gh_id", "ts"]
+# Files, and so writing tasks, that one poll is spread over.
+FILES_PER_POLL = 4
 PRIORITY = ["as_of", "fetched_at", "file_id", "row_pos"]
 
 
@@ -106,11 +108,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, registry_path: str, out
     batch = batch.persist()
     try:
         landings = batch.select(*LANDING_COLUMNS, "poll").dropDuplicates(["file_id"])
-        rows = batch.where(F.col("row_pos").isNotNull()).select("file_id", "row_pos", "row_json")
+        # a landing delivered twice in one batch counts once
+        rows = batch.where(F.col("row_pos").isNotNull()).select("file_id", "row_pos", "row_json").dropDuplicates(["file_id", "row_pos"])
         health = landing_health(landings, rows).persist()
         ledger = health.select(
             "file_id", "as_of", "folder", "file_name", "reason", "n_rows", "poll", F.substring("poll", 1, 8).alias("poll_day")
-        ).coalesce(1)
+        )
         ledger.write.mode("append").partitionBy("poll_day").parquet(outs.ledger)
         ledger.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("poll_day").parquet(outs.quarantine)
 
@@ -131,8 +134,11 @@ def _refresh_summary(spark: SparkSession, outs: StreamOutputs, days: DataFrame)
     landings = seen.groupBy("poll_day", "poll", "as_of").agg(
         F.count(F.lit(1)).alias("n_landings"), F.count("reason").alias("n_bad")
     )
-    pts = _read(spark, outs.points, STORE_SCHEMA).withColumn("poll", poll_key(F.col("as_of")))
-    pts = pts.join(days.select(F.col("poll_day").alias("d")), F.substring("poll", 1, 8) == F.col("d"), "left_semi")
+    # a poll loads points of its own day or the day before, so only those partitions are read
+    own = [r["poll_day"] for r in days.collect()]  # a few days a batch
+    near = [r["d"] for r in days.selectExpr("explode(array(poll_day, date_format(to_date(poll_day, 'yyyyMMdd') - 1, 'yyyyMMdd'))) AS d").distinct().collect()]
+    pts = _read(spark, outs.points, STORE_SCHEMA).where(F.col("day").isin(near)).withColumn("poll", poll_key(F.col("as_of")))
+    pts = pts.where(F.substring("poll", 1, 8).isin(own))
     pts = pts.groupBy("poll").agg(F.count(F.lit(1)).alias("n_points"), F.count_distinct("gh_id").alias("n_stations"))
     summary = landings.join(pts, "poll", "left").select(
         "as_of", "n_landings", "n_bad",
@@ -191,5 +197,5 @@ def landing_zone_rows(landed_files: DataFrame, reading_rows: DataFrame) -> DataF
 
 
 def write_landing_zone(rows: DataFrame, landing: str) -> None:
-    """Write landing-zone rows: one folder and one file per poll, so each landing is whole in one file."""
-    rows.repartition("poll").write.mode("append").partitionBy("poll").parquet(landing)
+    """Write landing-zone rows: a folder per poll, dealt by landing, so each landing is whole in one file."""
+    rows.repartition("poll", F.pmod(F.xxhash64("file_id"), F.lit(FILES_PER_POLL))).write.mode("append").partitionBy("poll").parquet(landing)

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 
 import pytest
@@ -38,6 +39,11 @@ def test_snapshot_documents_round_trip(spark, small_dir, tmp_path):
     back = read_documents(spark, str(tmp_path / "snap"))
     want = docs.where("kind = 'station'")
     assert back.count() == want.count()
-    names = {(r["period"], r["key"]): r["n"] for r in back.selectExpr("period", "key", "cast(document['full_name'] as string) AS n").collect()}
+    names = {(r["period"], r["key"]): r["n"] for r in back.selectExpr("period", "key", "try_variant_get(document, '$.full_name', 'string') AS n").collect()}
     for r in want.selectExpr("period", "key", "get_json_object(document, '$.full_name') AS n").collect():
         assert names[(r["period"], r["key"])] == r["n"]
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{tmp_path}/snap").collect()]
+    assert len(lines) == docs.count() and {type(x["document"]) for x in lines} == {dict, list}
+    empty = spark.createDataFrame([("station", "202401", 'a"b', "{}")], "kind string, period string, key string, document string")
+    write_documents(empty, str(tmp_path / "one"))
+    assert json.loads(spark.read.text(f"{tmp_path}/one").first()["value"]) == {"key": 'a"b', "document": {}}
