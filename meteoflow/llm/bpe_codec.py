@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,8 @@ PATTERN = (
 )
 #: No token spans a border between a visible character and white space after it.
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Encoded chunks remembered by a worker, and the longest chunk worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 64
+#: Encoded chunks and pieces remembered by a worker (some 200 bytes each), and the longest worth remembering.
+REMEMBERED, REMEMBERED_PIECES, REMEMBERED_CHARS = 300_000, 1_000_000, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,41 +49,37 @@ def merge(ids: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list
     n = len(ids)
     if n < 2:
         return ids
-    ids, none = list(ids), 1 << 62
-    size = 1 << (n - 1).bit_length()
+    ids, none, rank = list(ids), 1 << 62, ranks.get
+    size = 1 << (n - 2).bit_length()  # a leaf for each adjacent pair, numbered by its left member
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-    def key(i: int) -> int:  # rank first, then place
-        j = after[i]
-        found = ranks.get((ids[i], ids[j])) if j < n else None
-        return found[0] * size + i if found else none
-
-    tree = [none] * size + [key(i) for i in range(n)] + [none] * (size - n)
+    found = [rank(pair) for pair in zip(ids, ids[1:])]
+    tree = [none] * size + [f[0] * size + i if f else none for i, f in enumerate(found)] + [none] * (size - n + 1)
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-    def put(i: int, value: int) -> None:
-        i += size
-        tree[i] = value
-        while i > 1:
-            i >>= 1
-            least = min(tree[2 * i], tree[2 * i + 1])
-            if tree[i] == least:
-                break
-            tree[i] = least
-
-    while tree[1] < none:
-        i = tree[1] % size
+        x, y = tree[2 * i], tree[2 * i + 1]
+        tree[i] = x if x < y else y
+    while (least := tree[1]) < none:  # rank first, then place
+        i = least % size
         j = after[i]
-        ids[i] = ranks[ids[i], ids[j]][1]
+        ids[i] = rank((ids[i], ids[j]))[1]
         ids[j] = -1
-        after[i] = after[j]
-        if after[i] < n:
-            before[after[i]] = i
-        put(j, none)
-        put(i, key(i))
-        if before[i] >= 0:
-            put(before[i], key(before[i]))
+        k = after[i] = after[j]
+        if k < n:
+            before[k] = i
+        changed = [(i, rank((ids[i], ids[k])) if k < n else None)]
+        if j < n - 1:
+            changed.append((j, None))
+        if (h := before[i]) >= 0:
+            changed.append((h, rank((ids[h], ids[i]))))
+        for leaf, pair in changed:
+            at = leaf + size
+            tree[at] = pair[0] * size + leaf if pair else none
+            while at > 1:
+                x, y = tree[at], tree[at ^ 1]
+                at >>= 1
+                least = x if x < y else y
+                if tree[at] == least:
+                    break
+                tree[at] = least
     return [x for x in ids if x >= 0]
 
 
@@ -105,13 +102,24 @@ class Codec:
         self.pieces = regex.compile(PATTERN).findall
         self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.seen: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece of the split pattern, remembered apart from the punctuation around it."""
+        found = self.merged.get(text)
+        if found is None:
+            found = array("i", merge([self.first[b] for b in text.encode()], self.ranks)).tobytes()
+            if len(text) <= REMEMBERED_CHARS:
+                if len(self.merged) >= REMEMBERED_PIECES:
+                    self.merged.clear()
+                self.merged[text] = found
+        return found
 
     def chunk(self, text: str) -> bytes:
         """The ids of a chunk as packed 32-bit integers."""
         found = self.seen.get(text)
         if found is None:
-            ids = [i for p in self.pieces(text) for i in merge([self.first[b] for b in p.encode()], self.ranks)]
-            found = np.array(ids, np.int32).tobytes()
+            found = b"".join(map(self.piece, self.pieces(text)))
             if len(text) <= REMEMBERED_CHARS:
                 if len(self.seen) >= REMEMBERED:
                     self.seen.clear()
