@@ -1,19 +1,19 @@
-"""Score texts by a probabilistic suffix tree learned from the whole corpus.
+"""Score texts by a probabilistic suffix tree over words, learned from the whole corpus.
 
-A text is a sequence of lower-cased words and one end. Words are spelled in bytes, and the tree
-predicts each byte from the longest known suffix of the word so far. Contexts of up to DEPTH bytes
-are counted over the words of all training texts and retained where their next-byte distribution
-diverges from that of the next shorter context; distributions are smoothed by the shorter ones.
-A word seen before also counts by its own frequency, discounted in favour of the spelling.
+A text is a sequence of lower-cased words and one end. A state of the tree is a context of up to
+DEPTH preceding words. It is retained if its next-word distribution diverges enough from that of the
+next shorter context, and its distribution is smoothed by the shorter one's. Each token is scored
+from the longest retained suffix of what precedes it.
 
-Frequent words are scored from a table in every task, the others through a join.
+The tree is as large as the corpus gives cause for, so no task holds it. Texts are gathered into
+blocks. In each round every block sends the sums it needs under 64-bit keys, once per key, to the
+partition that adds them up, and gets the totals back. A context is only made longer where it occurs
+again, so later rounds are smaller.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,196 +21,200 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.common import as_batch, map_batches, written
+from meteoflow.llm.minhash_join import WordHashes
 
-#: Longest context in bytes (a key holds it, its length and the next byte in 64 bits).
-DEPTH = 5
-#: A context is retained if its divergence from the shorter one, times its count, is this many nats.
-DIVERGENCE = 20.0
-#: Most contexts a tree holds; those of largest divergence stay.
-MAX_STATES = 30_000
+#: Longest context in words.
+DEPTH = 2
+#: A context is retained if its divergence from the shorter one, times its count, is at least this many nats.
+DIVERGENCE = 2.0
 #: Observations that the shorter context's distribution counts for in a longer one.
-PRIOR = 1.0
-#: Words that every task holds; those beyond are joined.
-FREQUENT = 100_000
-#: Added to each count of the unigram score.
+PRIOR = 4.0
+#: Added to each count of single words.
 ADDED = 0.1
-SPACE = 0x20
+#: Tokens in a block (a longer text is a block of its own), and blocks for each partition of keys.
+BLOCK_TOKENS, BLOCKS_PER_PART = 250_000, 8
+#: Hash of the end of a text.
+END = 0x9E3779B97F4A7C15
 
+BLOCK = "block long, learned array<boolean>, sizes array<int>, words array<long>, tokens array<int>"
+_ODD = np.uint64(0xD6E8FEB86659FD93)
 
-def word_counts(docs: DataFrame, train: Column) -> DataFrame:
-    """(word, n): how often each lower-cased word occurs where ``train`` holds (0 for words only elsewhere)."""
-    picked = docs.select(train.alias("train"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
-    def count(batch: pa.RecordBatch) -> dict:
-        counts: Counter = Counter()
-        others = set()
-        for text, learn in zip(batch["text"], batch["train"].to_pylist()):
-            (counts if learn else others).update(text.as_py().lower().split())
-        counts.update(dict.fromkeys(others, 0))
-        return {"word": list(counts.keys()), "n": list(counts.values())}
+def mixed(context: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Hashes of contexts made longer by a word."""
+    x = (context ^ (context >> np.uint64(32))) * _ODD + following
+    return (x ^ (x >> np.uint64(29))) * _ODD
 
-    return map_batches(picked, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def blocks(docs: DataFrame, train: Column, key: str) -> DataFrame:
+    """Texts in blocks: for each text its key, fold and number of tokens, and all tokens as places in ``words``."""
+    picked = docs.select(key, F.coalesce(train, F.lit(False)).alias("learned"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    schema = f"{BLOCK}, names array<{dict(picked.dtypes)[key]}>"
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
 
-def keys_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte that follows another (a space stands before and after each word): DEPTH bytes of
-    context with the byte itself, how many of those bytes lie in the word, and the number of the word."""
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
-    key = text[1:].copy()
-    for d in range(1, min(DEPTH, len(key)) + 1):
-        key[d - 1 :] |= text[: len(text) - d] << (8 * d)
-    return key, np.minimum(place, DEPTH), word
+    arrow, hashes = to_arrow_schema(_parse_datatype_string(schema)), WordHashes()
 
-
-def at_depth(key: np.ndarray, depth: int) -> np.ndarray:
-    """Keys cut to ``depth`` bytes of context, with the depth in the top byte."""
-    return (key & ((1 << 8 * (depth + 1)) - 1)) | (depth << 56)
-
-
-def context_counts(words: DataFrame) -> DataFrame:
-    """(key, n): how often each byte follows each context of 0 to DEPTH bytes, over the distinct words."""
-    schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
-
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        n = np.zeros(len(keys), np.int64)
-        np.add.at(n, place, np.concatenate([c for _, c in parts]))
-        return keys, n
+    def pack(names: list, learned: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+        columns = {"block": 0, "learned": learned, "sizes": [len(t) for t in texts], "words": words.view(np.int64), "tokens": tokens.astype(np.int32), "names": names}
+        return as_batch({c: [v] for c, v in columns.items()}, arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        names, learned, texts, size = [], [], [], 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, longest, _ = keys_of(batch["word"].to_pylist())
-            parts.append(summed([(k := at_depth(key[longest >= d], d), np.ones_like(k)) for d in range(DEPTH + 1)]))
-            size += len(parts[-1][0])
-            if size > 3_000_000:
-                parts = [summed(parts)]
-                size = len(parts[0][0])
-                if size > 1_500_000:
-                    yield as_batch(dict(zip(("key", "n"), parts.pop())), schema)
-                    size = 0
-        if parts:
-            yield as_batch(dict(zip(("key", "n"), summed(parts))), schema)
-
-    return words.where("n > 0").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def retained(counts: DataFrame, divergence: float = DIVERGENCE, max_states: int = MAX_STATES) -> DataFrame:
-    """Rows of ``counts`` whose context passes the divergence test, with its total in ``total``."""
-    pairs = counts.selectExpr("key", "n", "key >> 8 AS context", "key >> 56 AS depth", "key & 255 AS next")
-    totals = pairs.groupBy("context").agg(F.sum("n").alias("total"))
-    pairs = written(counts.sparkSession, pairs.join(totals, "context"))
-    shorter = pairs.selectExpr("key AS parent", "n / total AS share")
-    cut = f"(key & ((1L << cast(8 * depth as int)) - 1)) | ((depth - 1) << 56)"
-    tested = (
-        pairs.where("depth > 0").withColumn("parent", F.expr(cut)).join(shorter, "parent")
-        .groupBy("context").agg(F.sum(F.expr("n * ln(n / total / share)")).alias("gain"))
-        .where(F.col("gain") >= divergence).orderBy(F.desc("gain"), "context").limit(max_states).select("context")
-    )
-    root = pairs.where("depth = 0").select("context").distinct()
-    return pairs.join(tested.union(root), "context", "left_semi").select("key", "n", "total")
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Retained contexts as sorted keys; ``stop`` is the chance that a text ends after a word."""
-
-    key: np.ndarray
-    n: np.ndarray
-    context: np.ndarray
-    total: np.ndarray
-    stop: float
-
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word's spelling."""
-        if not words:
-            return np.zeros(0)
-        key, longest, word = keys_of(words)
-        spots, place = np.unique(key | (longest << 56), return_inverse=True)
-        longest, p = spots >> 56, np.full(len(spots), 1 / 256)
-        for d in range(DEPTH + 1):
-            here = at_depth(spots, d)
-            i = np.minimum(np.searchsorted(self.context, here >> 8), len(self.context) - 1)
-            known = (longest >= d) & (self.context[i] == here >> 8) if len(self.context) else np.zeros(len(spots), bool)
-            if known.any():
-                here, i = here[known], i[known]
-                j = np.minimum(np.searchsorted(self.key, here), len(self.key) - 1)
-                seen = np.where(self.key[j] == here, self.n[j], 0)
-                p[known] = (seen + PRIOR * p[known]) / (self.total[i] + PRIOR)
-        return np.bincount(word, np.log10(p)[place], len(words))
-
-
-def fit(words: DataFrame, texts: int) -> SuffixTree:
-    """The tree of the counted words; ``texts`` is the number of training texts."""
-    rows = retained(context_counts(words)).toArrow().sort_by("key")  # at most 256 for each retained context
-    key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    context, first = np.unique(key >> 8, return_index=True)
-    total = rows["total"].to_numpy()[first]
-    running = words.agg(F.sum("n")).first()[0] or 0
-    return SuffixTree(key, n, context, total, (texts + ADDED) / (texts + running + 2 * ADDED))
-
-
-def score(docs: DataFrame, train: Column, key: str = "doc_id", frequent: int = FREQUENT) -> DataFrame:
+            for name, learn, text in zip(batch[0], batch["learned"], batch["text"]):
+                found = text.as_py().lower().split()
+                names.append(name.as_py())
+                learned.append(learn.as_py())
+                texts.append(np.fromiter([*map(hashes.__getitem__, found), END], np.uint64, len(found) + 1))
+                size += len(found) + 1
+                if size >= BLOCK_TOKENS:
+                    yield pack(names, learned, texts)
+                    names, learned, texts, size = [], [], [], 0
+        if texts:
+            yield pack(names, learned, texts)
+
+    return picked.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+class Block:
+    """The tokens of a block with what earlier rounds told of them.
+
+    ``counts[d]`` holds, for each token, how often it follows its ``d`` preceding words in the training
+    texts (0 where this wasn't asked), and ``gains[d]`` the divergence of that context times its count.
+    """
+
+    def __init__(self, row: dict, total: int):
+        sizes = np.asarray(row["sizes"], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        self.place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
+        self.train = np.repeat(np.asarray(row["learned"], bool), sizes)
+        self.grams = [np.asarray(row["words"], np.int64).view(np.uint64)[np.asarray(row["tokens"], np.int64)]]
+        self.counts, self.gains, self.asked, self.total = [], [None], [], max(total, 1)
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value of the preceding token."""
+        return np.concatenate([values[:1], values[:-1]])
+
+    def share(self, depth: int, at: np.ndarray) -> np.ndarray:
+        """Relative frequency of tokens ``at`` after their ``depth`` preceding words."""
+        return self.counts[depth][at] / (self.before(self.counts[depth - 1])[at] if depth else self.total)
+
+    def divergence(self, depth: int, at: np.ndarray) -> np.ndarray:
+        """Log-ratio of training tokens ``at`` given ``depth`` words and given one less, each token left out of
+        its own estimate: a context whose next words never repeat would else seem to know them all."""
+        shorter, others = self.share(depth - 1, at), self.before(self.counts[depth - 1])[at] - 1
+        return np.log((self.counts[depth][at] - 1 + PRIOR * shorter) / (others + PRIOR) / shorter)
+
+    def questions(self, depth: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(tokens, keys, values) to add up in round ``depth``: counts after ``depth`` words, and the
+        divergence of contexts one word shorter, to which each training token adds its part."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))] * 2
+        if depth <= DEPTH:
+            if depth:
+                self.grams.append(mixed(self.before(self.grams[-1]), self.grams[0]))
+                self.asked.append(np.flatnonzero((self.place >= depth) & (self.before(self.counts[-1]) > 1)))
+            else:
+                self.asked.append(np.arange(len(self.place)))
+            at = self.asked[depth]
+            found[0] = at, self.grams[depth][at] & ~np.uint64(1), self.train[at].astype(float)
+        if depth > 1:
+            at = self.asked[depth - 1]
+            part, learned = np.zeros(len(at)), self.train[at]
+            part[learned] = self.divergence(depth - 1, at[learned])
+            found[1] = at, self.before(self.grams[depth - 2])[at] | np.uint64(1), part
+        return found
+
+    def learn(self, depth: int, totals: np.ndarray) -> None:
+        """Take in the totals of round ``depth``, in the order of its distinct keys."""
+        asked = self.questions(depth)
+        _, place = np.unique(np.concatenate([k for _, k, _ in asked]), return_inverse=True)
+        values, cut = totals[place], len(asked[0][0])
+        for (at, _, _), got, kept in zip(asked, (values[:cut], values[cut:]), (self.counts, self.gains)):
+            if kept is self.counts and depth <= DEPTH or kept is self.gains and depth > 1:
+                kept.append(np.zeros(len(self.place)))
+                kept[-1][at] = got
+
+    def scores(self, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each token by itself, and from its longest retained context."""
+        alone = p = (self.counts[0] + ADDED) / (self.total + ADDED * (distinct + 1))
+        for depth in range(1, DEPTH + 1):
+            known = self.gains[depth] >= DIVERGENCE
+            p = np.where(known, (self.counts[depth] + PRIOR * p) / (self.before(self.counts[depth - 1]) + PRIOR), p)
+        return np.log10(alone), np.log10(p)
+
+
+def restored(batch: pa.RecordBatch, rounds: int, total: int) -> Iterator[tuple[dict, Block]]:
+    """Each block of the batch with the answers of the first ``rounds`` rounds taken in."""
+    for i in range(batch.num_rows):
+        row = {c: batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("learned", "sizes", "words", "tokens")}
+        block = Block(row, total)
+        for depth in range(rounds):
+            block.learn(depth, batch[f"totals{depth}"][i].values.flatten().to_numpy())
+        yield {"block": batch["block"][i].as_py(), "names": batch["names"][i].values, **row}, block
+
+
+def added_up(asked: pa.Table) -> pa.Table:
+    """Replace the values under each key by their total, and count the distinct keys with any."""
+    keys, values = (pa.concat_arrays(asked[c].chunks) for c in ("keys", "values"))
+    distinct, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    sums = np.bincount(place, values.flatten().to_numpy(), len(distinct))
+    totals = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *keys.value_lengths().to_numpy()]), pa.int32()), pa.array(sums[place]))
+    first = np.zeros(len(keys), np.int64)
+    first[0] = np.count_nonzero(sums)
+    return pa.table({"block": asked["block"], "part": asked["part"], "totals": totals, "present": first})
+
+
+def ask(state: DataFrame, depth: int, total: int, bits: int) -> DataFrame:
+    """(block, part, totals, present): what the blocks get back in round ``depth``."""
+
+    def send(batch: pa.RecordBatch) -> dict:
+        out = {"block": [], "part": [], "keys": [], "values": []}
+        for row, block in restored(batch, depth, total):
+            asked = block.questions(depth)
+            keys, place = np.unique(np.concatenate([k for _, k, _ in asked]), return_inverse=True)
+            values = np.bincount(place, np.concatenate([v for _, _, v in asked]), len(keys))
+            part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+            parts, first = np.unique(part, return_index=True)
+            out["block"] += [row["block"]] * len(parts)
+            out["part"] += parts.tolist()
+            out["keys"] += np.split(keys.view(np.int64), first[1:]) if len(keys) else []
+            out["values"] += np.split(values, first[1:]) if len(keys) else []
+        return out
+
+    sent = map_batches(state, send, "block long, part long, keys array<long>, values array<double>")
+    return written(state.sparkSession, sent.groupBy("part").applyInArrow(added_up, "block long, part long, totals array<double>, present long"))
+
+
+def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
     """(key, learned, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
     ``score`` is the tree's log10 probability of the text and ``base_score`` that of single words by
-    their smoothed frequency. Both learn from the rows where ``train`` holds. A null or empty text is
-    just the end. Repeated rows are scored each.
+    their smoothed frequency. Both learn from the rows where ``train`` holds (null: not). A null or
+    empty text is just the end. Repeated rows are scored each.
     """
-    import xxhash
-
-    spark, word_hash = docs.sparkSession, xxhash.xxh3_64_intdigest
-    signed = lambda hashes: np.fromiter(hashes, np.uint64).view(np.int64)
-    counts = written(spark, word_counts(docs, train))
-    texts = docs.where(train).count()
-    sums = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = (sums[2] + ADDED) / (sums[2] + 2 * sums[3] + 2 * ADDED)  # taken off each known word for words by their spelling
-    total, known = (sums[0] or 0) + texts, (sums[1] or 0) + (texts > 0)
-    tree = spark.sparkContext.broadcast(fit(counts, texts))
-    unigram = lambda n: np.log10((n + ADDED) / (total + ADDED * (known + 1)))
-
-    def spell(batch: pa.RecordBatch) -> dict:
-        words = batch["word"].to_pylist()
-        own = np.maximum(batch["n"].to_numpy() - discount, 0)
-        chance = (own + discount * max(known, 1) * 10 ** tree.value.word_scores(words)) / max(total - texts, 1)
-        return {"hash": signed(map(word_hash, words)), "n": batch["n"], "word": batch["word"], "log_chance": np.log10(np.maximum(chance, 1e-300))}
-
-    table = written(spark, map_batches(counts, spell, "hash long, n long, word binary, log_chance double"))
-    top = table.orderBy(F.desc("n"), "hash").limit(frequent).select("word", "n", "log_chance").toArrow()
-    n = np.append(top["n"].to_numpy(), 0)
-    head = spark.sparkContext.broadcast((
-        {w: i for i, w in enumerate(top["word"].to_pylist())},
-        np.append(unigram(n[:-1]), 0.0), np.append(top["log_chance"].to_numpy(), 0.0), n > 0,
-    ))
-    go_on, stop = np.log10(1 - tree.value.stop), np.log10(tree.value.stop)
-    end = float(unigram(np.float64(texts)))
-
-    def frequent_words(batch: pa.RecordBatch) -> dict:
-        places, base, chance, seen = head.value
-        out = {c: [] for c in ("n_tokens", "n_known", "base_score", "score", "rare")}
-        for text in batch["text"]:
-            words = text.as_py().lower().split()
-            at = np.fromiter([places.get(w, -1) for w in words], np.int64, len(words))
-            rare = signed([word_hash(words[i]) for i in np.flatnonzero(at < 0)])
-            for c, x in zip(out, (len(words) + 1, int(seen[at].sum()) + (texts > 0), base[at].sum() + end, chance[at].sum() + len(words) * go_on + stop, rare)):
-                out[c].append(x)
-        return out | {c: batch[c] for c in (key, "learned", "row")}
-
-    picked = docs.select(key, train.alias("learned"), F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    schema = f"`{key}` {dict(picked.dtypes)[key]}, learned boolean, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    parts = written(spark, map_batches(picked, frequent_words, schema))
-    rare = (
-        parts.select("row", F.explode("rare").alias("hash")).join(table.select("hash", "n", "log_chance"), "hash")
-        .groupBy("row").agg(
-            F.count_if(F.col("n") > 0).alias("more_known"), F.sum("log_chance").alias("more_score"),
-            F.sum(F.log10((F.col("n") + ADDED) / (total + ADDED * (known + 1)))).alias("more_base"))
-    )
-    plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
-    return parts.join(rare, "row", "left").select(
-        key, "learned", "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"))
+    texts = written(docs.sparkSession, blocks(docs, train, key))
+    sizes = texts.select(F.expr("aggregate(zip_with(learned, sizes, (l, s) -> if(l, s, 0)), 0L, (a, x) -> a + x)").alias("n"))
+    total, count = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    bits, state, distinct = max(count // BLOCKS_PER_PART, 1).bit_length(), texts, 0
+    for depth in range(DEPTH + 2):
+        answers = ask(state, depth, total, bits)
+        if not depth:
+            distinct = answers.agg(F.sum("present")).first()[0] or 0
+        in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"]
+        state = state.join(answers.groupBy("block").agg(in_order.alias("got")), "block", "left")
+        state = state.withColumn(f"totals{depth}", F.expr("coalesce(got, cast(array() AS array<array<double>>))")).drop("got")
+
+    def rate(batch: pa.RecordBatch) -> dict:
+        out = {c: [] for c in ("names", "learned", "n_tokens", "n_known", "base_score", "score")}
+        for row, block in restored(batch, DEPTH + 2, total):
+            alone, best = block.scores(distinct)
+            sums = lambda x: np.add.reduceat(x, block.starts)
+            for c, x in zip(out, (row["names"], row["learned"], row["sizes"], sums((block.counts[0] > 0).astype(np.int64)), sums(alone), sums(best))):
+                out[c].append(pa.array(x))
+        return {c: pa.concat_arrays(x) for c, x in out.items()}
+
+    kind = dict(docs.select(key).dtypes)[key]
+    rated = map_batches(state, rate, f"names {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double")
+    return rated.select(F.col("names").alias(key), "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

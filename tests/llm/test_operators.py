@@ -178,7 +178,7 @@ def test_language_model_scores(docs, rows, spark, empty):
     learned = [i for i, t, *_ in rows if i % 3 != 1 and len(t or "") < 5000 and t is not None]
     c = Counter(w for i in learned for w in [*words[i], None])
     n, v = sum(c.values()), len(c)
-    found = lm_scoring.score(docs, F.coalesce(F.expr(learn), F.lit(False)), frequent=50).collect()
+    found = lm_scoring.score(docs, F.coalesce(F.expr(learn), F.lit(False))).collect()
     for r in found:
         tokens = [*words[r.doc_id], None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(c[w] > 0 for w in tokens), n)
@@ -188,16 +188,54 @@ def test_language_model_scores(docs, rows, spark, empty):
     assert lm_scoring.score(empty, F.lit(True)).count() == 0
 
 
-def test_suffix_tree_prefers_known_spellings():
-    words = [b"the", b"then", b"there", b"than"] * 5
-    key, longest, _ = lm_scoring.keys_of(words)
-    keys, n = np.unique(np.concatenate([lm_scoring.at_depth(key[longest >= d], d) for d in range(4)]), return_counts=True)
-    context = np.unique(keys >> 8)
-    total = np.array([n[keys >> 8 == c].sum() for c in context])
-    tree = lm_scoring.SuffixTree(keys, n, context, total, 0.1)
-    ends = 10 ** tree.word_scores([b"th" + bytes([b]) for b in range(256) if b != 0x20])
-    assert 0 < ends.sum() < 1
-    assert tree.word_scores([b"the"])[0] > tree.word_scores([b"xyz"])[0]
+def plain_suffix_tree(texts):
+    """A function that scores a list of words by contexts of up to two words, counted in dictionaries."""
+    grams, follow, end = Counter(), {}, None
+    for t in texts:
+        t = [*t, end]
+        for i in range(len(t)):
+            for d in range(min(i, 2) + 1):
+                grams[tuple(t[i - d : i + 1])] += 1
+                follow.setdefault(tuple(t[i - d : i]), Counter())[t[i]] += 1
+    total, prior = sum(follow[()].values()), lm_scoring.PRIOR
+    seen = lambda s: grams[s] if s else total
+    kept = set()
+    for s, words in follow.items():
+        if s and seen(s) > 1:
+            gain = 0
+            for w, n in words.items():
+                short = grams[(*s[1:], w)] / seen(s[1:])
+                gain += n * math.log((n - 1 + prior * short) / (seen(s) - 1 + prior) / short)
+            if gain >= lm_scoring.DIVERGENCE:
+                kept.add(s)
+
+    def score(words):
+        t, out = [*words, end], 0
+        for i, w in enumerate(t):
+            p = (grams[(w,)] + 0.1) / (total + 0.1 * (len(follow[()]) + 1))
+            for d in range(1, min(i, 2) + 1):
+                s = tuple(t[i - d : i])
+                if s in kept:
+                    p = (grams[(*s, w)] + prior * p) / (seen(s) + prior)
+            out += math.log10(p)
+        return out
+
+    return score
+
+
+def test_suffix_tree_equals_a_plain_one_and_learns_word_order(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(8)
+    phrases = [prose(100 + i, 6, 300).split() for i in range(40)]  # made-up phrases that recur in any order
+    texts = [sum((phrases[k] for k in rng.integers(0, 40, 12)), []) for _ in range(60)] + [[], ["w1"], prose(9, 50).split()]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    plain = plain_suffix_tree([t for i, t in enumerate(texts) if i % 5])
+    found = lm_scoring.score(table, F.col("doc_id") % 5 != 0).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert math.isclose(r.score, plain(texts[r.doc_id]), rel_tol=1e-9)
+    assert all(r.score > 0.7 * r.base_score for r in found if not r.learned and r.n_tokens > 60 and r.doc_id < 60)
 
 
 def test_neighbours_reach_recall_and_skip_bad_vectors(spark):
