@@ -6,9 +6,8 @@ next shorter context, and its distribution is smoothed by the shorter one's. Eac
 from the longest retained suffix of what precedes it.
 
 The tree is as large as the corpus gives cause for, so no task holds it. Texts are gathered into
-blocks. In each round every block sends the sums it needs under 64-bit keys, once per key, to the
-partition that adds them up, and gets the totals back. A context is only made longer where it occurs
-again, so later rounds are smaller.
+blocks. In two rounds, for counts and for divergences, every block sends its part of the sums it needs
+under 64-bit keys, once per key, to the partition that adds them up, and gets the totals back.
 """
 
 from __future__ import annotations
@@ -79,10 +78,10 @@ def blocks(docs: DataFrame, train: Column, key: str) -> DataFrame:
 
 
 class Block:
-    """The tokens of a block with what earlier rounds told of them.
+    """The tokens of a block with what the rounds told of them.
 
     ``counts[d]`` holds, for each token, how often it follows its ``d`` preceding words in the training
-    texts (0 where this wasn't asked), and ``gains[d]`` the divergence of that context times its count.
+    texts, and ``gains[d]`` the divergence of that context times its count.
     """
 
     def __init__(self, row: dict, total: int):
@@ -91,7 +90,9 @@ class Block:
         self.place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
         self.train = np.repeat(np.asarray(row["learned"], bool), sizes)
         self.grams = [np.asarray(row["words"], np.int64).view(np.uint64)[np.asarray(row["tokens"], np.int64)]]
-        self.counts, self.gains, self.asked, self.total = [], [None], [], max(total, 1)
+        for _ in range(DEPTH):
+            self.grams.append(mixed(self.before(self.grams[-1]), self.grams[0]))
+        self.counts, self.gains, self.total = [], [], max(total, 1)
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of the preceding token."""
@@ -101,90 +102,90 @@ class Block:
         """Relative frequency of tokens ``at`` after their ``depth`` preceding words."""
         return self.counts[depth][at] / (self.before(self.counts[depth - 1])[at] if depth else self.total)
 
-    def divergence(self, depth: int, at: np.ndarray) -> np.ndarray:
-        """Log-ratio of training tokens ``at`` given ``depth`` words and given one less, each token left out of
-        its own estimate: a context whose next words never repeat would else seem to know them all."""
-        shorter, others = self.share(depth - 1, at), self.before(self.counts[depth - 1])[at] - 1
-        return np.log((self.counts[depth][at] - 1 + PRIOR * shorter) / (others + PRIOR) / shorter)
-
-    def questions(self, depth: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(tokens, keys, values) to add up in round ``depth``: counts after ``depth`` words, and the
-        divergence of contexts one word shorter, to which each training token adds its part."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))] * 2
-        if depth <= DEPTH:
-            if depth:
-                self.grams.append(mixed(self.before(self.grams[-1]), self.grams[0]))
-                self.asked.append(np.flatnonzero((self.place >= depth) & (self.before(self.counts[-1]) > 1)))
-            else:
-                self.asked.append(np.arange(len(self.place)))
-            at = self.asked[depth]
-            found[0] = at, self.grams[depth][at] & ~np.uint64(1), self.train[at].astype(float)
-        if depth > 1:
-            at = self.asked[depth - 1]
-            part, learned = np.zeros(len(at)), self.train[at]
-            part[learned] = self.divergence(depth - 1, at[learned])
-            found[1] = at, self.before(self.grams[depth - 2])[at] | np.uint64(1), part
-        return found
-
-    def learn(self, depth: int, totals: np.ndarray) -> None:
-        """Take in the totals of round ``depth``, in the order of its distinct keys."""
-        asked = self.questions(depth)
-        _, place = np.unique(np.concatenate([k for _, k, _ in asked]), return_inverse=True)
-        values, cut = totals[place], len(asked[0][0])
-        for (at, _, _), got, kept in zip(asked, (values[:cut], values[cut:]), (self.counts, self.gains)):
-            if kept is self.counts and depth <= DEPTH or kept is self.gains and depth > 1:
-                kept.append(np.zeros(len(self.place)))
-                kept[-1][at] = got
+    def divergence(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(tokens, keys of their contexts of ``depth`` words, log-ratio given that context and the shorter one).
+
+        Each training token is left out of its own estimate: a context whose next words never repeat
+        would else seem to know them all. Contexts that occur once can't pass and are left out.
+        """
+        at = np.flatnonzero((self.place >= depth) & (self.before(self.counts[depth - 1]) > 1))
+        part, learned = np.zeros(len(at)), self.train[at]
+        seen = at[learned]
+        shorter, others = self.share(depth - 1, seen), self.before(self.counts[depth - 1])[seen] - 1
+        part[learned] = np.log((self.counts[depth][seen] - 1 + PRIOR * shorter) / (others + PRIOR) / shorter)
+        return at, self.before(self.grams[depth - 1])[at], part
+
+    def questions(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """What to add up next, first the counts and then the divergences: the tokens of each depth, the
+        distinct keys, their values, and the place of each token's key. Keys of single words are odd."""
+        if not self.counts:
+            places = [np.flatnonzero(self.place >= d) for d in range(DEPTH + 1)]
+            asked = [(at, self.grams[d][at] & ~np.uint64(1) | np.uint64(not d), self.train[at]) for d, at in enumerate(places)]
+        else:
+            asked = [self.divergence(d) for d in range(1, DEPTH + 1)]
+        tokens, keys, values = zip(*asked)
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return list(tokens), keys, np.bincount(place, np.concatenate(values), len(keys)), place
+
+    def learn(self, totals: np.ndarray) -> None:
+        """Take in the totals of the distinct keys asked for."""
+        tokens, _, _, place = self.questions()
+        kept = self.gains if self.counts else self.counts
+        for at, got in zip(tokens, np.split(totals[place], np.cumsum([len(t) for t in tokens])[:-1])):
+            kept.append(np.zeros(len(self.place)))
+            kept[-1][at] = got
 
     def scores(self, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each token by itself, and from its longest retained context."""
         alone = p = (self.counts[0] + ADDED) / (self.total + ADDED * (distinct + 1))
-        for depth in range(1, DEPTH + 1):
-            known = self.gains[depth] >= DIVERGENCE
-            p = np.where(known, (self.counts[depth] + PRIOR * p) / (self.before(self.counts[depth - 1]) + PRIOR), p)
+        for count, context, gain in zip(self.counts[1:], self.counts, self.gains):
+            p = np.where(gain >= DIVERGENCE, (count + PRIOR * p) / (self.before(context) + PRIOR), p)
         return np.log10(alone), np.log10(p)
 
 
-def restored(batch: pa.RecordBatch, rounds: int, total: int) -> Iterator[tuple[dict, Block]]:
-    """Each block of the batch with the answers of the first ``rounds`` rounds taken in."""
+def restored(batch: pa.RecordBatch, total: int) -> Iterator[tuple[dict, Block]]:
+    """Each block of the batch with the answers it got so far taken in."""
     for i in range(batch.num_rows):
         row = {c: batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("learned", "sizes", "words", "tokens")}
         block = Block(row, total)
-        for depth in range(rounds):
-            block.learn(depth, batch[f"totals{depth}"][i].values.flatten().to_numpy())
+        for answers in ("counts", "gains"):
+            if answers in batch.schema.names:
+                block.learn(batch[answers][i].values.flatten().to_numpy())
         yield {"block": batch["block"][i].as_py(), "names": batch["names"][i].values, **row}, block
 
 
 def added_up(asked: pa.Table) -> pa.Table:
-    """Replace the values under each key by their total, and count the distinct keys with any."""
+    """Replace the values under each key by their total, and count the distinct words with any."""
     keys, values = (pa.concat_arrays(asked[c].chunks) for c in ("keys", "values"))
     distinct, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
     sums = np.bincount(place, values.flatten().to_numpy(), len(distinct))
     totals = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *keys.value_lengths().to_numpy()]), pa.int32()), pa.array(sums[place]))
     first = np.zeros(len(keys), np.int64)
-    first[0] = np.count_nonzero(sums)
+    first[0] = np.count_nonzero((sums > 0) & (distinct & 1 == 1))
     return pa.table({"block": asked["block"], "part": asked["part"], "totals": totals, "present": first})
 
 
-def ask(state: DataFrame, depth: int, total: int, bits: int) -> DataFrame:
-    """(block, part, totals, present): what the blocks get back in round ``depth``."""
+def answered(state: DataFrame, name: str, total: int, bits: int) -> tuple[DataFrame, int]:
+    """``state`` with the totals that its blocks ask for next in column ``name``, and the number of distinct words."""
 
     def send(batch: pa.RecordBatch) -> dict:
         out = {"block": [], "part": [], "keys": [], "values": []}
-        for row, block in restored(batch, depth, total):
-            asked = block.questions(depth)
-            keys, place = np.unique(np.concatenate([k for _, k, _ in asked]), return_inverse=True)
-            values = np.bincount(place, np.concatenate([v for _, _, v in asked]), len(keys))
-            part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-            parts, first = np.unique(part, return_index=True)
+        for row, block in restored(batch, total):
+            _, keys, values, _ = block.questions()
+            parts, first = np.unique(keys >> np.uint64(64 - bits), return_index=True)
             out["block"] += [row["block"]] * len(parts)
             out["part"] += parts.tolist()
-            out["keys"] += np.split(keys.view(np.int64), first[1:]) if len(keys) else []
-            out["values"] += np.split(values, first[1:]) if len(keys) else []
+            if len(keys):
+                out["keys"] += np.split(keys.view(np.int64), first[1:])
+                out["values"] += np.split(values.astype(np.float32), first[1:])
         return out
 
-    sent = map_batches(state, send, "block long, part long, keys array<long>, values array<double>")
-    return written(state.sparkSession, sent.groupBy("part").applyInArrow(added_up, "block long, part long, totals array<double>, present long"))
+    sent = map_batches(state, send, "block long, part long, keys array<long>, values array<float>")
+    totals = written(state.sparkSession, sent.groupBy("part").applyInArrow(added_up, "block long, part long, totals array<double>, present long"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"]
+    joined = state.join(totals.groupBy("block").agg(in_order.alias("got")), "block", "left")
+    joined = joined.withColumn(name, F.expr("coalesce(got, cast(array() AS array<array<double>>))")).drop("got")
+    return joined, totals.agg(F.sum("present")).first()[0] or 0
 
 
 def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
@@ -197,18 +198,13 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
     texts = written(docs.sparkSession, blocks(docs, train, key))
     sizes = texts.select(F.expr("aggregate(zip_with(learned, sizes, (l, s) -> if(l, s, 0)), 0L, (a, x) -> a + x)").alias("n"))
     total, count = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bits, state, distinct = max(count // BLOCKS_PER_PART, 1).bit_length(), texts, 0
-    for depth in range(DEPTH + 2):
-        answers = ask(state, depth, total, bits)
-        if not depth:
-            distinct = answers.agg(F.sum("present")).first()[0] or 0
-        in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"]
-        state = state.join(answers.groupBy("block").agg(in_order.alias("got")), "block", "left")
-        state = state.withColumn(f"totals{depth}", F.expr("coalesce(got, cast(array() AS array<array<double>>))")).drop("got")
+    bits = max(count // BLOCKS_PER_PART, 1).bit_length()
+    state, distinct = answered(texts, "counts", total, bits)
+    state, _ = answered(state, "gains", total, bits)
 
     def rate(batch: pa.RecordBatch) -> dict:
         out = {c: [] for c in ("names", "learned", "n_tokens", "n_known", "base_score", "score")}
-        for row, block in restored(batch, DEPTH + 2, total):
+        for row, block in restored(batch, total):
             alone, best = block.scores(distinct)
             sums = lambda x: np.add.reduceat(x, block.starts)
             for c, x in zip(out, (row["names"], row["learned"], row["sizes"], sums((block.counts[0] > 0).astype(np.int64)), sums(alone), sums(best))):
