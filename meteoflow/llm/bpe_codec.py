@@ -29,6 +29,8 @@ PATTERN = (
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Encoded chunks and pieces remembered by a worker (some 200 bytes each), and the longest worth remembering.
 REMEMBERED, REMEMBERED_PIECES, REMEMBERED_CHARS = 300_000, 1_000_000, 64
+#: Texts whose new pieces are merged together, and the leaf of a pair without a rank.
+TOGETHER, NONE = 500, 1 << 62
 
 
 def byte_letters() -> dict[str, int]:
@@ -83,6 +85,58 @@ def merge(ids: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list
     return [x for x in ids if x >= 0]
 
 
+class Merges:
+    """The merge ranks of a vocabulary as arrays, to merge many short pieces at once."""
+
+    def __init__(self, ranks: dict[tuple[int, int], tuple[int, int]]):
+        self.width = 1 + max((max(pair) for pair in ranks), default=0)
+        codes = np.array([a * self.width + b for a, b in ranks], np.int64)
+        order = np.argsort(codes)
+        found = np.array(list(ranks.values()), np.int64).reshape(-1, 2)
+        self.codes, self.rank = np.append(codes[order], np.iinfo(np.int64).max), np.append(found[order, 0], 0)
+        self.merged = np.zeros(1 + found[:, 0].max(initial=0), np.int64)
+        self.merged[found[:, 0]] = found[:, 1]
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+        """Leaf values of pairs: rank first, then place; NONE where the pair has no rank."""
+        code = np.where((left < 0) | (right < 0) | (left >= self.width) | (right >= self.width), -1, left * self.width + right)
+        at = np.searchsorted(self.codes, code)
+        return np.where(self.codes[at] == code, self.rank[at] * size + place, NONE)
+
+    def apply(self, pieces: list[bytes], first: np.ndarray, size: int) -> list[bytes]:
+        """``merge`` of pieces of at most ``size`` + 1 bytes: a row for each, with its own segment tree."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.full((len(pieces), size + 2), -1, np.int64)
+        ids[np.arange(size + 2) < lengths[:, None]] = first[np.frombuffer(b"".join(pieces), np.uint8)]
+        after = np.tile(np.arange(1, size + 3), (len(pieces), 1))
+        before = after - 2
+        tree = np.full((len(pieces), 2 * size), NONE)
+        tree[:, size:] = self.leaves(ids[:, :size], ids[:, 1 : size + 1], np.arange(size), size)
+        level = size
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        row = np.flatnonzero(tree[:, 1] < NONE)
+        while len(row):
+            rank, i = np.divmod(tree[row, 1], size)
+            j = after[row, i]
+            k = after[row, j]
+            ids[row, i], ids[row, j] = self.merged[rank], -1
+            after[row, i], before[row, k] = k, i
+            h = before[row, i]
+            here = self.leaves(ids[row, i], ids[row, k], i, size)
+            at = np.stack([i, np.where(j < size, j, i), np.where(h >= 0, h, i)])
+            tree[row, at + size] = [here, np.where(j < size, NONE, here), np.where(h >= 0, self.leaves(ids[row, h], ids[row, i], h, size), here)]
+            at += size
+            while at[0, 0] > 1:  # all leaves are equally deep
+                at >>= 1
+                tree[row, at] = np.minimum(tree[row, 2 * at], tree[row, 2 * at + 1])
+            row = row[tree[row, 1] < NONE]
+        left = ids >= 0
+        packed, ends = ids[left].astype(np.int32).tobytes(), np.cumsum(4 * left.sum(1)).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes text to ids and ids to text by one vocabulary file."""
 
@@ -103,6 +157,22 @@ class Codec:
         self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.seen: dict[str, bytes] = {}
         self.merged: dict[str, bytes] = {}
+        self.merges, self.first_ids = Merges(self.ranks), np.array(self.first, np.int64)
+
+    def prepare(self, texts: list[str]) -> None:
+        """Merge the short pieces that are new in ``texts``, all of about the same length at once."""
+        new = set()
+        for text in texts:
+            new.update(CHUNK.findall(text))
+        new.difference_update(self.seen)
+        sizes: dict[int, dict[str, bytes]] = {}
+        for piece in {p for c in new if len(c) <= REMEMBERED_CHARS for p in self.pieces(c)}.difference(self.merged):
+            raw = piece.encode()
+            sizes.setdefault(1 << max(len(raw) - 2, 0).bit_length(), {})[piece] = raw
+        if len(self.merged) >= REMEMBERED_PIECES:
+            self.merged.clear()
+        for size, group in sizes.items():
+            self.merged.update(zip(group, self.merges.apply(list(group.values()), self.first_ids, size)))
 
     def piece(self, text: str) -> bytes:
         """The ids of a piece of the split pattern, remembered apart from the punctuation around it."""
@@ -157,7 +227,11 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        coded = [codec(path).encode(t.as_py()) for t in texts]
+        known, coded = codec(path), []
+        for start in range(0, len(texts), TOGETHER):
+            some = texts.slice(start, TOGETHER).to_pylist()
+            known.prepare(some)
+            coded += map(known.encode, some)
         ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int64)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 

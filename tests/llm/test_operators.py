@@ -290,3 +290,11 @@ def test_pipeline_runs_on_stored_documents(spark, tmp_path, rows):
     kept = {r.doc_id for r in out.collect()}
     assert kept <= {i for i, *_ in rows} and not {1, 2, 11, 12} & kept
     assert "text" not in out.columns and "ids" in out.columns
+
+
+def test_pieces_merged_together_equal_those_merged_alone():
+    codec = bpe_codec.Codec(bpe_codec.vocabulary())
+    rng = np.random.default_rng(6)
+    pieces = [bytes(rng.choice([97, 101, 110, 116, 32, 195, 169], n).tolist()) for n in (1, 2, 3, 8, 9, 9, 5, 7) for _ in range(50)]
+    alone = [np.array(bpe_codec.merge([codec.first[b] for b in p], codec.ranks), np.int32).tobytes() for p in pieces]
+    assert codec.merges.apply(pieces, codec.first_ids, 8) == alone
