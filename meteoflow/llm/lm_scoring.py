@@ -7,7 +7,7 @@ from the longest retained suffix of what precedes it.
 
 The tree is as large as the corpus gives cause for, so no task holds it. Texts are gathered into
 blocks. In two rounds, for counts and for divergences, every block sends its part of the sums it needs
-under 64-bit keys, once per key, to the partition that adds them up, and gets the totals back.
+under hashed keys, once per key, to the partition that adds them up, and gets the totals back.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +33,38 @@ PRIOR = 4.0
 ADDED = 0.1
 #: Tokens in a block (a longer text is a block of its own), and blocks for each partition of keys.
 BLOCK_TOKENS, BLOCKS_PER_PART = 250_000, 8
+#: Bits that tell the keys of one partition apart. Partitions hold equally many keys at any size of the corpus,
+#: a few million, so one key in some 200,000 shares its sum with another.
+KEY_BITS = 40
+#: For each round, the type of the parts that blocks send and of the answers they get.
+ROUNDS = {"counts": (np.int64, np.int64), "retained": (np.float32, np.bool_)}
 #: Hash of the end of a text.
 END = 0x9E3779B97F4A7C15
 
-BLOCK = "block long, learned array<boolean>, sizes array<int>, words array<long>, tokens array<int>"
+BLOCK = "block long, learned array<boolean>, sizes array<int>, words binary, tokens binary"
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of the same place value together."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending hashes by their differences, which are shorter."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def mixed(context: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Hashes of contexts made longer by a word."""
     x = (context ^ (context >> np.uint64(32))) * _ODD + following
@@ -56,7 +82,7 @@ def blocks(docs: DataFrame, train: Column, key: str) -> DataFrame:
 
     def pack(names: list, learned: list, texts: list[np.ndarray]) -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-        columns = {"block": 0, "learned": learned, "sizes": [len(t) for t in texts], "words": words.view(np.int64), "tokens": tokens.astype(np.int32), "names": names}
+        columns = {"block": 0, "learned": learned, "sizes": [len(t) for t in texts], "words": packed_keys(words), "tokens": packed(tokens.astype(np.int32)), "names": names}
         return as_batch({c: [v] for c, v in columns.items()}, arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +107,7 @@ class Block:
     """The tokens of a block with what the rounds told of them.
 
     ``counts[d]`` holds, for each token, how often it follows its ``d`` preceding words in the training
-    texts, and ``gains[d]`` the divergence of that context times its count.
+    texts, and ``retained[d]`` whether the context one word longer is a state of the tree.
     """
 
     def __init__(self, row: dict, total: int):
@@ -89,10 +115,10 @@ class Block:
         self.starts = np.cumsum(sizes) - sizes
         self.place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
         self.train = np.repeat(np.asarray(row["learned"], bool), sizes)
-        self.grams = [np.asarray(row["words"], np.int64).view(np.uint64)[np.asarray(row["tokens"], np.int64)]]
+        self.grams = [unpacked_keys(row["words"])[unpacked(row["tokens"], np.int32)]]
         for _ in range(DEPTH):
             self.grams.append(mixed(self.before(self.grams[-1]), self.grams[0]))
-        self.counts, self.gains, self.total = [], [], max(total, 1)
+        self.counts, self.retained, self.total = [], [], max(total, 1)
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of the preceding token."""
@@ -128,45 +154,49 @@ class Block:
         return list(tokens), keys, np.bincount(place, np.concatenate(values), len(keys)), place
 
     def learn(self, totals: np.ndarray) -> None:
-        """Take in the totals of the distinct keys asked for."""
+        """Take in the answers for the distinct keys asked for."""
         tokens, _, _, place = self.questions()
-        kept = self.gains if self.counts else self.counts
+        kept = self.retained if self.counts else self.counts
         for at, got in zip(tokens, np.split(totals[place], np.cumsum([len(t) for t in tokens])[:-1])):
-            kept.append(np.zeros(len(self.place)))
+            kept.append(np.zeros(len(self.place), totals.dtype))
             kept[-1][at] = got
 
     def scores(self, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each token by itself, and from its longest retained context."""
         alone = p = (self.counts[0] + ADDED) / (self.total + ADDED * (distinct + 1))
-        for count, context, gain in zip(self.counts[1:], self.counts, self.gains):
-            p = np.where(gain >= DIVERGENCE, (count + PRIOR * p) / (self.before(context) + PRIOR), p)
+        for count, context, retained in zip(self.counts[1:], self.counts, self.retained):
+            p = np.where(retained, (count + PRIOR * p) / (self.before(context) + PRIOR), p)
         return np.log10(alone), np.log10(p)
 
 
 def restored(batch: pa.RecordBatch, total: int) -> Iterator[tuple[dict, Block]]:
     """Each block of the batch with the answers it got so far taken in."""
     for i in range(batch.num_rows):
-        row = {c: batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("learned", "sizes", "words", "tokens")}
+        row = {c: batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("learned", "sizes")}
+        row |= {c: batch[c][i].as_py() for c in ("words", "tokens")}
         block = Block(row, total)
-        for answers in ("counts", "gains"):
+        for answers, (_, kind) in ROUNDS.items():
             if answers in batch.schema.names:
-                block.learn(batch[answers][i].values.flatten().to_numpy())
+                block.learn(np.concatenate([np.zeros(0, kind), *(unpacked(x, kind) for x in batch[answers][i].as_py())]))
         yield {"block": batch["block"][i].as_py(), "names": batch["names"][i].values, **row}, block
 
 
-def added_up(asked: pa.Table) -> pa.Table:
-    """Replace the values under each key by their total, and count the distinct words with any."""
-    keys, values = (pa.concat_arrays(asked[c].chunks) for c in ("keys", "values"))
-    distinct, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    sums = np.bincount(place, values.flatten().to_numpy(), len(distinct))
-    totals = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *keys.value_lengths().to_numpy()]), pa.int32()), pa.array(sums[place]))
+def added_up(asked: pa.Table, name: str) -> pa.Table:
+    """Answer the keys of each block from their values in all blocks, and count the distinct words with any."""
+    sent, answer = ROUNDS[name]
+    keys = [unpacked_keys(x.as_py()) for x in asked["keys"]]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(place, np.concatenate([unpacked(x.as_py(), sent) for x in asked["values"]]), len(distinct))
+    found = (sums >= DIVERGENCE if answer is np.bool_ else sums.astype(answer))[place]
+    totals = [packed(x) for x in np.split(found, np.cumsum([len(k) for k in keys])[:-1])]
     first = np.zeros(len(keys), np.int64)
     first[0] = np.count_nonzero((sums > 0) & (distinct & 1 == 1))
-    return pa.table({"block": asked["block"], "part": asked["part"], "totals": totals, "present": first})
+    return pa.table({"block": asked["block"], "part": asked["part"], "totals": pa.array(totals, pa.binary()), "present": first})
 
 
 def answered(state: DataFrame, name: str, total: int, bits: int) -> tuple[DataFrame, int]:
-    """``state`` with the totals that its blocks ask for next in column ``name``, and the number of distinct words."""
+    """``state`` with the answers that its blocks ask for next in column ``name``, and the number of distinct words."""
+    cut = np.uint64(max(64 - bits - KEY_BITS, 0))
 
     def send(batch: pa.RecordBatch) -> dict:
         out = {"block": [], "part": [], "keys": [], "values": []}
@@ -176,15 +206,16 @@ def answered(state: DataFrame, name: str, total: int, bits: int) -> tuple[DataFr
             out["block"] += [row["block"]] * len(parts)
             out["part"] += parts.tolist()
             if len(keys):
-                out["keys"] += np.split(keys.view(np.int64), first[1:])
-                out["values"] += np.split(values.astype(np.float32), first[1:])
+                short = keys >> cut & ~np.uint64(1) | keys & np.uint64(1)
+                out["keys"] += map(packed_keys, np.split(short, first[1:]))
+                out["values"] += map(packed, np.split(values.astype(ROUNDS[name][0]), first[1:]))
         return out
 
-    sent = map_batches(state, send, "block long, part long, keys array<long>, values array<float>")
-    totals = written(state.sparkSession, sent.groupBy("part").applyInArrow(added_up, "block long, part long, totals array<double>, present long"))
+    sent = map_batches(state, send, "block long, part long, keys binary, values binary")
+    totals = written(state.sparkSession, sent.groupBy("part").applyInArrow(lambda asked: added_up(asked, name), "block long, part long, totals binary, present long"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"]
     joined = state.join(totals.groupBy("block").agg(in_order.alias("got")), "block", "left")
-    joined = joined.withColumn(name, F.expr("coalesce(got, cast(array() AS array<array<double>>))")).drop("got")
+    joined = joined.withColumn(name, F.expr("coalesce(got, cast(array() AS array<binary>))")).drop("got")
     return joined, totals.agg(F.sum("present")).first()[0] or 0
 
 
@@ -200,7 +231,7 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
     total, count = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(count // BLOCKS_PER_PART, 1).bit_length()
     state, distinct = answered(texts, "counts", total, bits)
-    state, _ = answered(state, "gains", total, bits)
+    state, _ = answered(state, "retained", total, bits)
 
     def rate(batch: pa.RecordBatch) -> dict:
         out = {c: [] for c in ("names", "learned", "n_tokens", "n_known", "base_score", "score")}
