@@ -127,6 +127,17 @@ def normal_cell_text(c: str) -> str:
     return f"CASE WHEN {is_number(c)} THEN concat('#', cast({as_double(c)} AS STRING)) ELSE to_json({c}) END"
 
 
+def row_text(row: str, cells: str | None = None) -> str:
+    """JSON text of a row held as a variant, or of its ``cells``, that reads back with the same token types.
+
+    Spark's own text drops the fraction of ``5.0`` and puts NaN and infinities in quotes.
+    """
+    cells = cells or as_cells(row)
+    number = f"cast({as_double('x')} AS STRING)"
+    cell_text = f"CASE {value_kind('x')} WHEN 'nan' THEN {number} WHEN 'float' THEN {number} ELSE to_json(x) END"
+    return f"coalesce(concat('[', array_join(transform({cells}, x -> {cell_text}), ','), ']'), to_json({row}))"
+
+
 def last_token_text(text: str, c: str) -> str:
     """The last cell of a JSON array as written: numbers verbatim from the text,
     strings with their quotes, and ``null``, ``true`` or ``false``."""

@@ -56,8 +56,10 @@ def landing_health(files: DataFrame, rows: DataFrame) -> DataFrame:
     Failures in order: http_status, empty, not_envelope, truncated (a row that
     is not valid JSON). ``n_rows`` counts the reading rows held for the file.
     The row scan is an aggregate per file, so it shrinks to one row per file
-    before any shuffle.
+    before any shuffle. Landings stored with their health aren't looked into again.
     """
+    if {"reason", "n_rows"} <= set(files.columns):
+        return files
     per_file = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         J.sql(f"bool_and({J.json_is_valid('row_json')})").alias("all_valid"),
@@ -138,6 +140,11 @@ def landing_bound(files: DataFrame) -> LandingBound:
     return LandingBound(int(got["n"]), int(got["b"] or 0))
 
 
+def landing_keys(rows: DataFrame, files: DataFrame) -> list[str]:
+    """What joins rows to landings: the file and, where both have it, the partition, so that others aren't read."""
+    return ["file_id", *(["part"] if "part" in rows.columns and "part" in files.columns else [])]
+
+
 def join_landings(rows: DataFrame, files: DataFrame, bound: LandingBound | None) -> DataFrame:
     """Join reading rows to per-landing columns.
 
@@ -145,9 +152,10 @@ def join_landings(rows: DataFrame, files: DataFrame, bound: LandingBound | None)
     both sides are shuffled on ``file_id`` (sort-merge), so the far larger
     rows are never broadcast on a size estimate taken from compressed files.
     """
+    keys = landing_keys(rows, files)
     if bound is not None and bound.rows <= MAX_BROADCAST_LANDINGS:
-        return rows.join(F.broadcast(files), "file_id")
-    return rows.hint("merge").join(files.hint("merge"), "file_id")
+        return rows.join(F.broadcast(files), keys)
+    return rows.hint("merge").join(files.hint("merge"), keys)
 
 
 def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = None,
@@ -157,7 +165,7 @@ def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = N
     ``bound`` is the proven size of the candidate landings (see ``landing_bound``).
     """
     keep = keep or []
-    joined = spread(join_landings(rows, files.select("file_id", "wsi", *keep), bound), rows,
+    joined = spread(join_landings(rows, files.select(*landing_keys(rows, files), "wsi", *keep), bound), rows,
                     bound.volume if bound is not None else None)
     return with_typed_columns(joined, J.text_cells("row_json"), ["file_id", "row_pos", "wsi", *keep])
 
@@ -168,4 +176,5 @@ def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
     Not spread: the validity scan is light enough that shuffling the raw text
     to more cores costs more than it saves.
     """
-    return rows.join(files.select("file_id"), "file_id", "left_semi")
+    keys = landing_keys(rows, files)
+    return rows.join(files.select(*keys), keys, "left_semi")

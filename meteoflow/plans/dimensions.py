@@ -202,7 +202,7 @@ def dimension_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def _existing_links(t: Tables) -> DataFrame:
+def existing_links(t: Tables) -> DataFrame:
     """Stored links whose station and element exist, with both sides' attributes.
 
     An element id names one element when ids are unique across cadences. A
@@ -228,7 +228,7 @@ def _existing_links(t: Tables) -> DataFrame:
 def station_element_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every stored link whose station and element exist, with both sides' attributes."""
     t = Tables(spark, root)
-    return _existing_links(t).select(
+    return existing_links(t).select(
         "cadence", "station_id", "element_id", "wsi", "gh_id", "element_cadence", "abbreviation", "name", "unit"
     )
 
@@ -240,7 +240,7 @@ def station_summary(spark: SparkSession, root: str) -> DataFrame:
     label in code-point order. Stations without links are left out.
     """
     t = Tables(spark, root)
-    links = _existing_links(t).select(
+    links = existing_links(t).select(
         "cadence", "station_id", F.collate(F.col("name"), "UNICODE_CI_AI").alias("name_key"),
         X.element_label(F.col("name"), F.col("unit")).alias("label"),
     ).distinct()

@@ -48,13 +48,15 @@ def month_files(t: Tables, kind: str, month: str | None = None) -> DataFrame:
     return folders.where(F.col("folder") == F.lit(f"{kind}/{month}"))
 
 
-def provisional_readings(t: Tables, files: DataFrame) -> DataFrame:
+def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Readings an hourly run loads: float values inside the run's window, known stations.
 
+    Stations are known from ``registry``, by default the stored one.
+
     Quality is not checked. Each landing is cut to the window of its own poll.
     """
     rows = t.reading_rows
-    good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry)
+    good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry if registry is None else registry)
     readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(files))
     return readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
 
@@ -85,13 +87,13 @@ def hourly_backlog_replay(spark: SparkSession, root: str) -> DataFrame:
     return won.select("as_of", *POINT_KEY, "value")
 
 
-def validated_readings(t: Tables, files: DataFrame, element: str | None = None) -> DataFrame:
+def validated_readings(t: Tables, files: DataFrame, element: str | None = None, registry: DataFrame | None = None) -> DataFrame:
     """Readings a validated load keeps: float value, passing quality, parsable time, known station.
 
     No time filter: rows outside the month are kept.
     """
     rows = t.reading_rows
-    good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry)
+    good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry if registry is None else registry)
     readings = typed_readings(rows, good, keep=["folder", "fetched_at", "gh_id"], bound=landing_bound(files))
     keep = (F.col("value_kind") == "float") & F.col("quality_ok") & F.col("ts").isNotNull()
     if element is not None:

@@ -7,6 +7,7 @@ a quarantine path. Reruns leave the store unchanged.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -14,21 +15,38 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions import timefn as T
 from meteoflow.plans import dimensions as D
+from meteoflow.operators.ranking import global_positions
 from meteoflow.plans import ingest as I
+from meteoflow.plans import landing as L
 from meteoflow.plans import manifest as MF
 from meteoflow.plans import metadata as P
 from meteoflow.plans import reports as R
+from meteoflow.plans import stations as S
 from meteoflow.sinks import tables as W
 from meteoflow.session import work_dir
 from meteoflow.sinks.store import PointStore
-from meteoflow.sources.tables import Tables
+from meteoflow.sources.fetch import fetch
+from meteoflow.sources.tables import Tables, path_exists
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def run_fetch_and_land(spark: SparkSession, root: str, out: str, as_of: str | None = None,
+                       opener: Callable[[str], tuple[int, bytes | None]] | None = None) -> None:
+    """Fetch the listed files that ``out`` doesn't hold yet and land them there.
+
+    ``as_of`` is the time of an hourly poll; files of month folders have none. Failed fetches are
+    recorded as bad landings and tried again by the next call.
+    """
+    ledger = f"{out}/landed_files.parquet"
+    t = Tables(spark, root)
+    held = spark.read.parquet(ledger) if path_exists(spark, ledger) else t.landed_files
+    todo = MF.pending(MF.manifest(t.listing_pages), held).dropDuplicates(["url"])
+    last = held.agg(F.coalesce(F.max("file_id"), F.lit(0))).first()[0]
+    numbered = global_positions(fetch(todo, opener).join(todo.select("url", "folder_url", "file_name"), "url"), ["url"])
+    L.land(spark, numbered.select(
+        (F.col("pos") + last + 1).alias("file_id"), F.regexp_extract("folder_url", "([^/]+/[^/]+)/?$", 1).alias("folder"), "file_name", "url",
+        F.lit(as_of).cast("timestamp").alias("as_of"), "fetched_at", "status", F.col("body").cast("string").alias("body")), out)
 
 
 def run_hourly_ingest(spark: SparkSession, root: str, store: str, quarantine: str, as_of: str | None = None) -> int:
@@ -57,7 +75,7 @@ def run_backlog(spark: SparkSession, root: str, store: str, quarantine: str, run
     """
     work_dir(spark)
     polls = Tables(spark, root).landed_files.where("as_of IS NOT NULL").select(F.col("as_of").cast("string").alias("as_of")).distinct()
-    if _exists(spark, runs):
+    if path_exists(spark, runs):
         polls = polls.join(spark.read.schema("as_of string").parquet(runs), "as_of", "left_anti")
     due = sorted(r["as_of"] for r in polls.collect())  # one value per hour
     for as_of in due:
@@ -167,6 +185,15 @@ def run_refresh(spark: SparkSession, root: str, period: str | None = None) -> bo
     return True
 
 
+def run_refresh_and_backfill(spark: SparkSession, root: str, store: str) -> bool:
+    """Store the past points of the stations that the refresh adds, then add them.
+
+    In this order a stop in between only means that the next run stores the same points again.
+    """
+    PointStore(spark, store).upsert(S.new_station_backfill(spark, root).drop("source"))
+    return run_refresh(spark, root)
+
+
 def run_snapshot_export(spark: SparkSession, root: str, out: str) -> None:
     """Write the monthly and merged snapshots and catalogues as JSON Lines."""
     W.write_documents(P.snapshot_export(spark, root), out)

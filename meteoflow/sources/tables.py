@@ -23,6 +23,12 @@ TABLE_NAMES = (
 )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Tables:
     """Lazy readers of the tables under ``root``; pins the session to UTC."""
 
