@@ -39,8 +39,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn for the target mix of sources, languages and topics."""
-    return mixing.mix(docs).where("sampled").select(*docs.columns)
+    """The documents drawn for the target mix of sources, languages and topics.
+
+    Each is stored once, with n_reads: how often training has to read it for the mix to hold.
+    """
+    return mixing.mix(docs).where("sampled").select(*docs.columns, "n_reads")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

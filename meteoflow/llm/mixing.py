@@ -1,8 +1,9 @@
 """Mix sources to target weights by iterative proportional fitting.
 
 Tokens are summed per cell of (source, language, topic). The cells are raked to the target share
-of every source, language and topic in turn until the sums agree, and each document is drawn with
-the probability of its cell. Everything is column arithmetic; a hot source is one summed cell row.
+of every source, language and topic in turn until the sums agree, and each document is read as often
+as its cell asks for: some never, those of rare cells several times. Everything is column arithmetic;
+a hot source is one summed cell row.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the given ones to this power: 1 keeps the mix, 0 gives every value the same.
 FLATTEN = 0.5
 ROUNDS = 12
-#: Most times that a document may be wanted: small cells aren't blown up, and enough of the others is kept.
-MOST = 1.5
 #: Cells up to this number (some 100 bytes each) are sent to every task; beyond it they are shuffled.
 BROADCAST_CELLS = 200_000
 
@@ -41,12 +40,12 @@ def token_count(text: str = "text") -> Column:
 
 
 def raked_cells(cells: DataFrame, dims: tuple[str, ...] = DIMENSIONS, targets: dict[str, dict] | None = None,
-                flatten: float = FLATTEN, rounds: int = ROUNDS, most: float = MOST) -> DataFrame:
-    """``cells`` (dims, tokens) with ``weight``, its tokens after raking to all marginal targets.
+                flatten: float = FLATTEN, rounds: int = ROUNDS, most: float | None = None) -> DataFrame:
+    """``cells`` (dims, tokens) with ``weight``, its tokens after raking, and ``target_<dim>``, the shares aimed at.
 
     ``targets`` gives shares per value of a dimension; other dimensions aim at their own shares to the
     power ``flatten``. Null is a value like any other. Cells without tokens keep weight 0.
-    After each round no cell weighs over ``most`` times its tokens; the next rounds share out the rest.
+    With ``most``, no cell weighs over that many times its tokens, and targets may be met only in part.
     """
     work_dir(cells.sparkSession)
     total = Window.partitionBy(F.lit(0))
@@ -55,33 +54,48 @@ def raked_cells(cells: DataFrame, dims: tuple[str, ...] = DIMENSIONS, targets: d
         given = (targets or {}).get(d)
         if given:
             aim = F.coalesce(*[F.when(F.col(d).eqNullSafe(k), F.lit(float(v))) for k, v in given.items()], F.lit(0.0))
-            out = out.withColumn(f"_aim_{d}", aim)
+            out = out.withColumn(f"target_{d}", aim)
         else:
             shares = (
                 cells.groupBy(d).agg(F.sum("tokens").alias("_n"))
                 .select(F.col(d).alias("_v"), F.when(F.col("_n") > 0, F.pow("_n", F.lit(flatten))).otherwise(0.0).alias("_aim"))
             )
-            shares = shares.withColumn("_aim", F.col("_aim") / F.sum("_aim").over(total)).withColumnRenamed("_aim", f"_aim_{d}")
+            shares = shares.withColumn("_aim", F.col("_aim") / F.sum("_aim").over(total)).withColumnRenamed("_aim", f"target_{d}")
             out = out.join(shares, F.col(d).eqNullSafe(F.col("_v"))).drop("_v")
     out = out.withColumn("_all", F.sum("tokens").over(total)).checkpoint()
     for n in range(rounds):
         for d in dims:
             now = F.sum("weight").over(Window.partitionBy(d))
-            out = out.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"_aim_{d}") * F.col("_all") / now).otherwise(0.0))
-        out = out.withColumn("weight", F.least("weight", F.lit(most) * F.col("tokens")))
+            out = out.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"target_{d}") * F.col("_all") / now).otherwise(0.0))
+        if most is not None:
+            out = out.withColumn("weight", F.least("weight", F.lit(most) * F.col("tokens")))
         if n % 4 == 3:
             out = out.checkpoint()
-    return out.drop("_all", *[f"_aim_{d}" for d in dims])
+    return out.drop("_all")
+
+
+def marginal_shares(raked: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """(dimension, value, target, reached): the share of each value in the weights of ``raked_cells``.
+
+    They differ where no weights can meet all targets, as when a wanted topic has a single, unwanted source.
+    """
+    total = F.sum("_sum").over(Window.partitionBy("dimension"))
+    each = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), F.col(f"target_{d}").alias("target")) for d in dims]))
+    sums = raked.select(each.alias("_m"), "weight").select("_m.*", "weight").groupBy("dimension", "value").agg(
+        F.first("target").alias("target"), F.sum("weight").alias("_sum"))
+    return sums.select("dimension", "value", "target", F.when(total > 0, F.col("_sum") / total).otherwise(0.0).alias("reached"))
 
 
 def mix(docs: DataFrame, targets: dict[str, dict] | None = None, flatten: float = FLATTEN, rounds: int = ROUNDS,
-        most: float = MOST, seed: int = 0, key: str = "doc_id") -> DataFrame:
-    """``docs`` with n_tokens, topic, weight, keep_probability and sampled.
+        most: float | None = None, seed: int = 0, key: str = "doc_id") -> DataFrame:
+    """``docs`` with n_tokens, topic, weight, keep_probability, n_reads and sampled.
 
-    ``weight`` is how often a document should be read for the targets to hold. The probability is
-    that weight over the largest one, so the drawn tokens keep the calibrated shares. Draws hash the
-    key, so a rerun picks the same documents. A column ``topic`` is used if there is one. Documents
-    without a token weigh nothing and aren't drawn.
+    ``weight`` is how often a document should be read for the targets to hold. ``n_reads`` is that
+    weight, rounded up or down by a draw that is right on average, so tokens times reads keep the
+    calibrated shares and their sum stays that of ``docs``. A document is sampled if it is read at all.
+    Draws hash the key, so a rerun picks the same documents. A column ``topic`` is used if there is
+    one. Documents without a token weigh nothing and aren't drawn.
     """
     if "topic" not in docs.columns:
         docs = docs.withColumn("topic", topic_of())
@@ -91,8 +105,7 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, flatten: float
         *[F.col(d).alias(f"_{d}") for d in DIMENSIONS],
         F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("weight"),
     )
-    top = F.max("weight").over(Window.partitionBy(F.lit(0)))
-    cells = cells.withColumn("keep_probability", F.when(top > 0, F.col("weight") / top).otherwise(0.0)).checkpoint()
+    cells = cells.withColumn("keep_probability", F.least("weight", F.lit(1.0))).checkpoint()
     if cells.count() <= BROADCAST_CELLS:
         cells = F.broadcast(cells)
     same = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS]
@@ -100,5 +113,6 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, flatten: float
     return (
         docs.join(cells, same[0] & same[1] & same[2])
         .drop(*[f"_{d}" for d in DIMENSIONS])
-        .withColumn("sampled", (F.col("n_tokens") > 0) & (draw < F.col("keep_probability")))
+        .withColumn("n_reads", F.when(F.col("n_tokens") > 0, F.floor(F.col("weight") + draw)).otherwise(0).cast("long"))
+        .withColumn("sampled", F.col("n_reads") > 0)
     )

@@ -30,9 +30,9 @@ def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's weight in the mix, its keep probability and whether it is drawn."""
+    """Every document's weight in the mix, its keep probability, how often it is read and whether it is at all."""
     out = mixing.mix(_table(spark, root, "documents"))
-    return out.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "keep_probability", "sampled")
+    return out.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "keep_probability", "n_reads", "sampled")
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -282,6 +282,19 @@ def test_raked_weights_meet_their_targets(spark, docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_rare_topics_reach_their_share(spark):
+    """A topic with 1% of the tokens aims at 9%: its documents are read about nine times, the others nearly once."""
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id", "'one two three four' AS text", "'en' AS lang", "concat('s', id % 3) AS source", "IF(id % 100 = 0, 'rare', 'common') AS topic")
+    out = mixing.mix(docs).toPandas()
+    read = (out["n_tokens"] * out["n_reads"]).groupby(out["topic"]).sum()
+    aim = 1 / (1 + math.sqrt(99))
+    assert abs(read["rare"] / read.sum() - aim) < 0.01 and abs(read.sum() / out["n_tokens"].sum() - 1) < 0.02
+    cells = docs.groupBy("source", "lang", "topic").count().withColumnRenamed("count", "tokens")
+    shares = mixing.marginal_shares(mixing.raked_cells(cells)).toPandas()
+    assert len(shares) == 6 and np.allclose(shares["target"], shares["reached"], atol=1e-6)
+
+
 def test_pipeline_runs_on_stored_documents(spark, tmp_path, rows):
     import corpus_pipeline
 
@@ -290,6 +303,7 @@ def test_pipeline_runs_on_stored_documents(spark, tmp_path, rows):
     kept = {r.doc_id for r in out.collect()}
     assert kept <= {i for i, *_ in rows} and not {1, 2, 11, 12} & kept
     assert "text" not in out.columns and "ids" in out.columns
+    assert out.where("n_reads IS NULL OR n_reads < 1").count() == 0
 
 
 def test_pieces_merged_together_equal_those_merged_alone():
