@@ -1,15 +1,18 @@
-"""Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary texts.
+"""Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-A word's probability in a class rests on its continuation count there: in how many different
-left contexts it occurs. That count is discounted, and the mass taken off goes to counts shared by
-both classes, so a rare expression reads alike in either. The score compares a text's two
-log-likelihoods, normalised by length.
+A word's probability in a class rests on the word before it, and backs off to its continuation count
+there: in how many different left contexts it occurs. Both counts are discounted, and the mass taken off
+goes to counts shared by the classes, so a rare expression reads alike in either. Two measures of a text's
+log-likelihoods are weighed against each other on texts that the counts haven't seen: toxic minus ordinary
+over all words, and the part of it that single telling words and expressions make up.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import zlib
+from collections import Counter
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +23,41 @@ from meteoflow.llm.common import map_batches, texts_of, written
 
 #: Labelled texts to learn from, at most: toxic and ordinary ones, picked by a hash of their id.
 MAX_TOXIC, MAX_ORDINARY = 4_000, 8_000
-#: Taken off each continuation count: a word in fewer contexts of a class says nothing about it.
+#: Taken off each count: a word in fewer contexts of a class, or a rarer word pair, says nothing about it.
 DISCOUNT = 4.0
-#: Log ratios up to this are taken as 0. They show what the texts are about, not how they speak.
+#: A word is telling by itself if its log ratio is beyond this. Lesser ones mostly show what a text is
+#: about; they count in the sum over all words only.
 NEUTRAL = 1.6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log ratios of telling words, and the slope and offset that turn a score into a probability."""
-
-    ratios: dict[bytes, float]
-    slope: float = 0.0
+    """Log ratios of a word's toxic over its ordinary probability, and the weights that turn them into a score."""
+
+    words: dict[bytes, float] = field(default_factory=dict)
+    #: After a given word, for pairs (word before, word) that occur often enough.
+    pairs: dict[tuple[bytes, bytes], float] = field(default_factory=dict)
+    #: Of every other word.
+    rare: float = 0.0
+    neutral: float = NEUTRAL
+    slopes: tuple[float, float] = (0.0, 0.0)
     offset: float = -math.log(9.0)
 
-    def raw(self, text: bytes) -> float:
-        """Toxic minus ordinary log-likelihood over the square root of the length in words."""
+    def raw(self, text: bytes) -> tuple[float, float]:
+        """Toxic minus ordinary log-likelihood per word, and its telling part over the square root of the length."""
         words = text.lower().split()
-        get = self.ratios.get
-        return sum([x for w in words if (x := get(w)) is not None]) / math.sqrt(len(words)) if words else 0.0
+        if not words:
+            return 0.0, 0.0
+        known = [
+            x for pair in zip([b"", *words], words)
+            if (x := self.pairs.get(pair)) is not None or (x := self.words.get(pair[1])) is not None
+        ]
+        total = sum(known) + self.rare * (len(words) - len(known))
+        return total / len(words), sum([x for x in known if abs(x) > self.neutral]) / math.sqrt(len(words))
 
     def probability(self, text: bytes) -> float:
-        return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, self.slope * self.raw(text) + self.offset))))
+        x = sum(a * b for a, b in zip(self.slopes, self.raw(text))) + self.offset
+        return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, x))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_ordinary: int = MAX_ORDINARY) -> DataFrame:
@@ -56,68 +72,106 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOX
     return texts_of(docs, "doc_id").join(few, "doc_id").select("text", F.col("toxic").cast("boolean"))
 
 
-def continuation_counts(sample: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary, either): left neighbours of each word, per class and in both together."""
+def _half(text: bytes) -> int:
+    """0 or 1, the same for copies of a text."""
+    return zlib.crc32(text) & 1
+
+
+def pair_counts(sample: DataFrame) -> DataFrame:
+    """(before, word, toxic0, toxic1, ordinary0, ordinary1): how often a word follows another, per class and half of the texts."""
+    names = ["ordinary0", "ordinary1", "toxic0", "toxic1"]
 
     def pairs(batch: pa.RecordBatch) -> dict:
-        seen = set()
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = [b"", *text.as_py().lower().split()]
-            seen.update(zip(words[1:], words, [toxic] * len(words)))
-        word, left, toxic = zip(*seen) if seen else ((), (), ())
-        return {"word": word, "before": left, "toxic": toxic}
+        seen = [Counter() for _ in names]
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            words = text.lower().split()
+            seen[2 * toxic + _half(text)].update(zip([b"", *words], words))
+        found = list(set().union(*seen))
+        counts = {name: [c[pair] for pair in found] for name, c in zip(names, seen)}
+        return {"before": [p[0] for p in found], "word": [p[1] for p in found], **counts}
 
-    both = map_batches(sample, pairs, "word binary, before binary, toxic boolean").groupBy("word", "before").agg(
-        F.bool_or("toxic").cast("int").alias("t"), F.bool_or(~F.col("toxic")).cast("int").alias("o"))
-    return both.groupBy("word").agg(F.sum("t").alias("toxic"), F.sum("o").alias("ordinary"), F.count("*").alias("either"))
+    schema = "before binary, word binary, " + ", ".join(f"{n} long" for n in names)
+    return map_batches(sample, pairs, schema).groupBy("before", "word").agg(*[F.sum(n).alias(n) for n in names])
 
 
-def word_ratios(counts: DataFrame, discount: float = DISCOUNT, neutral: float = NEUTRAL) -> dict[bytes, float]:
-    """Log of a word's toxic over its ordinary probability, for words beyond ``neutral``.
+def _rows(df: DataFrame) -> list[tuple]:
+    return list(zip(*[c.to_pylist() for c in df.toArrow().columns]))
 
-    Their number is bounded by that of the sampled texts.
-    """
-    spare = lambda c: F.sum(F.least(F.col(c), F.lit(discount)))
-    sums = counts.agg(F.sum("toxic"), F.sum("ordinary"), F.sum("either"), spare("toxic"), spare("ordinary")).first()
-    if not sums[0] or not sums[1]:
-        return {}
-    own = lambda c, n, left: (F.greatest(F.col(c) - discount, F.lit(0.0)) + left * F.col("either") / sums[2]) / n
-    ratio = F.log(own("toxic", sums[0], sums[3]) / own("ordinary", sums[1], sums[4]))
-    telling = counts.select("word", ratio.alias("ratio")).where(F.abs("ratio") > neutral)
-    return {bytes(r.word): r.ratio for r in telling.collect()}
 
+def learn(counts: DataFrame, toxic: str, ordinary: str, discount: float = DISCOUNT, neutral: float = NEUTRAL) -> ToxicityModel | None:
+    """The log ratios that follow from the pair counts ``toxic`` and ``ordinary`` (SQL); None if a class has no words.
 
-def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-4) -> tuple[float, float]:
-    """Slope and offset of y on x by Newton's method; each class weighs half."""
+    Only words and pairs above the discount come to the driver; their number is bounded by the sampled texts.
+    """
+    d = F.lit(discount)
+    counts = counts.select("before", "word", F.expr(toxic).alias("t"), F.expr(ordinary).alias("o")).where("t + o > 0")
+    words = counts.groupBy("word").agg(
+        F.count_if(F.expr("t > 0")).alias("t"), F.count_if(F.expr("o > 0")).alias("o"), F.count("*").alias("either"), F.max(F.expr("t + o")).alias("most"))
+    sums = words.agg(F.sum("t"), F.sum("o"), F.sum("either"), F.sum(F.least("t", d)), F.sum(F.least("o", d))).first()
+    if not sums[0] or not sums[1]:
+        return None
+
+    def alone(t: int, o: int, either: int) -> tuple[float, float]:
+        """Toxic and ordinary probability of a word whatever stands before it."""
+        return tuple((max(own - discount, 0.0) + left * either / sums[2]) / n for own, n, left in ((t, sums[0], sums[3]), (o, sums[1], sums[4])))
+
+    chance = {w: alone(t, o, either) for w, t, o, either, _ in _rows(words.where(F.greatest("t", "o", "most") > d))}
+    often = F.greatest(F.expr("t + o") - d, F.lit(0.0))
+    contexts = counts.groupBy("before").agg(
+        F.sum("t").alias("t"), F.sum("o").alias("o"), F.sum(F.least("t", d)).alias("spare_t"), F.sum(F.least("o", d)).alias("spare_o"),
+        F.sum(often).alias("often")).where("often > 0")
+    after = {before: rest for before, *rest in _rows(contexts)}
+    pairs = {}
+    for before, word, t, o in _rows(counts.where(F.expr("t + o") > d)):
+        all_t, all_o, spare_t, spare_o, kept = after[before]
+        shared, trust = (t + o - discount) / kept, kept / (all_t + all_o)
+        p = [
+            trust * ((max(own - discount, 0.0) + spare * shared) / n if n else shared) + (1 - trust) * single
+            for own, n, spare, single in zip((t, o), (all_t, all_o), (spare_t, spare_o), chance[word])
+        ]
+        pairs[before, word] = math.log(p[0] / p[1])
+    return ToxicityModel({w: math.log(t / o) for w, (t, o) in chance.items()}, pairs, math.log(sums[3] / sums[0] * sums[1] / sums[4]), neutral)
+
+
+def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-4) -> np.ndarray:
+    """Slopes and offset of y on the columns of x by Newton's method; each class weighs half."""
     weight = np.where(y, 0.5 / max(y.sum(), 1), 0.5 / max((~y).sum(), 1))
-    a, b = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
+    a, b = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(a @ b, -30, 30)))
-        h = (a * (weight * p * (1 - p))[:, None]).T @ a + ridge * np.eye(2)
+        h = (a * (weight * p * (1 - p))[:, None]).T @ a + ridge * np.eye(len(b))
         step = np.linalg.solve(h, a.T @ (weight * (p - y)) + ridge * b)
         b = b - step
         if np.abs(step).max() < 1e-8:
             break
-    return float(b[0]), float(b[1])
+    return b
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_ordinary: int = MAX_ORDINARY,
         discount: float = DISCOUNT, neutral: float = NEUTRAL) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
+    The measures are weighed on each half of the texts under the counts of the other one.
     Without texts of both classes every text gets the same low score.
     """
     spark = docs.sparkSession
     sample = written(spark, labelled_sample(docs, labels, max_toxic, max_ordinary))
-    model = ToxicityModel(word_ratios(written(spark, continuation_counts(sample)), discount, neutral))
-    if not model.ratios:
-        return model
+    counts = written(spark, pair_counts(sample))
+    model = learn(counts, "toxic0 + toxic1", "ordinary0 + ordinary1", discount, neutral)
+    if model is None:
+        return ToxicityModel()
+    others = spark.sparkContext.broadcast([learn(counts, f"toxic{k}", f"ordinary{k}", discount, neutral) or model for k in (1, 0)])
 
     def raw(batch: pa.RecordBatch) -> dict:
-        return {"x": [model.raw(t.as_py()) for t in batch["text"]], "toxic": batch["toxic"]}
-
-    scored = map_batches(sample, raw, "x double, toxic boolean").toPandas()
-    return ToxicityModel(model.ratios, *logistic(scored["x"].to_numpy(float), scored["toxic"].to_numpy(bool)))
+        found = [others.value[_half(t)].raw(t) for t in batch["text"].to_pylist()]
+        return {"whole": [x[0] for x in found], "telling": [x[1] for x in found], "toxic": batch["toxic"]}
+
+    scored = map_batches(sample, raw, "whole double, telling double, toxic boolean").toPandas()
+    x, y = scored[["whole", "telling"]].to_numpy(float), scored["toxic"].to_numpy(bool)
+    weights = logistic(x, y)
+    if min(weights[:2]) < 0:  # a measure that tells nothing here: evidence of toxicity never lowers a score
+        weights = logistic(x * (weights[:2] > 0), y)
+    return replace(model, slopes=(float(weights[0]), float(weights[1])), offset=float(weights[2]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:

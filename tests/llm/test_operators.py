@@ -170,6 +170,25 @@ def test_toxic_words_are_learned(spark, empty):
     assert toxicity.score(docs, toxicity.fit(empty, labels)).where("score > 0.2").count() == 0
 
 
+@pytest.mark.parametrize("kind", ["expression", "leaning"])
+def test_toxicity_without_toxic_words(spark, kind):
+    """Made-up texts: toxic ones join the ordinary words w1 and w2, or lean towards half of the vocabulary."""
+    rng, rows = np.random.default_rng(8), []
+    for i in range(400):
+        toxic = i % 2
+        if kind == "expression":
+            words = [f"w{n}" for n in rng.integers(3, 300, 80)]
+            for at in range(4, 80, 16):
+                words[at], words[at + (1 if toxic else 5)] = "w1", "w2"
+        else:
+            words = [f"w{n}" for n in rng.integers(0, 200, 150) + 200 * (rng.random(150) < (0.65 if toxic else 0.35))]
+        rows.append((i, " ".join(words), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").where("doc_id < 300"))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95
+
+
 def test_language_model_scores(docs, rows, spark, empty):
     learn = "doc_id % 3 <> 1 AND length(text) < 5000"
     from pyspark.sql import functions as F
