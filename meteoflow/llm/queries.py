@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import bpe_codec, line_dedup, lm_scoring, minhash_join, mixing, permutation_index, quality_outliers, sharding, suffix_dedup, toxicity
+from meteoflow.llm import (bpe_codec, fill_middle, line_dedup, lm_scoring, minhash_join, mixing, permutation_index, quality_outliers,
+                           quality_ranking, sharding, suffix_dedup, toxicity)
 
 #: Shards that the corpus is dealt over, all of the same weight.
 SHARDS = 24
@@ -86,3 +87,19 @@ def dedup_passages(spark: SparkSession, root: str) -> DataFrame:
     out = suffix_dedup.remove_repeats(_table(spark, root, "documents"))
     return out.select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from preferences between the labelled texts of two folds in three."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where(_remainder(3) != 1)
+    scored = quality_ranking.score(docs, quality_ranking.fit(docs, labels))
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    out = fill_middle.fill_middle(_table(spark, root, "documents"))
+    return out.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
