@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +28,8 @@ PATTERN = (
 )
 #: No token spans a border between a visible character and white space after it.
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Encoded chunks and pieces remembered by a worker (some 200 bytes each), and the longest worth remembering.
-REMEMBERED, REMEMBERED_PIECES, REMEMBERED_CHARS = 300_000, 1_000_000, 64
+#: Encoded chunks and pieces remembered by a worker (at most some 400 bytes each), and the longest worth remembering.
+REMEMBERED, REMEMBERED_PIECES, REMEMBERED_CHARS = 200_000, 500_000, 64
 #: Texts whose new pieces are merged together, and the leaf of a pair without a rank.
 TOGETHER, NONE = 500, 1 << 62
 
@@ -250,6 +251,28 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, key: str = "doc_id", path: str | None = None) -> DataFrame:
+    """(key, ids, decoded) of every row: its text's token ids, and the text that they decode to.
+
+    Both are made in one step, so a task holds one vocabulary. A null text reads as empty; repeated rows come out alike.
+    """
+    path, names = vocabulary(path), ["ids", "decoded"]
+    picked = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(path)
+        for whole in batches:
+            for start in range(0, whole.num_rows, TOGETHER):
+                some = whole.slice(start, TOGETHER)
+                texts = some["text"].to_pylist()
+                known.prepare(texts)
+                ids = [np.frombuffer(known.encode(text), np.int32) for text in texts]
+                made = [pa.array(ids, pa.list_(pa.int32())), pa.array([known.decode(i.tolist()) for i in ids], pa.string())]
+                yield pa.RecordBatch.from_arrays([some[key], *made], names=[key, *names])
+
+    return picked.mapInArrow(run, f"`{key}` {dict(picked.dtypes)[key]}, ids array<int>, decoded string")
+
+
 def encode_documents(docs: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
     """Replace the text of ``docs`` by its token ids in column ``ids``; every row stays."""
     return docs.withColumn(text, encode(F.col(text), path)).withColumnRenamed(text, "ids")

@@ -38,12 +38,10 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    ids = _table(spark, root, "documents").select("doc_id", bpe_codec.encode(F.col("text")).alias("ids"))
-    return ids.select(
+    out = bpe_codec.round_trip(_table(spark, root, "documents"))
+    return out.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

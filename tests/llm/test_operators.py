@@ -136,7 +136,9 @@ def test_bpe_columns_round_trip(docs, rows, empty):
     coded = docs.select("doc_id", bpe_codec.encode(docs.text).alias("ids"))
     back = coded.select("doc_id", bpe_codec.decode(coded.ids).alias("text")).collect()
     assert {r.doc_id: r.text for r in back} == {i: t or "" for i, t, *_ in rows}
-    assert bpe_codec.encode_documents(empty).count() == 0
+    both = {r.doc_id: (r.ids, r.decoded) for r in bpe_codec.round_trip(docs).collect()}
+    assert both == {r.doc_id: (r.ids, rows[r.doc_id][1] or "") for r in coded.collect()}
+    assert bpe_codec.encode_documents(empty).count() == bpe_codec.round_trip(empty).count() == 0
 
 
 def test_text_stats_of_odd_texts():
