@@ -87,17 +87,27 @@ def string_cell(c: str) -> str:
     return f"CASE WHEN {token_type(c)} = 'STRING' THEN try_variant_get({c}, '$', 'string') END"
 
 
-def value_kind(c: str) -> str:
+def written_cell(text: str, index: int) -> str:
+    """A cell of a JSON array as text: an integer keeps its digits, other numbers have a point or an exponent."""
+    return cell(f"from_json({text}, 'array<string>')", index)
+
+
+def value_kind(c: str, written: str | None = None) -> str:
     """Kind of a value token: float, int, string, null, nan or other.
 
     float is a finite number written with a fraction or exponent; nan covers
-    NaN and infinities (also an exponent too large for a double). An integer
-    beyond 64 bits is held as a decimal of 19 digits or more without a fraction.
+    NaN and infinities (also an exponent too large for a double). Variants hold
+    numbers of 19 digits or more alike whether they have a fraction or not, so
+    ``written`` (see ``written_cell``) decides on those. Without it they count as
+    integers up to 38 digits.
     """
     t = token_type(c)
     d = as_double(c)
+    long_number = f"{t} RLIKE '^DECIMAL.(19|[23][0-9]),0'"
+    if written is not None:
+        long_number = f"({long_number} OR {t} = 'DOUBLE') AND {written} RLIKE '^-?[0-9]+$'"
     return (
-        f"CASE WHEN {t} IN {INT_TYPES} OR {t} RLIKE '^DECIMAL.(19|[23][0-9]),0' THEN 'int' "
+        f"CASE WHEN {t} IN {INT_TYPES} OR {long_number} THEN 'int' "
         f"WHEN startswith({t}, 'DECIMAL') THEN 'float' "
         f"WHEN {t} = 'DOUBLE' THEN CASE WHEN isnan({d}) OR abs({d}) = double('infinity') THEN 'nan' ELSE 'float' END "
         f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'VOID' THEN 'null' ELSE 'other' END"

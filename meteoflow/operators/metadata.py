@@ -35,8 +35,8 @@ def _header_names(meta_headers: DataFrame, kind: str) -> DataFrame:
 def station_rows(station_meta_rows: DataFrame, meta_headers: DataFrame) -> DataFrame:
     """One row per station metadata row with typed attributes.
 
-    Names pair with cells up to the shorter length; ``has_<attr>`` says whether
-    the row names that attribute. Text attributes are kept as written; numbers
+    ``has_<attr>`` says whether the period's header names that attribute; a row
+    too short to hold it has null there. Text attributes are kept as written; numbers
     become doubles (2 and 2.0 alike), anything else null.
     """
     headers = _header_names(meta_headers, "meta1")
@@ -46,7 +46,7 @@ def station_rows(station_meta_rows: DataFrame, meta_headers: DataFrame) -> DataF
     cols = ["period", "row_pos", f"replace({J.as_text(J.cell('cells', 0))}, ' ', '') AS wsi"]
     for attr, header in STATION_ATTRIBUTES.items():
         pos = f"coalesce(array_position(names, '{header}'), 0)"
-        present = f"({pos} > 1 AND {pos} <= size(cells))"
+        present = f"({pos} > 1)"
         c = f"CASE WHEN {present} THEN try_element_at(cells, CAST({pos} AS INT)) END"
         value = J.as_text(c) if attr in TEXT_ATTRIBUTES else f"CASE WHEN {J.is_number(c)} THEN {J.as_double(c)} END"
         cols += [f"{value} AS {attr}", f"coalesce({present}, false) AS has_{attr}"]

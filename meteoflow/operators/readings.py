@@ -83,15 +83,15 @@ def good_landings(files: DataFrame, rows: DataFrame) -> DataFrame:
     return with_file_keys(landing_health(files, rows).where(F.col("reason").isNull()).drop("reason"))
 
 
-def typed_columns(cells: str) -> dict[str, str]:
-    """Reading columns (as expression text) from a row's cells.
+def typed_columns(cells: str, text: str | None = None) -> dict[str, str]:
+    """Reading columns (as expression text) from a row's cells, and its JSON ``text`` where it is at hand.
 
     Time, value and quality count from the end. Rows that are not arrays of at
     least six cells are ``bad_row``.
     """
     ok = f"({cells} IS NOT NULL AND size({cells}) >= 6)"
     value_cell = J.cell(cells, -3)
-    kind = f"CASE WHEN {ok} THEN {J.value_kind(value_cell)} ELSE 'bad_row' END"
+    kind = f"CASE WHEN {ok} THEN {J.value_kind(value_cell, text and J.written_cell(text, -3))} ELSE 'bad_row' END"
     ts_text = J.string_cell(J.cell(cells, -4))
     return {
         "element": f"CASE WHEN {ok} THEN {J.as_text(J.cell(cells, 1))} END",
@@ -102,15 +102,15 @@ def typed_columns(cells: str) -> dict[str, str]:
     }
 
 
-def with_typed_columns(df: DataFrame, cells: str, carry: list[str]) -> DataFrame:
+def with_typed_columns(df: DataFrame, cells: str, carry: list[str], text: str | None = None) -> DataFrame:
     """Append the typed reading columns, evaluating the JSON parse once per row.
 
     The typed values come out of a generator. Filters on them therefore stay
     above it and cannot be pushed down into the scan, where the optimizer would
     otherwise inline the parse once per reference.
     """
-    parsed = df.select(*carry, J.sql(cells).alias("_cells"))
-    return parsed.selectExpr(*carry, f"inline(array(named_struct({_named(typed_columns('_cells'))})))")
+    parsed = df.select(*carry, J.sql(cells).alias("_cells"), *([F.col(text).alias("_text")] if text else []))
+    return parsed.selectExpr(*carry, f"inline(array(named_struct({_named(typed_columns('_cells', text and '_text'))})))")
 
 
 def _named(cols: dict[str, str]) -> str:
@@ -167,7 +167,7 @@ def typed_readings(rows: DataFrame, files: DataFrame, keep: list[str] | None = N
     keep = keep or []
     joined = spread(join_landings(rows, files.select(*landing_keys(rows, files), "wsi", *keep), bound), rows,
                     bound.volume if bound is not None else None)
-    return with_typed_columns(joined, J.text_cells("row_json"), ["file_id", "row_pos", "wsi", *keep])
+    return with_typed_columns(joined, J.text_cells("row_json"), ["file_id", "row_pos", "wsi", *keep], "row_json")
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:

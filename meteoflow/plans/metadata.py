@@ -257,7 +257,7 @@ def snapshot_documents(t: Tables) -> DataFrame:
 
 
 def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot documents (write them with ``meteoflow.sinks.files.write_documents``)."""
+    """The snapshot documents (write them with ``meteoflow.sinks.tables.write_documents``)."""
     return snapshot_documents(Tables(spark, root))
 
 
@@ -268,7 +268,7 @@ _ATTR_SQL = {"gh_id": "GH_ID", "full_name": "FULL_NAME", "x": "GEOGR1", "y": "GE
 def _station_attr_sql(col: str, header: str) -> str:
     pos = f"coalesce(list_position(names, '{header}'), 0)"
     path = f"'$[' || ({pos} - 1) || ']'"
-    present = f"({pos} > 1 AND {pos} <= json_array_length(j))"
+    present = f"({pos} > 1)"
     if col in ("gh_id", "full_name"):
         value = f"CASE WHEN {present} THEN j->>({path}) END"
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions import timefn as T
+from meteoflow.operators.readings import good_landings, rows_of
 from meteoflow.plans import dimensions as D
 from meteoflow.operators.ranking import global_positions
 from meteoflow.plans import ingest as I
@@ -58,8 +59,10 @@ def run_hourly_ingest(spark: SparkSession, root: str, store: str, quarantine: st
     work_dir(spark)
     t = Tables(spark, root)
     files = I.hourly_files(t, as_of)
-    bad = R.bad_landings(t, files).select("file_id", "as_of", "folder", "file_name", "reason", "n_rows")
-    W.write_quarantine(bad, quarantine, "as_of")
+    bad = R.bad_landings(t, files).select("file_id", "folder", "file_name", "reason", "n_rows")
+    run = as_of or files.agg(F.max("as_of").cast("string")).first()[0]
+    if run is not None:
+        W.write_quarantine(bad, quarantine, "as_of", run)
     ps = PointStore(spark, store)
     points = I.hourly_ingest(spark, root, as_of).withColumn("cadence", F.lit("10M")).withColumn("month", T.month_key(F.col("ts")))
     points = points.join(ps.reloaded_months(), ["month", "cadence"], "left_anti").drop("month").checkpoint()
@@ -101,10 +104,10 @@ def run_monthly_reload(spark: SparkSession, root: str, store: str, quarantine: s
     """Replace a month of 10-minute points with validated readings, only when the month is complete.
 
     Complete means that the listing gate is ready, every listed file of the
-    folder has been fetched, and the load has points in the month. Otherwise
+    folder has a whole landing, and the load has points in the month. Otherwise
     the store stays as it is and the result is False.
 
-    Points inside the month replace the month's 10M partitions; points outside
+    Points inside the month replace its 10M points in one commit; points outside
     it (files also hold neighbouring readings) are upserted.
     """
     work_dir(spark)
@@ -113,18 +116,18 @@ def run_monthly_reload(spark: SparkSession, root: str, store: str, quarantine: s
         month = I._latest_month(t).collect()[0]["month"]
     if not MF.month_ready(spark, root, "10min", month):
         return False
-    pending = MF.pending(MF.manifest(t.listing_pages), t.landed_files)
+    files = I.month_files(t, "10min", month)
+    whole = good_landings(files, rows_of(t.reading_rows, files))
+    pending = MF.pending(MF.manifest(t.listing_pages), whole)
     if not pending.where(F.col("folder_url").endswith(f"10min/{month}/")).isEmpty():
         return False
-    files = I.month_files(t, "10min", month)
     bad = R.bad_landings(t, files).select("file_id", "folder", "file_name", "reason", "n_rows")
-    W.write_quarantine(bad.withColumn("reload_month", F.lit(month)), quarantine, "reload_month")
+    W.write_quarantine(bad, quarantine, "reload_month", month)
     points = I.monthly_reload(spark, root, month).checkpoint()
     if points.where(T.month_key(F.col("ts")) == month).isEmpty():
         return False
     ps = PointStore(spark, store)
-    ps.replace_month(points, month, "10M")
-    ps.mark_reloaded(month, "10M")
+    ps.replace_months(points, [(month, "10M")])
     ps.upsert(points.where(T.month_key(F.col("ts")) != month))
     return True
 

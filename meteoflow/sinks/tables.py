@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_quarantine(bad: DataFrame, path: str, by: str) -> None:
-    """Write quarantined landings partitioned by ``by``; rerunning a run replaces its partition."""
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
+def write_quarantine(bad: DataFrame, path: str, by: str, run: str) -> None:
+    """Write the quarantined landings of a run to the partition ``by=run``.
+
+    Rerunning the run replaces them all, also when none is left.
+    """
+    folder = f"{by}={escape_path_name(bad.sparkSession, run)}"
+    bad.drop(by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
+def escape_path_name(spark: SparkSession, value: str) -> str:
+    """A partition value as Spark writes it in folder names (``:`` and others are escaped)."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

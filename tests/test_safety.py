@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.functions import tokens as J
-from meteoflow.plans import ingest, pipelines, reports
+from meteoflow.plans import ingest, metadata, pipelines, reports
 from meteoflow.sinks.store import PointStore
+from meteoflow.sinks.tables import write_quarantine
 
 SERVICE = "https://service.example/"
 HEADER = "station,element,time,value,flag,quality"
@@ -47,13 +48,34 @@ def test_a_month_is_replaced_only_when_all_its_files_are_there(spark, make_table
     assert sorted(r.value for r in store.read().collect()) == ([7.5, 7.5] if replaced else [1.5])
 
 
+def test_a_truncated_file_stops_the_reload_until_it_arrives_whole(spark, make_tables, tmp_path):
+    landed = [landing(i, "10min/202401", n) for i, n in enumerate(FILES, 1)]
+    rows = [reading(1, 0, "2024-01-05T10:00:00", 7.5), reading(2, 0, "2024-01-05T10:00:00", 8.5), (2, 1, '["x","T","2024-01')]
+    root = make_tables(landed_files=landed, reading_rows=rows, listing_pages=[listing(*FILES)], station_registry=STATIONS)
+    args = (str(tmp_path / "store"), str(tmp_path / "bad"), "202401")
+    assert not pipelines.run_monthly_reload(spark, root, *args)
+    again = make_tables(landed_files=[*landed, landing(3, "10min/202401", FILES[1])], reading_rows=[*rows, reading(3, 0, "2024-01-05T10:00:00", 9.5)],
+                        listing_pages=[listing(*FILES)], station_registry=STATIONS)
+    assert pipelines.run_monthly_reload(spark, again, *args)
+    assert sorted(r.value for r in PointStore(spark, args[0]).read().collect()) == [7.5, 9.5]
+
+
+def test_a_rerun_clears_the_quarantine_of_its_run(spark, tmp_path):
+    bad = spark.createDataFrame([(1, "truncated")], "file_id long, reason string")
+    path = str(tmp_path / "bad")
+    write_quarantine(bad, path, "as_of", "2024-01-31 11:30:00")
+    write_quarantine(bad, path, "as_of", "2024-01-31 12:30:00")
+    write_quarantine(bad.limit(0), path, "as_of", "2024-01-31 11:30:00")
+    assert [str(r.as_of) for r in spark.read.parquet(path).collect()] == ["2024-01-31 12:30:00"]
+
+
 def test_replayed_hours_leave_a_reloaded_month_alone_and_resume(spark, make_tables, tmp_path):
     polls = [landing(10, "10min/now", "10m-A-1-20240131.json", as_of="2024-01-31 11:30:00"),
              landing(11, "10min/now", "10m-A-1-20240201.json", as_of="2024-02-01 11:30:00")]
     rows = [reading(10, 0, "2024-01-31T10:10:00", 1.5), reading(11, 0, "2024-02-01T10:10:00", 2.5)]
     root = make_tables(landed_files=polls, reading_rows=rows, station_registry=STATIONS)
     store = PointStore(spark, str(tmp_path / "store"))
-    store.mark_reloaded("202401", "10M")
+    store.replace_months(store.read(), [("202401", "10M")])
     args = (spark, root, store.path, str(tmp_path / "bad"), str(tmp_path / "runs"))
     assert [pipelines.run_backlog(*args), pipelines.run_backlog(*args)] == [2, 0]
     assert [(r.gh_id, r.value) for r in store.read().collect()] == [("G1", 2.5)]
@@ -74,6 +96,22 @@ def test_long_integers_are_integers(spark):
     assert tuple(kinds) == ("float", "int", "int", "float", "float")
 
 
+def test_long_values_are_typed_by_how_they_are_written(spark, make_tables):
+    values = ["1234567890123456789.0", "12345678901234567890", "1" * 45, "1" * 45 + ".5", "1e30", "7.0"]
+    root = make_tables(landed_files=[landing(1, "10min/202401", FILES[0])], reading_rows=[reading(1, i, "2024-01-05T10:00:00", v) for i, v in enumerate(values)])
+    found = {r.row_pos: r.value_kind for r in reports.parse_readings(spark, root).collect()}
+    assert [found[i] for i in range(6)] == ["float", "int", "int", "float", "float", "float"]
+
+
+def test_a_short_row_has_null_where_its_header_has_a_name(spark, make_tables):
+    root = make_tables(
+        station_meta_rows=[("202401", 0, '["A-1","G1","One",1.0,2.0,3.0]'), ("202402", 0, '["A-1","G1","One",1.5]')],
+        sensor_meta_rows=[(p, 0, '["10M","A-1","T","Air","C",2.0,"x"]') for p in ("202401", "202402")],
+        meta_headers=[(p, "meta1", "WSI,GH_ID,FULL_NAME,GEOGR1,GEOGR2,ELEVATION") for p in ("202401", "202402")])
+    merged = metadata.metadata_history_merge_stations(spark, root).first()
+    assert (merged.x, merged.y, merged.elevation) == (1.5, None, None)
+
+
 def test_copies_are_compared_row_by_row(spark, make_tables):
     landed = [landing(i, "10min/202401", FILES[i > 2]) for i in (1, 2, 3, 4)]
     rows = [(1, 0, "[1]"), (1, 0, "[1]"), (2, 0, "[1]"), (3, 0, "[2]"), (4, 0, "[2]")]

@@ -38,16 +38,28 @@ def test_replace_month_clears_untouched_days_and_keeps_others(spark, tmp_path):
         ("DLY", "SRA", "A1", _utc(2024, 1, 20), 9.0),
         ("10M", "T", "A1", _utc(2024, 2, 1), 3.0),
     ], schema))
-    store.replace_month(spark.createDataFrame([("10M", "T", "A1", _utc(2024, 1, 15, 10), 7.0)], schema), "202401", "10M")
+    new = spark.createDataFrame([("10M", "T", "A1", _utc(2024, 1, 15, 10), 7.0)], schema)
+    before = _rows(store)
+    editions = store.stage_months(new, [("202401", "10M")])
+    assert _rows(store) == before  # a run that stops here leaves the old month
+    store.commit(editions, reloaded=True)
     got = _rows(store)
     assert ("10M", "T", "A1", "2024-01-20T00:00:00", 2.0) not in got
     assert ("10M", "T", "A1", "2024-01-15T10:00:00", 7.0) in got
     assert ("DLY", "SRA", "A1", "2024-01-20T00:00:00", 9.0) in got
     assert ("10M", "T", "A1", "2023-12-31T23:50:00", 0.5) in got and len(got) == 4
+    assert [tuple(r) for r in store.reloaded_months().collect()] == [("202401", "10M")]
+    store.upsert(new.selectExpr("cadence", "element", "gh_id", "ts + INTERVAL 1 DAY AS ts", "value"))
+    assert len(_rows(store)) == 5
+    store.delete_month("202401")
+    assert store.reloaded_months().isEmpty()  # later loads may fill the month again
+    store.upsert(new)
+    got = _rows(store)
+    assert sorted(r[3][:10] for r in got) == ["2023-12-31", "2024-01-15", "2024-02-01"]
     # December works like any other month and removes nothing of January
     store.delete_month("202312")
     got = _rows(store)
-    assert len(got) == 3 and all(not r[3].startswith("2023-12") for r in got)
+    assert len(got) == 2 and all(not r[3].startswith("2023-12") for r in got)
 
 
 def test_hourly_pipeline_rerun_changes_nothing(spark, small_dir, tmp_path):
