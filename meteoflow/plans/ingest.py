@@ -48,15 +48,18 @@ def month_files(t: Tables, kind: str, month: str | None = None) -> DataFrame:
     return folders.where(F.col("folder") == F.lit(f"{kind}/{month}"))
 
 
-def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None = None, since: DataFrame | None = None) -> DataFrame:
     """Readings an hourly run loads: float values inside the run's window, known stations.
 
-    Stations are known from ``registry``, by default the stored one.
+    Stations are known from ``registry``, by default the stored one. ``since`` (station_id, since)
+    names stations that are known only to polls from that time on.
 
     Quality is not checked. Each landing is cut to the window of its own poll.
     """
     rows = t.reading_rows
     good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry if registry is None else registry)
+    if since is not None:
+        good = good.join(since, "station_id", "left").where("since IS NULL OR as_of >= since")
     readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(files))
     return readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
 

@@ -29,14 +29,16 @@ ROWS_PER_META_FILE = 1 << 24
 def opened(fetched: DataFrame) -> DataFrame:
     """Fetched files (``body`` as text) as landings, with ``rows`` as an array of variants.
 
-    ``reason`` is null for a good file, else http_status, empty, truncated (not one whole JSON
-    document) or not_envelope. A bad file has no header and no rows.
+    ``reason`` is null for a good file, else http_status, empty (also of white space alone), truncated (not one
+    whole JSON document) or not_envelope. A bad file has no header and no rows. Files of month folders need no ``as_of``.
     """
+    if "as_of" not in fetched.columns:
+        fetched = fetched.withColumn("as_of", F.lit(None).cast("timestamp"))
     whole = F.expr(f"CASE WHEN status = 200 AND {J.json_is_valid('body')} THEN from_json(body, '{ENVELOPE}').data.data END")
     files = fetched.withColumn("envelope", whole).selectExpr(
         "*", "octet_length(body) AS n_bytes",
         f"{J.string_cell('envelope.header')} AS _header", f"{J.as_cells('envelope.values')} AS _rows",
-        f"CASE WHEN status <> 200 THEN 'http_status' WHEN coalesce(octet_length(body), 0) = 0 THEN 'empty' "
+        f"CASE WHEN status <> 200 THEN 'http_status' WHEN NOT coalesce(body RLIKE '[^ \\\\t\\\\n\\\\r]', false) THEN 'empty' "
         f"WHEN NOT {J.json_is_valid('body')} THEN 'truncated' END AS _early")
     poll = "concat(replace(folder, '/', '-'), coalesce(date_format(as_of, \"-yyyyMMdd'T'HHmm\"), ''))"
     return files.withColumn(
@@ -112,6 +114,26 @@ def landed_readings(spark: SparkSession, out: str) -> DataFrame:
     return typed_readings(spark.read.schema(ROWS).parquet(f"{out}/reading_rows.parquet"), files).select(*READING_COLUMNS)
 
 
+def quarantined(fetched: DataFrame) -> DataFrame:
+    """Files that can't be landed, each with its reason and the good file that has come in its place since.
+
+    ``replaced_by`` is the first good file of the same url and poll that was fetched later. Without one the file must
+    be fetched again. Metadata files of one name may hold different stations, so nothing replaces them.
+    """
+    files = opened(fetched).select("file_id", "folder", "file_name", "url", "as_of", "fetched_at", "reason")
+    good = files.where("reason IS NULL AND NOT file_name RLIKE '^meta[12]-'").selectExpr("url AS _url", "as_of AS _as_of", "fetched_at AS _at", "file_id AS _id")
+    later = (F.col("url") == F.col("_url")) & F.col("as_of").eqNullSafe(F.col("_as_of")) & F.expr("struct(_at, _id) > struct(fetched_at, file_id)")
+    reason = F.when(F.col("reason") == "truncated", "not_json").otherwise(F.col("reason")).alias("reason")
+    return files.where("reason IS NOT NULL").join(good, later, "left").groupBy("file_id", "folder", "file_name", "as_of", reason).agg(F.min_by("_id", F.struct("_at", "_id")).alias("replaced_by"))
+
+
+def fetched_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Freshly fetched files that can't be landed, of the hourly polls and of the month folders."""
+    use_utc(spark)
+    tables = [quarantined(spark.read.parquet(f"{root}/{name}.parquet")).select(F.lit(name).alias("source_table"), "*") for name in ("incoming_files", "month_files")]
+    return tables[0].unionByName(tables[1])
+
+
 def land_fetched_files(spark: SparkSession, root: str) -> DataFrame:
     """Land the stored fetched files in a fresh folder and return their typed readings."""
     out = f"{work_dir(spark)}/landed-{uuid.uuid4().hex}"

@@ -41,7 +41,11 @@ def listing_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def readiness_gate(spark: SparkSession, root: str) -> DataFrame:
     """Whether each monthly folder has published its month completely."""
-    pages = Tables(spark, root).listing_pages
+    return gate(Tables(spark, root).listing_pages)
+
+
+def gate(pages: DataFrame) -> DataFrame:
+    """The readiness of the monthly folders that listing pages show: files, foreign files and failed pages."""
     listed = manifest(pages)
     folders = pages.select(
         "folder_url", F.regexp_extract(F.col("folder_url"), MONTH_FOLDER_URL, 2).alias("month"), "status"

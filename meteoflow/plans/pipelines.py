@@ -6,9 +6,7 @@ a quarantine path. Reruns leave the store unchanged.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +27,6 @@ from meteoflow.sinks.store import PointStore
 from meteoflow.sources.fetch import fetch
 from meteoflow.sources.tables import Tables, path_exists
 
-log = logging.getLogger(__name__)
-
 
 def run_fetch_and_land(spark: SparkSession, root: str, out: str, as_of: str | None = None,
                        opener: Callable[[str], tuple[int, bytes | None]] | None = None) -> None:
@@ -87,19 +83,6 @@ def run_backlog(spark: SparkSession, root: str, store: str, quarantine: str, run
     return len(due)
 
 
-def run_scheduled_hour(spark: SparkSession, root: str, store: str, quarantine: str, now: datetime) -> int:
-    """The hourly schedule: refresh the registries when due, then load the latest run.
-
-    A refresh that fails is logged, and the load goes on with the stored registries.
-    """
-    if spark.range(1).select(T.refresh_due(F.lit(now))).first()[0]:
-        try:
-            run_refresh(spark, root)
-        except Exception:
-            log.exception("the monthly registry refresh failed; loading with the stored registries")
-    return run_hourly_ingest(spark, root, store, quarantine)
-
-
 def run_monthly_reload(spark: SparkSession, root: str, store: str, quarantine: str, month: str | None = None) -> bool:
     """Replace a month of 10-minute points with validated readings, only when the month is complete.
 

@@ -100,15 +100,18 @@ class PointStore:
             return self.spark.createDataFrame([], POINT_SCHEMA + (f", {self.extra}" if self.extra else ""))
         return self._stored().select(*KEY, *self.carried)
 
-    def upsert(self, points: DataFrame) -> None:
-        """Merge points into the partitions they touch; a repeated key takes the new value."""
+    def upsert(self, points: DataFrame, newest: str | None = None) -> None:
+        """Merge points into the partitions they touch; a repeated key takes the new value.
+
+        With ``newest``, one of the extra columns, a stored point that is ahead of the new one there stays.
+        """
         work_dir(self.spark)
         merged = new = self._with_partitions(points).withColumn("_new", F.lit(1)).checkpoint()  # read twice below
         if path_exists(self.spark, self.path):
             touched = new.select("month", "cadence", "day").distinct()
             old = self._stored().join(touched, ["month", "cadence", "day"], "left_semi")
             merged = old.select(*KEY, *self.carried, "month", "day", F.lit(0).alias("_new")).unionByName(new)
-        won = merged.groupBy(*KEY).agg(F.max_by(F.struct(*self.carried), "_new").alias("won")).select(*KEY, "won.*")
+        won = merged.groupBy(*KEY).agg(F.max_by(F.struct(*self.carried), F.struct(*([newest] if newest else []), "_new")).alias("won")).select(*KEY, "won.*")
         self._write(self._with_partitions(won).withColumn("edition", self._current()).checkpoint())
 
     def replace_months(self, points: DataFrame, months: Iterable[tuple[str, str]], reloaded: bool = True) -> None:
