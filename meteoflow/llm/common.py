@@ -53,3 +53,14 @@ def written(spark: SparkSession, df: DataFrame) -> DataFrame:
     path = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` as a written table in buckets of ``key``: joins and groupings by it no longer move its rows.
+
+    There are as many buckets as the session has shuffle partitions.
+    """
+    spark, name = df.sparkSession, f"corpus_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, key).write.bucketBy(n, key).option("path", f"{work_dir(spark)}/{name}").saveAsTable(name)
+    return spark.table(name)

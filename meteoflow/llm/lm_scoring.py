@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.common import as_batch, map_batches, written
+from meteoflow.llm.common import as_batch, bucketed, map_batches, written
 from meteoflow.llm.minhash_join import WordHashes
 
 #: Longest context in words.
@@ -33,8 +33,8 @@ PRIOR = 4.0
 ADDED = 0.1
 #: Tokens in a block (a longer text is a block of its own), and blocks for each partition of keys.
 BLOCK_TOKENS, BLOCKS_PER_PART = 250_000, 8
-#: Bits that tell the keys of one partition apart. Partitions hold equally many keys at any size of the corpus,
-#: a few million, so one key in some 200,000 shares its sum with another.
+#: Bits that tell the word sequences of one partition apart. Partitions hold equally many at any size of the corpus,
+#: a few million, so one in some 200,000 shares its sum with another. Single words keep all bits of their hash.
 KEY_BITS = 40
 #: For each round, the type of the parts that blocks send and of the answers they get.
 ROUNDS = {"counts": (np.int64, np.int64), "retained": (np.float32, np.bool_)}
@@ -110,7 +110,7 @@ class Block:
     texts, and ``retained[d]`` whether the context one word longer is a state of the tree.
     """
 
-    def __init__(self, row: dict, total: int):
+    def __init__(self, row: dict, total: int, bits: int):
         sizes = np.asarray(row["sizes"], np.int64)
         self.starts = np.cumsum(sizes) - sizes
         self.place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
@@ -119,6 +119,7 @@ class Block:
         for _ in range(DEPTH):
             self.grams.append(mixed(self.before(self.grams[-1]), self.grams[0]))
         self.counts, self.retained, self.total = [], [], max(total, 1)
+        self.word = np.uint64(1 << (63 - bits))  # set in keys of single words, so they sort last in their partition
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of the preceding token."""
@@ -143,12 +144,12 @@ class Block:
 
     def questions(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """What to add up next, first the counts and then the divergences: the tokens of each depth, the
-        distinct keys, their values, and the place of each token's key. Keys of single words are odd."""
+        distinct keys, their values, and the place of each token's key."""
         if not self.counts:
             places = [np.flatnonzero(self.place >= d) for d in range(DEPTH + 1)]
-            asked = [(at, self.grams[d][at] & ~np.uint64(1) | np.uint64(not d), self.train[at]) for d, at in enumerate(places)]
+            asked = [(at, self.grams[d][at] & ~self.word | self.word * np.uint64(not d), self.train[at]) for d, at in enumerate(places)]
         else:
-            asked = [self.divergence(d) for d in range(1, DEPTH + 1)]
+            asked = [(at, keys & ~self.word, part) for at, keys, part in (self.divergence(d) for d in range(1, DEPTH + 1))]
         tokens, keys, values = zip(*asked)
         keys, place = np.unique(np.concatenate(keys), return_inverse=True)
         return list(tokens), keys, np.bincount(place, np.concatenate(values), len(keys)), place
@@ -169,12 +170,12 @@ class Block:
         return np.log10(alone), np.log10(p)
 
 
-def restored(batch: pa.RecordBatch, total: int) -> Iterator[tuple[dict, Block]]:
+def restored(batch: pa.RecordBatch, total: int, bits: int) -> Iterator[tuple[dict, Block]]:
     """Each block of the batch with the answers it got so far taken in."""
     for i in range(batch.num_rows):
         row = {c: batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("learned", "sizes")}
         row |= {c: batch[c][i].as_py() for c in ("words", "tokens")}
-        block = Block(row, total)
+        block = Block(row, total, bits)
         for answers, (_, kind) in ROUNDS.items():
             if answers in batch.schema.names:
                 block.learn(np.concatenate([np.zeros(0, kind), *(unpacked(x, kind) for x in batch[answers][i].as_py())]))
@@ -184,34 +185,37 @@ def restored(batch: pa.RecordBatch, total: int) -> Iterator[tuple[dict, Block]]:
 def added_up(asked: pa.Table, name: str) -> pa.Table:
     """Answer the keys of each block from their values in all blocks, and count the distinct words with any."""
     sent, answer = ROUNDS[name]
-    keys = [unpacked_keys(x.as_py()) for x in asked["keys"]]
+    word = np.uint64(1 << 63)
+    keys = [np.concatenate([unpacked_keys(x.as_py()), unpacked_keys(w.as_py()) | word]) for x, w in zip(asked["keys"], asked["words"])]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(place, np.concatenate([unpacked(x.as_py(), sent) for x in asked["values"]]), len(distinct))
     found = (sums >= DIVERGENCE if answer is np.bool_ else sums.astype(answer))[place]
     totals = [packed(x) for x in np.split(found, np.cumsum([len(k) for k in keys])[:-1])]
     first = np.zeros(len(keys), np.int64)
-    first[0] = np.count_nonzero((sums > 0) & (distinct & 1 == 1))
+    first[0] = np.count_nonzero((sums > 0) & (distinct >= word))
     return pa.table({"block": asked["block"], "part": asked["part"], "totals": pa.array(totals, pa.binary()), "present": first})
 
 
 def answered(state: DataFrame, name: str, total: int, bits: int) -> tuple[DataFrame, int]:
     """``state`` with the answers that its blocks ask for next in column ``name``, and the number of distinct words."""
-    cut = np.uint64(max(64 - bits - KEY_BITS, 0))
+    cut, width = np.uint64(max(63 - bits - KEY_BITS, 0)), np.uint64((1 << (63 - bits)) - 1)
 
     def send(batch: pa.RecordBatch) -> dict:
-        out = {"block": [], "part": [], "keys": [], "values": []}
-        for row, block in restored(batch, total):
+        out = {"block": [], "part": [], "keys": [], "words": [], "values": []}
+        for row, block in restored(batch, total, bits):
             _, keys, values, _ = block.questions()
             parts, first = np.unique(keys >> np.uint64(64 - bits), return_index=True)
             out["block"] += [row["block"]] * len(parts)
             out["part"] += parts.tolist()
             if len(keys):
-                short = keys >> cut & ~np.uint64(1) | keys & np.uint64(1)
-                out["keys"] += map(packed_keys, np.split(short, first[1:]))
+                for own in np.split(keys, first[1:]):
+                    longer = len(own) - np.count_nonzero(own & block.word)
+                    out["keys"].append(packed_keys((own[:longer] & width) >> cut))
+                    out["words"].append(packed_keys(own[longer:] & width))
                 out["values"] += map(packed, np.split(values.astype(ROUNDS[name][0]), first[1:]))
         return out
 
-    sent = map_batches(state, send, "block long, part long, keys binary, values binary")
+    sent = map_batches(state, send, "block long, part long, keys binary, words binary, values binary")
     totals = written(state.sparkSession, sent.groupBy("part").applyInArrow(lambda asked: added_up(asked, name), "block long, part long, totals binary, present long"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"]
     joined = state.join(totals.groupBy("block").agg(in_order.alias("got")), "block", "left")
@@ -226,7 +230,7 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
     their smoothed frequency. Both learn from the rows where ``train`` holds (null: not). A null or
     empty text is just the end. Repeated rows are scored each.
     """
-    texts = written(docs.sparkSession, blocks(docs, train, key))
+    texts = bucketed(blocks(docs, train, key), "block")  # joined with answers three times
     sizes = texts.select(F.expr("aggregate(zip_with(learned, sizes, (l, s) -> if(l, s, 0)), 0L, (a, x) -> a + x)").alias("n"))
     total, count = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(count // BLOCKS_PER_PART, 1).bit_length()
@@ -235,7 +239,7 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id") -> DataFrame:
 
     def rate(batch: pa.RecordBatch) -> dict:
         out = {c: [] for c in ("names", "learned", "n_tokens", "n_known", "base_score", "score")}
-        for row, block in restored(batch, total):
+        for row, block in restored(batch, total, bits):
             alone, best = block.scores(distinct)
             sums = lambda x: np.add.reduceat(x, block.starts)
             for c, x in zip(out, (row["names"], row["learned"], row["sizes"], sums((block.counts[0] > 0).astype(np.int64)), sums(alone), sums(best))):
