@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from meteoflow.llm.common import set_aside
+
 #: The split pattern of the vocabulary, with white space spelled out as Unicode defines it.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 PATTERN = (
@@ -275,4 +277,5 @@ def round_trip(docs: DataFrame, key: str = "doc_id", path: str | None = None) ->
 
 def encode_documents(docs: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
     """Replace the text of ``docs`` by its token ids in column ``ids``; every row stays."""
-    return docs.withColumn(text, encode(F.col(text), path)).withColumnRenamed(text, "ids")
+    docs, named = set_aside(docs, text)
+    return named(docs.withColumn(text, encode(F.col(text), path)).withColumnRenamed(text, "ids"))

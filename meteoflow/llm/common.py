@@ -21,6 +21,21 @@ def texts_of(df: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     return picked.where(F.col(keys[0]).isNotNull()) if keys else picked
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with all columns but ``used`` under reserved names, and a function that gives them their names back.
+
+    So they can't clash with the working columns of an operator. A column that its result has itself takes the
+    place of one of that name.
+    """
+    hidden = {c: f"_aside_{i}" for i, c in enumerate(df.columns) if c not in used}
+
+    def back(out: DataFrame) -> DataFrame:
+        made = {c for c in out.columns if c in hidden}
+        return out.drop(*[hidden[c] for c in made]).withColumnsRenamed({h: c for c, h in hidden.items() if c not in made})
+
+    return df.withColumnsRenamed(hidden), back
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch; it returns the columns of ``schema`` as a dict of arrays or lists."""
     from pyspark.sql.pandas.types import to_arrow_schema

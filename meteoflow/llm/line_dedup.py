@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from meteoflow.llm.common import map_batches, texts_of
+from meteoflow.llm.common import map_batches, set_aside, texts_of
 from meteoflow.session import work_dir
 
 #: A line counts from this many characters on, and is dropped from this many documents on.
@@ -145,7 +145,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
     edges = lines.mapInArrow(_edges, "part int, hashes long, first array<long>, n_first long, last array<long>, n_last long")
     beside = around([e.asDict() for e in edges.collect()])  # a row per partition
     lost = lines.mapInArrow(_later_copies(beside, min_docs), "doc_id long, body long, pos int")
-    grouped = lost.groupBy("doc_id", "body").agg(F.collect_list("pos").alias("dropped"))
+    grouped = lost.groupBy("doc_id", "body").agg(F.collect_set("pos").alias("dropped"))
     return map_batches(grouped, _bitmaps, "doc_id long, body long, n_dropped long, keep binary")
 
 
@@ -171,11 +171,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     Every row stays, in any case with a text (null becomes empty). Rows without a doc_id keep their
     whole text and count for nothing. Rows that repeat a doc_id count as one document.
     """
+    docs, named = set_aside(docs, "doc_id", "text")
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_body", F.xxhash64("text"))
     bitmaps = keep_bitmaps(texts_of(docs.withColumnRenamed("_body", "body"), "doc_id", "body"), min_chars, min_docs)
     bitmaps = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("body").alias("_of"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
     joined = docs.join(bitmaps.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.col("_body") == F.col("_of")), "left")
-    return (
+    return named(
         joined.withColumn("text", kept_text(F.col("text"), F.col("_keep")))
         .withColumn("_dropped", F.coalesce("_dropped", F.lit(0).cast("long")))
         .drop("_doc", "_of", "_keep", "_body")

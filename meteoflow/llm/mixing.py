@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.llm.common import set_aside
 from meteoflow.session import work_dir
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -97,6 +98,7 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, flatten: float
     Draws hash the key, so a rerun picks the same documents. A column ``topic`` is used if there is
     one. Documents without a token weigh nothing and aren't drawn.
     """
+    docs, named = set_aside(docs, key, "text", *DIMENSIONS)
     if "topic" not in docs.columns:
         docs = docs.withColumn("topic", topic_of())
     docs = docs.withColumn("n_tokens", token_count())
@@ -110,7 +112,7 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, flatten: float
         cells = F.broadcast(cells)
     same = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS]
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    return (
+    return named(
         docs.join(cells, same[0] & same[1] & same[2])
         .drop(*[f"_{d}" for d in DIMENSIONS])
         .withColumn("n_reads", F.when(F.col("n_tokens") > 0, F.floor(F.col("weight") + draw)).otherwise(0).cast("long"))
