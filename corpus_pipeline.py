@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm import bpe_codec, line_dedup, minhash_join, mixing, quality_outliers
+from meteoflow.llm.common import set_aside, written
 from meteoflow.session import work_dir
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``."""
-    return docs.join(chosen.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+def _only(docs: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``chosen``, without it."""
+    return docs.join(chosen.select(key).distinct().hint("shuffle_hash"), key, "left_semi").drop(key)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, quality_outliers.judge(docs).where("kept"))
+    """Documents that pass the quality rules.
+
+    Each row is judged by what it holds, also one without a doc_id or one that shares its doc_id with another text.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("lang", "source", "text")]
+    rows = docs.withColumn("_row", F.sha2(F.concat_ws("\1", *parts), 256))
+    return _only(rows, quality_outliers.judge(rows, key="_row").where("kept"), "_row")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +40,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _only(docs, minhash_join.near_duplicates(docs).where("doc_id = component_id"))
+    """One row of each group of near-duplicates.
+
+    Rows are numbered first, so that repeated rows are copies like any other and rows without a doc_id take part.
+    """
+    rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = minhash_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return _only(rows, groups.where("doc_id = component_id").withColumnRenamed("doc_id", "_row"), "_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each is stored once, with n_reads: how often training has to read it for the mix to hold.
     """
-    return mixing.mix(docs).where("sampled").select(*docs.columns, "n_reads")
+    docs, named = set_aside(docs, "doc_id", "text", *mixing.DIMENSIONS)
+    return named(mixing.mix(docs).where("sampled").select(*docs.columns, "n_reads"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
