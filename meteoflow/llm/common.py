@@ -27,7 +27,8 @@ def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame
     So they can't clash with the working columns of an operator. A column that its result has itself takes the
     place of one of that name.
     """
-    hidden = {c: f"_aside_{i}" for i, c in enumerate(df.columns) if c not in used}
+    mark = uuid.uuid4().hex[:12]  # operators may call each other
+    hidden = {c: f"_{mark}_{i}" for i, c in enumerate(df.columns) if c not in used}
 
     def back(out: DataFrame) -> DataFrame:
         made = {c for c in out.columns if c in hidden}
