@@ -217,7 +217,7 @@ def provisional_validated_reconcile(spark: SparkSession, root: str) -> DataFrame
 
 
 def line_protocol(points: DataFrame) -> DataFrame:
-    """``element gh_id=value ns`` records, escaped, with the batch each belongs to.
+    """``element gh_id=value ns`` records (a null value and its ``=`` are left out), escaped, with the batch each belongs to.
 
     The batch is the point's position in (element, gh_id, ts) order divided by
     5,000; positions are computed with a distributed ranking.
@@ -225,7 +225,7 @@ def line_protocol(points: DataFrame) -> DataFrame:
     line = F.concat_ws(
         " ",
         X.escape_line_protocol(F.col("element")),
-        F.concat(X.escape_line_protocol(F.col("gh_id")), F.lit("="), X.shortest_double_text(F.col("value"))),
+        F.concat(X.escape_line_protocol(F.col("gh_id")), F.coalesce(F.concat(F.lit("="), X.shortest_double_text(F.col("value"))), F.lit(""))),
         T.epoch_ns(F.col("ts")).cast("string"),
     )
     ranked = global_positions(points.select(*POINT_KEY, "value"), POINT_KEY)

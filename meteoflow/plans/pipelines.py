@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions import timefn as T
@@ -131,9 +131,21 @@ def run_month_delete(spark: SparkSession, store: str, month: str) -> None:
     PointStore(spark, store).delete_month(month)
 
 
-def run_line_export(spark: SparkSession, root: str, send, month: str | None = None) -> None:
-    """Send a month's validated points as line records in batches of at most 5,000."""
-    W.send_batches(I.line_protocol_export(spark, root, month), send)
+def run_line_export(spark: SparkSession, root: str, send: Callable[[int, list[str]], None], ledger: str, month: str | None = None) -> int:
+    """Send a month's validated points as line records in batches of at most 5,000.
+
+    After a stop, the same call sends only the batches that are left. Returns how many still are.
+    """
+    work_dir(spark)
+    return W.send_batches(I.line_protocol_export(spark, root, month), send, ledger)
+
+
+def run_correction_export(changes: DataFrame, send: Callable[[int, list[str]], None], ledger: str) -> int:
+    """Send what a monthly correction changed (``correction.correction_changes``), as ``run_line_export`` does.
+
+    The record of a removed point names its series and time without a value.
+    """
+    return W.send_batches(I.line_protocol(changes.withColumnRenamed("new_value", "value")), send, ledger)
 
 
 def run_bootstrap(spark: SparkSession, root: str, out: str) -> None:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.sources.tables import path_exists
+
 
 def write_quarantine(bad: DataFrame, path: str, by: str, run: str) -> None:
     """Write the quarantined landings of a run to the partition ``by=run``.
@@ -38,27 +42,39 @@ def write_documents(docs: DataFrame, path: str) -> None:
     docs.select("kind", "period", line.alias("value")).write.mode("overwrite").partitionBy("kind", "period").text(path)
 
 
-def send_batches(lines: DataFrame, send: Callable[[int, list[str]], None]) -> None:
-    """Send each batch of line records once, from the executors.
+def send_batches(lines: DataFrame, send: Callable[[int, list[str]], None], ledger: str, together: int = 1_000) -> int:
+    """Send the batches of line records (line, batch) that ``ledger`` doesn't hold as sent, from the executors.
 
-    Rows are gathered by batch (at most 5,000 lines each), so one call of
-    ``send(batch, lines)`` carries a whole batch. A retried task may send a
-    batch again; the time-series store keys points by series and time, so a
-    repeated batch overwrites itself.
+    The batches are written down first, so they are the same ones after a stop. One call of ``send(batch, lines)``
+    carries a whole batch. A batch whose call fails is left for the next run; the number of those is returned.
+    After each ``together`` batches the sent ones are recorded. If the job itself dies before, these may be sent
+    again, which changes nothing in a store that keys points by series and time.
     """
-
-    def run(rows: Iterable) -> None:
-        current, buf = None, []
-        for r in rows:
-            if r["batch"] != current and buf:
-                send(current, buf)
-                buf = []
-            current = r["batch"]
-            buf.append(r["line"])
-        if buf:
-            send(current, buf)
-
-    lines.repartition("batch").sortWithinPartitions("batch", "line").foreachPartition(run)
+    spark, plan, record = lines.sparkSession, f"{ledger}/lines", f"{ledger}/attempts"
+    if not path_exists(spark, f"{plan}/_SUCCESS"):
+        lines.select("batch", "line").write.mode("overwrite").parquet(plan)
+    kept = spark.read.schema("batch long, line string").parquet(plan)
+
+    def attempts() -> DataFrame:
+        schema = "batch long, error string"
+        return spark.read.schema(schema).parquet(record) if path_exists(spark, record) else spark.createDataFrame([], schema)
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((n, line) for part in parts for n, line in zip(part["batch"].to_pylist(), part["line"].to_pylist()))
+        for batch, own in groupby(rows, key=lambda r: r[0]):
+            try:
+                send(batch, [line for _, line in own])
+                error = None
+            except Exception as e:  # whatever the caller's function raises
+                error = repr(e)
+            yield pa.RecordBatch.from_pydict({"batch": pa.array([batch], pa.int64()), "error": pa.array([error], pa.string())})
+
+    due = kept.select("batch").distinct().join(attempts().where("error IS NULL"), "batch", "left_anti").agg(F.min("batch"), F.max("batch")).first()
+    for start in range(due[0], due[1] + 1, together) if due[0] is not None else ():
+        rest = kept.where(F.col("batch").between(start, start + together - 1)).join(attempts().where("error IS NULL"), "batch", "left_anti")
+        results = rest.repartition("batch").sortWithinPartitions("batch", "line").mapInArrow(run, "batch long, error string")
+        results.write.mode("append").parquet(record)
+    return kept.select("batch").distinct().join(attempts().where("error IS NULL"), "batch", "left_anti").count()
 
 
 def read_documents(spark, path: str, kind: str = "station") -> DataFrame:

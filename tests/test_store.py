@@ -72,20 +72,39 @@ def test_hourly_pipeline_rerun_changes_nothing(spark, small_dir, tmp_path):
     assert before == want
 
 
-def test_send_batches_sends_each_batch_once(spark, small_dir, tmp_path):
-    lines = ingest.line_protocol_export(spark, small_dir, "202401")
+def test_only_unsent_batches_are_sent_again(spark, tmp_path):
+    lines = spark.range(23).selectExpr("id DIV 5 AS batch", "concat('line ', id) AS line")
     out = tmp_path / "sent"
     out.mkdir()
 
     def send(batch, records):
-        with open(out / f"{batch}.txt", "x") as fh:
+        if batch in failing:
+            raise OSError("made-up failure of the receiver")
+        with open(out / f"{batch}.txt", "x") as fh:  # fails if a batch comes twice
             fh.write("\n".join(records))
 
-    send_batches(lines, send)
-    sent = sorted(p.name for p in out.iterdir())
-    batches = sorted({r["batch"] for r in lines.collect()})
-    assert sent == [f"{b}.txt" for b in batches]
-    assert sum(len(p.read_text().splitlines()) for p in out.iterdir()) == lines.count()
+    failing = {1, 3}
+    assert send_batches(lines, send, str(tmp_path / "ledger"), together=2) == 2
+    failing = set()
+    other = lines.selectExpr("batch + 1 AS batch", "line")  # the batches stay as they were first written down
+    assert [send_batches(other, send, str(tmp_path / "ledger")) for _ in range(2)] == [0, 0]
+    sent = {int(p.stem): sorted(p.read_text().splitlines()) for p in out.iterdir()}
+    assert sent == {b: sorted(f"line {i}" for i in range(23) if i // 5 == b) for b in range(5)}
+
+
+def test_changes_are_sent_as_records(spark, tmp_path):
+    changes = spark.createDataFrame(
+        [("10M", "T", "G 1", _utc(2024, 1, 1), "update", 1.0, 2.5), ("10M", "T", "G2", _utc(2024, 1, 1), "delete", 1.0, None)],
+        "cadence string, element string, gh_id string, ts timestamp, change string, old_value double, new_value double")
+    path = str(tmp_path / "records")
+
+    def send(batch, records):
+        with open(path, "w") as fh:
+            fh.write("\n".join(records))
+
+    assert pipelines.run_correction_export(changes, send, str(tmp_path / "ledger")) == 0
+    with open(path) as fh:
+        assert fh.read().splitlines() == ["T G2 1704067200000000000", "T G\\ 1=2.5 1704067200000000000"]
 
 
 def test_monthly_reload_pipeline_follows_the_gate(spark, small_dir, tmp_path):
