@@ -40,13 +40,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates.
+    """One row of each group of near-duplicates, that of the smallest doc_id.
 
     Rows are numbered first, so that repeated rows are copies like any other and rows without a doc_id take part.
     """
     rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = minhash_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return _only(rows, groups.where("doc_id = component_id").withColumnRenamed("doc_id", "_row"), "_row")
+    groups = minhash_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    return _only(rows, groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first), "_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
