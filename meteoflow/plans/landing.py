@@ -9,6 +9,7 @@ poll reads that poll only and never scans rows to find out whether a file is who
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ def _rewrite(rows: DataFrame, path: str, by: str, kept: DataFrame | None = None)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
-def land(spark: SparkSession, fetched: DataFrame, out: str) -> None:
-    """Land the files of ``fetched`` that aren't under ``out`` yet.
+def land(spark: SparkSession, fetched: DataFrame, out: str, choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Land the files of ``fetched`` that aren't under ``out`` yet, or those of them that ``choose`` keeps once they are opened.
 
     Landings are recorded last. After a stop the next call writes the same partitions again without
     the rows of files that were never recorded, so nothing lands twice.
@@ -99,6 +100,7 @@ def land(spark: SparkSession, fetched: DataFrame, out: str) -> None:
     if known is not None:
         fetched = fetched.join(known, "file_id", "left_anti")
     files = opened(fetched).checkpoint()
+    files = choose(files) if choose else files
     _rewrite(observation_rows(files), f"{out}/reading_rows.parquet", "part", known)
     for kind, name in (("meta1", "station_meta_rows"), ("meta2", "sensor_meta_rows")):
         stored = spark.read.schema(HEADERS).parquet(headers) if path_exists(spark, headers) else None

@@ -14,14 +14,19 @@ HREF_PATTERN = r'href="([^"]*)"'
 MONTH_FOLDER_URL = r"(10min|daily)/([0-9]{6})/$"
 
 
-def manifest(listing_pages: DataFrame) -> DataFrame:
-    """JSON files offered by listing pages with status 200, one row per folder and target."""
+def listed_targets(listing_pages: DataFrame, *keep: str) -> DataFrame:
+    """Targets of the JSON files that pages with status 200 link to, with their folder and the ``keep`` columns of the page."""
     lines = listing_pages.where(F.col("status") == 200).select(
-        "folder_url", F.explode(F.split(F.col("html"), "\n")).alias("line")
+        "folder_url", *keep, F.explode(F.split(F.col("html"), "\n")).alias("line")
     )
     target = F.regexp_extract(F.col("line"), HREF_PATTERN, 1)
-    links = lines.where(F.col("line").contains('href="')).select("folder_url", target.alias("target"))
-    links = links.where(F.col("target").endswith(".json")).distinct()
+    links = lines.where(F.col("line").contains('href="')).select("folder_url", *keep, target.alias("target"))
+    return links.where(F.col("target").endswith(".json"))
+
+
+def manifest(listing_pages: DataFrame) -> DataFrame:
+    """JSON files offered by listing pages with status 200, one row per folder and target."""
+    links = listed_targets(listing_pages).distinct()
     name = K.base_name(F.col("target"))
     kind = K.file_kind(name)
     return links.select(
