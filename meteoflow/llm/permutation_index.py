@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.common import map_batches, written
 
-#: Pivots (the vectors of smallest id hash) and how many of them represent a vector.
+#: Pivots of each length of vectors (chosen by id hash) and how many of them represent a vector.
 PIVOTS, NEAREST = 128, 64
 #: Share of a block, and least number of its vectors, whose true distance is taken.
 RERANKED, LEAST = 0.2, 1_000
@@ -30,26 +30,31 @@ def usable(vector: list | None) -> bool:
 
 
 def index(vectors: DataFrame, pivots: int = PIVOTS, nearest: int = NEAREST) -> DataFrame:
-    """(vec_id, vector, near): usable vectors with the numbers of their nearest pivots in order.
+    """(vec_id, vector, size, near): usable vectors with the numbers of their nearest pivots in order.
 
-    Vectors that are null, zero, not finite or of another length than the pivots are left out, and so
-    are rows without an id.
+    Vectors that are null, zero or not finite are left out, and so are rows without an id. Every length of
+    vectors has pivots of its own, at most ``pivots``: few enough to gather, as a model's vectors share a length.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where("vec_id IS NOT NULL")
     fair = rows.where("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(vector, x -> x <> 0)")
-    sample = [r.vector for r in fair.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
-    sample = np.array([v for v in sample if len(v) == len(sample[0])], float)
-    if not len(sample):
-        return fair.withColumn("near", F.lit(b"")).where("false")
+    fair = fair.withColumn("size", F.size("vector"))
+    hashed = fair.withColumn("hash", F.xxhash64("vec_id"))
+    least = hashed.groupBy("size", F.pmod("hash", F.lit(pivots)).alias("slot")).agg(F.min("hash").alias("hash")).drop("slot")
+    samples: dict[int, dict[int, list]] = {}
+    for r in sorted(hashed.join(least, ["size", "hash"]).select("size", "hash", "vector").collect()):
+        samples.setdefault(r.size, {}).setdefault(r.hash, r.vector)
+    samples = {size: np.array(list(found.values()), float) for size, found in samples.items()}
 
     def order(batch: pa.RecordBatch) -> dict:
-        x = np.array(batch["vector"].to_pylist(), float)
-        far = (sample**2).sum(1) - 2 * x @ sample.T
-        near = np.argsort(far, axis=1, kind="stable")[:, :nearest].astype(np.uint8)
-        return {"vec_id": batch["vec_id"], "vector": batch["vector"], "near": [r.tobytes() for r in near]}
+        sizes, near = batch["size"].to_numpy(), np.empty(batch.num_rows, object)
+        for size in np.unique(sizes):
+            at, sample = np.flatnonzero(sizes == size), samples[size]
+            x = batch["vector"].take(pa.array(at)).flatten().to_numpy().reshape(-1, size)
+            far = (sample**2).sum(1) - 2 * x @ sample.T
+            near[at] = [r.tobytes() for r in np.argsort(far, axis=1, kind="stable")[:, :nearest].astype(np.uint8)]
+        return {"vec_id": batch["vec_id"], "vector": batch["vector"], "size": batch["size"], "near": near.tolist()}
 
-    same = fair.where(F.size("vector") == sample.shape[1])
-    return map_batches(same, order, "vec_id long, vector array<double>, near binary")
+    return map_batches(fair, order, "vec_id long, vector array<double>, size int, near binary")
 
 
 def _search(k: int, nearest: int, share: float, least: int):
@@ -89,8 +94,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, pivots
                        share: float = RERANKED, least: int = LEAST, block: int = BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found to each row where ``is_query`` holds.
 
-    Ranks start at 1 and ties go to the smaller id. Queries meet every block of vectors, and each
-    meeting returns ``k`` rows. ``vec_id`` is expected to be unique.
+    Ranks start at 1 and ties go to the smaller id. Queries meet every block of vectors of their own length,
+    and each meeting returns ``k`` rows. ``vec_id`` is expected to be unique.
     """
     indexed = written(vectors.sparkSession, index(vectors, pivots, nearest))
     n, q = indexed.select(F.count("*"), F.count_if(is_query)).first()
@@ -99,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, pivots
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     stored = indexed.withColumn("b", deal(1, blocks)).withColumn("g", every(groups))
     asked = indexed.where(is_query).withColumn("g", deal(2, groups)).withColumn("b", every(blocks))
-    found = stored.groupBy("b", "g").cogroup(asked.groupBy("b", "g")).applyInArrow(
+    found = stored.groupBy("size", "b", "g").cogroup(asked.groupBy("size", "b", "g")).applyInArrow(
         _search(k, nearest, share, least), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).selectExpr("query_id", "at + 1 AS rank", "hit.vec_id", "hit.score")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.common import map_batches, texts_of, written
+from meteoflow.operators.ranking import global_positions
 
 LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1
@@ -280,9 +281,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of LENGTH bytes over it also starts earlier: in a document of smaller
     doc_id or before in the same one. ``kept`` is binary, since a cut can split a character. Null is
-    an empty text. Rows without a doc_id are left out; doc_id is expected to be unique.
+    an empty text. Rows without a doc_id are left out. Of rows that share a doc_id each is a document
+    of its own, ordered by a digest of the text, so of a repeated row one keeps its text.
     """
     docs = texts_of(docs, "doc_id")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _remove_repeats(docs)
+    rows = written(docs.sparkSession, docs.withColumn("row", F.monotonically_increasing_id()))
+    places = global_positions(rows.select("doc_id", "row", F.sha2("text", 256).alias("digest")), ["doc_id", "digest", "row"])
+    places = written(docs.sparkSession, places.select("doc_id", "row", "pos"))
+    left = _remove_repeats(rows.drop("doc_id").join(places, "row").select(F.col("pos").alias("doc_id"), "text"))
+    return left.withColumnRenamed("doc_id", "pos").join(places, "pos").select("doc_id", "kept", "n_removed", "n_spans")
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
     found = by_group(block_rows(docs), "gram", _marks, "doc_id long, at long, gram long")
     marks = written(docs.sparkSession, found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("marks")))
     marked = docs.join(marks.hint("shuffle_hash"), "doc_id", "left")

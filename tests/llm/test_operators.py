@@ -90,6 +90,15 @@ def test_repeated_strings_match_a_scan(docs, rows, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    # made-up texts: a repeated row, another text under the same id, and a later copy of both
+    one, other = prose(20, 60), prose(21, 60)
+    rows = [(1, one), (1, one), (1, other), (2, one), (3, other + " end"), (None, one)]
+    left = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(1, b""), (1, one.encode()), (1, other.encode()), (2, b""), (3, b" end")]
+    assert sorted((r.doc_id, bytes(r.kept)) for r in left.collect()) == sorted(want)
+
+
 def test_suffixes_sort_as_plain_strings():
     rng = np.random.default_rng(0)
     text = rng.integers(97, 99, 3000).astype(np.uint8)
@@ -278,6 +287,20 @@ def test_neighbours_reach_recall_and_skip_bad_vectors(spark):
     assert permutation_index.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_are_searched_among_their_like(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=(4, 7, 7, 1)[i % 4]) for i in range(400)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in permutation_index.nearest_neighbours(table, F.col("vec_id") < 12, k=5, block=150).orderBy("rank").collect():
+        found[r.query_id].append(r.vec_id)
+    for q in range(12):
+        like = [i for i, v in vectors.items() if i != q and len(v) == len(vectors[q])]
+        assert found[q] == sorted(like, key=lambda i: (np.sqrt(((vectors[i] - vectors[q]) ** 2).sum()), i))[:5]
+
+
 def test_shards_keep_their_records_when_one_is_added(spark, docs, rows, empty):
     many = spark.range(6000).selectExpr("id AS doc_id", "'t' AS text")
     found = sharding.assign_shards(many, [1.0, 1.0, 2.0]).toPandas()
