@@ -41,7 +41,7 @@ def index(vectors: DataFrame, pivots: int = PIVOTS, nearest: int = NEAREST) -> D
     hashed = fair.withColumn("hash", F.xxhash64("vec_id"))
     least = hashed.groupBy("size", F.pmod("hash", F.lit(pivots)).alias("slot")).agg(F.min("hash").alias("hash")).drop("slot")
     samples: dict[int, dict[int, list]] = {}
-    for r in sorted(hashed.join(least, ["size", "hash"]).select("size", "hash", "vector").collect()):
+    for r in sorted(hashed.join(F.broadcast(least), ["size", "hash"]).select("size", "hash", "vector").collect()):
         samples.setdefault(r.size, {}).setdefault(r.hash, r.vector)
     samples = {size: np.array(list(found.values()), float) for size, found in samples.items()}
 
