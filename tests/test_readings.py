@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.functions import tokens as J
+from meteoflow.operators import readings as R
 from meteoflow.plans import ingest, reports
 from tests import brute
 
@@ -133,3 +135,16 @@ def test_month_delete_keeps_other_months(spark, small_dir):
     kept = ingest.month_delete(spark, small_dir, "202312")
     assert kept.where(F.date_format("ts", "yyyyMM") == "202312").count() == 0
     assert kept.count() == store.where(F.date_format("ts", "yyyyMM") != "202312").count()
+
+
+def test_plain_rows_are_split_to_the_same_columns_as_parsed_ones(spark):
+    numbers = ["5.0", "-0.0", "12", "null", "123456789012345.123456789"]
+    plain = [f'["S","T","{ts}",{v},{c},{q}]' for ts in ("2024-01-01T00:00:00Z", "2024-02-30T00:00:00Z", "2024-01-01T24:00:00Z")
+             for v in numbers for c in ("null", '"x"') for q in ("0.0", "-0", "2", "null")]
+    other = ['["S","a,b","2024-01-01T00:00:00Z",1.0,null,0]', '["S","T","2024-01-01T00:00:00Z",1e3,null,0]', '["S","T","2024-01-01T00:00:00Z",01.0,null,0]',
+             '["S","T","2024-01-01T00:00:00Z",1.0,null,"0"]', '["S","T","2024-01-01T00:00:00Z",1.0,null,0]\n', '["S","T",1.0]', '["S","T","2024-01-01T00:00:00Z",1.0,null,0']
+    rows = spark.createDataFrame([(r,) for r in plain + other], "row_json string")
+    assert {r.row_json for r in rows.where(R.is_plain("row_json")).collect()} == set(plain)
+    parsed = R.with_typed_columns(rows.selectExpr("row_json", f"{J.text_cells('row_json')} AS cells"), "cells", ["row_json"])
+    split = R.with_typed_columns(rows, J.text_cells("row_json"), ["row_json"], "row_json")
+    assert sorted(map(str, split.collect())) == sorted(map(str, parsed.collect()))
