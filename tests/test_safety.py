@@ -150,3 +150,9 @@ def test_late_share_of_each_run(spark, make_tables):
     root = make_tables(landed_files=landed, reading_rows=rows)
     found = {r.as_of.hour: tuple(r)[1:] for r in reports.late_landing_latency(spark, root).collect()}
     assert found == {11: (2, 1, 0.5, 2), 13: (0, 0, None, None)}
+
+
+def test_copies_of_a_file_are_compared_without_grouping_by_their_rows(spark, make_tables, capsys):
+    reports.duplicate_deliveries(spark, make_tables()).explain("formatted")
+    keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys")]
+    assert keys and not any("row_json" in line for line in keys)
