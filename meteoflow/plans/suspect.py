@@ -2,8 +2,8 @@
 
 Training rows are float readings with a time in validated (monthly and daily)
 landings; a row fails when its quality verdict fails. The model is a
-smoothed naive-Bayes score built from three failure rates, each a grouped
-count (distributed, partially aggregated):
+smoothed naive-Bayes score built from three failure rates, all summed up from
+one table of counts:
 
 * per station and element,
 * per element and hour of day,
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators.points import LANDING_ORDER, latest
 from meteoflow.plans.reports import readings
+from meteoflow.session import work_dir
 from meteoflow.sources.tables import Tables
 
 PRIOR_WEIGHT = 200.0
@@ -31,7 +32,7 @@ DEFAULT_THRESHOLD = 0.5
 
 def _features(r: DataFrame, stats: DataFrame) -> DataFrame:
     z = F.abs(F.col("value") - F.col("mean")) / F.when(F.col("std") > 0, F.col("std")).otherwise(F.lit(1.0))
-    return r.join(stats, "element", "left").select(
+    return r.join(F.broadcast(stats), "element", "left").select(  # a row per element
         "*", F.hour("ts").alias("hour"), F.least(F.floor(F.coalesce(z, F.lit(0.0))), F.lit(4)).cast("int").alias("zb")
     )
 
@@ -41,15 +42,20 @@ def _logit(p):
 
 
 def train(training: DataFrame) -> dict[str, DataFrame]:
-    """Failure-rate tables learned from labelled readings (column ``fail``)."""
-    stats = training.groupBy("element").agg(F.mean("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    base = training.agg(F.mean(F.col("fail").cast("double")).alias("p0"))
-    feats = _features(training, stats).crossJoin(F.broadcast(base))  # one row
+    """Failure-rate tables learned from labelled readings (column ``fail``).
+
+    The readings are gone through twice: for each element's mean and spread, then for the counts.
+    """
+    work_dir(training.sparkSession)
+    failed = F.sum(F.col("fail").cast("double"))
+    elements = training.groupBy("element").agg(
+        F.mean("value").alias("mean"), F.stddev_pop("value").alias("std"), failed.alias("k"), F.count("fail").alias("n")).checkpoint()
+    stats = elements.select("element", "mean", "std")
+    base = elements.agg((F.sum("k") / F.sum("n")).alias("p0"))
+    counts = _features(training, stats).groupBy("wsi", "element", "hour", "zb").agg(failed.alias("k"), F.count(F.lit(1)).alias("n")).checkpoint()
 
     def rate(keys: list[str], name: str) -> DataFrame:
-        g = feats.groupBy(*keys).agg(
-            F.sum(F.col("fail").cast("double")).alias("k"), F.count(F.lit(1)).alias("n"), F.first("p0").alias("p0")
-        )
+        g = counts.groupBy(*keys).agg(F.sum("k").alias("k"), F.sum("n").alias("n")).crossJoin(F.broadcast(base))  # one row
         smoothed = (F.col("k") + F.lit(PRIOR_WEIGHT) * F.col("p0")) / (F.col("n") + F.lit(PRIOR_WEIGHT))
         return g.select(*keys, (_logit(smoothed) - _logit(F.col("p0"))).alias(name))
 
@@ -67,8 +73,8 @@ def score(model: dict[str, DataFrame], r: DataFrame, threshold: float = DEFAULT_
     feats = _features(r, model["stats"]).crossJoin(F.broadcast(model["base"]))
     feats = (
         feats.join(model["station"], ["wsi", "element"], "left")
-        .join(model["hour"], ["element", "hour"], "left")
-        .join(model["value"], ["element", "zb"], "left")
+        .join(F.broadcast(model["hour"]), ["element", "hour"], "left")  # at most 24 rows per element
+        .join(F.broadcast(model["value"]), ["element", "zb"], "left")  # at most 5
     )
     logit = _logit(F.col("p0")) + sum(F.coalesce(F.col(c), F.lit(0.0)) for c in ("lift_station", "lift_hour", "lift_value"))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))

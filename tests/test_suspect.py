@@ -45,3 +45,18 @@ def test_model_stays_calibrated_on_held_out_month(spark, data_root):
     p0 = train.agg(F.mean(F.col("fail").cast("double"))).first()[0]
     model_ll, base_ll = _log_losses(scored, p0)
     assert model_ll < base_ll * 1.01
+
+
+def test_training_reads_the_readings_twice_whatever_is_asked_of_the_model(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for part in rows:
+            read.add(part.num_rows)
+            yield part
+
+    # made up for the test: every fourth reading of station A fails
+    rows = [("AB"[i % 2], "T", datetime(2024, 1, 1) + timedelta(minutes=10 * i), float(i), i % 8 == 0) for i in range(400)]
+    df = spark.createDataFrame(rows, "wsi string, element string, ts timestamp, value double, fail boolean")
+    suspect.score(suspect.train(df.mapInArrow(count, df.schema)), df).collect()
+    assert read.value <= 4 * len(rows)  # a checkpoint may run its plan twice
