@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import tokens as J
@@ -23,7 +23,7 @@ ENVELOPE = "struct<data: struct<data: struct<header: variant, values: variant>>>
 LANDED_COLUMNS = ["file_id", "folder", "file_name", "url", "as_of", "fetched_at", "status", "n_bytes", "header", "n_rows", "reason", "part"]
 ROWS = "part string, file_id bigint, row_pos int, row_json string"
 HEADERS = "period string, kind string, header string, part string"
-#: Rows of a metadata file are numbered from its file_id times this, so a month's files keep their order.
+#: Rows of a metadata file are numbered from its place among the month's files times this, so the files keep their order.
 ROWS_PER_META_FILE = 1 << 24
 
 
@@ -57,7 +57,7 @@ def observation_rows(files: DataFrame) -> DataFrame:
 
 
 def metadata_rows(files: DataFrame, kind: str, headers: DataFrame | None = None) -> DataFrame:
-    """(period, header, file_id, row_pos, row_json) of the good files of a metadata kind.
+    """(period, header, file_id, row_pos, row_json) of the good files of a metadata kind; ``row_pos`` counts within the file.
 
     A month's files may order their columns differently. Station cells are put in the order that
     ``headers`` has for the month, or else in that of the month's first file.
@@ -73,17 +73,33 @@ def metadata_rows(files: DataFrame, kind: str, headers: DataFrame | None = None)
     if kind == "meta1":
         moved = "transform(split(ruling, ','), name -> try_element_at({0}, nullif(CAST(array_position(split(header, ','), name) AS INT), 0)))".format(cells)
         cells = f"CASE WHEN header = ruling THEN {cells} ELSE {moved} END"
-    rows = rows.selectExpr("period", "ruling AS header", "file_id", f"file_id * {ROWS_PER_META_FILE}L + pos AS row_pos", "row", f"{cells} AS cells")
+    rows = rows.selectExpr("period", "ruling AS header", "file_id", "CAST(pos AS BIGINT) AS row_pos", "row", f"{cells} AS cells")
     return rows.selectExpr("period", "header", "file_id", "row_pos", f"{J.row_text('row', 'cells')} AS row_json")
 
 
-def _rewrite(rows: DataFrame, path: str, by: str, kept: DataFrame | None = None) -> None:
-    """Write ``rows`` into their partitions beside the rows that ``kept`` names; other partitions stay."""
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Number a month's metadata rows through, by file_id and then as they stand in their file.
+
+    A file counts by its place among the month's few files, since a file_id may be any long number.
+    """
+    place = F.row_number().over(Window.partitionBy("part").orderBy("file_id")).cast("long")
+    places = rows.select("part", "file_id").distinct().withColumn("place", place)
+    numbered = F.col("place") * ROWS_PER_META_FILE + F.pmod("row_pos", F.lit(ROWS_PER_META_FILE))
+    return rows.join(places, ["part", "file_id"]).withColumn("row_pos", numbered).select(*rows.columns)
+
+
+def _rewrite(rows: DataFrame, path: str, by: str, kept: DataFrame | None = None,
+             number: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write ``rows`` into their partitions beside the rows that ``kept`` names; other partitions stay.
+
+    ``number`` numbers the rows of the written partitions anew.
+    """
     spark = rows.sparkSession
     if kept is not None and path_exists(spark, path):
         touched = rows.select(by).distinct()
         old = spark.read.schema(rows.schema).parquet(path).join(touched, by, "left_semi").join(kept, "file_id", "left_semi")
         rows = old.select(*rows.columns).unionByName(rows).checkpoint()
+    rows = number(rows) if number else rows
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
@@ -105,7 +121,7 @@ def land(spark: SparkSession, fetched: DataFrame, out: str, choose: Callable[[Da
     for kind, name in (("meta1", "station_meta_rows"), ("meta2", "sensor_meta_rows")):
         stored = spark.read.schema(HEADERS).parquet(headers) if path_exists(spark, headers) else None
         rows = metadata_rows(files, kind, stored).withColumn("part", F.concat(F.lit(f"{kind}-"), "period")).checkpoint()
-        _rewrite(rows.drop("header"), f"{out}/{name}.parquet", "part", known)
+        _rewrite(rows.drop("header"), f"{out}/{name}.parquet", "part", known, in_file_order)
         _rewrite(rows.select("period", F.lit(kind).alias("kind"), "header", "part").distinct(), headers, "part")
     files.select(*LANDED_COLUMNS).write.mode("append").parquet(ledger)
 

@@ -54,6 +54,18 @@ def test_files_land_once_with_their_health_and_token_types(spark, tmp_path):
     assert {(r.wsi, r.gh_id, r.full_name) for r in metadata.monthly_station_rows(spark, out).collect()} == {("A-1", "G1", "One"), ("A-2", "G2", "Two")}
 
 
+def test_metadata_files_keep_their_order_whatever_their_ids(spark, tmp_path):
+    header = "WSI,GH_ID,FULL_NAME,GEOGR1,GEOGR2,ELEVATION"
+    files = [fetched(i, "meta1-202404.json", envelope(f'[["A-1","{name}","One",1.5,2.0,3.0],["A-1","{name}x","One",1.5,2.0,3.0]]', header), folder="metadata/202404", as_of=None)
+             for i, name in ((5 * 10**17, "G2"), (9 * 10**18, "G3"), (7, "G1"))]
+    out = str(tmp_path / "out")
+    for n in (2, 3):  # the first file of the month lands last
+        landing.land(spark, spark.createDataFrame(files[:n], FETCHED), out)
+    rows = spark.read.parquet(f"{out}/station_meta_rows.parquet").orderBy("row_pos").collect()
+    assert [json.loads(r.row_json)[1] for r in rows] == ["G1", "G1x", "G2", "G2x", "G3", "G3x"]
+    assert len({r.row_pos for r in rows}) == 6
+
+
 def test_listed_files_are_fetched_and_landed(spark, make_tables, tmp_path):
     page = (1, "https://service.example/10min/202401/", POLL, 200, '<a href="10m-A-1-202401.json">\n<a href="10m-A-2-202401.json">')
     root, out = make_tables(listing_pages=[page]), str(tmp_path / "out")
