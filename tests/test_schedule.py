@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoflow.plans import correction, landing, schedule
 from meteoflow.sinks.store import PointStore
@@ -65,6 +66,15 @@ def test_stations_count_from_the_run_that_adds_them(spark, home, tmp_path, monke
     assert found(path) == [("G1", 1, 1.5), ("G1", 2, 2.5), ("G1", 3, 3.5)]
 
 
+def test_files_may_have_any_ids(spark, home, tmp_path):
+    run = datetime(2024, 5, 15, 2, 30)
+    files = [poll(1, "A-2", run, 1.5), fetched(2, "metadata/202404", "meta1-202404.json", [["A-2", "G2", "Two", 1.0, 2.0, 3.0]], header=META),
+             fetched(3, "metadata/202404", "meta2-202404.json", [["10M", "A-2", "T", "Air", "C", 1, "x"]])]
+    path = home(tmp_path / "a")
+    assert schedule.run_schedule(spark, spark.createDataFrame(files, FETCHED).withColumn("file_id", F.col("file_id") + 10**18), path) == 1
+    assert [(r.gh_id, r.value) for r in schedule.store_of(spark, path).read().collect()] == [("G2", 1.5)]
+
+
 @pytest.mark.parametrize("names, ready", [
     (["meta1-202404.json", "meta2-202404.json"], True), (["meta1-202404.json"], False), (["meta1-202404.json", "meta2-202404.json", "meta2-202403.json"], False), ([], False)])
 def test_metadata_has_to_be_complete(spark, names, ready):
