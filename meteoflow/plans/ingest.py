@@ -16,7 +16,7 @@ from meteoflow.functions import timefn as T
 from meteoflow.functions import tokens as J
 from meteoflow.operators.points import LANDING_ORDER, latest, with_station
 from meteoflow.operators.ranking import global_positions
-from meteoflow.operators.readings import good_landings, landing_bound, rows_of, typed_readings
+from meteoflow.operators.readings import good_landings, landing_bound, naming, rows_of, typed_readings
 from meteoflow.session import work_dir
 from meteoflow.sources.tables import Tables
 from meteoflow.plans.readings_sql import REGISTRY_KEYS_SQL, TYPED_READINGS_SQL
@@ -97,7 +97,7 @@ def validated_readings(t: Tables, files: DataFrame, element: str | None = None,
     """
     rows = t.reading_rows
     good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry if registry is None else registry)
-    readings = typed_readings(rows, good, keep=["folder", "fetched_at", "gh_id"], bound=landing_bound(files))
+    readings = typed_readings(naming(rows, element) if element else rows, good, keep=["folder", "fetched_at", "gh_id"], bound=landing_bound(files))
     keep = (F.col("value_kind") == "float") & F.col("quality_ok") & F.col("ts").isNotNull()
     if element is not None:
         keep = keep & (F.col("element") == F.lit(element))
