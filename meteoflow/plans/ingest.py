@@ -16,7 +16,7 @@ from meteoflow.functions import timefn as T
 from meteoflow.functions import tokens as J
 from meteoflow.operators.points import LANDING_ORDER, latest, with_station
 from meteoflow.operators.ranking import global_positions
-from meteoflow.operators.readings import good_landings, landing_bound, naming, rows_of, typed_readings
+from meteoflow.operators.readings import good_landings, landing_bound, landing_health, naming, rows_of, typed_readings
 from meteoflow.session import work_dir
 from meteoflow.sources.tables import Tables
 from meteoflow.plans.readings_sql import REGISTRY_KEYS_SQL, TYPED_READINGS_SQL
@@ -48,7 +48,8 @@ def month_files(t: Tables, kind: str, month: str | None = None) -> DataFrame:
     return folders.where(F.col("folder") == F.lit(f"{kind}/{month}"))
 
 
-def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None = None, since: DataFrame | None = None) -> DataFrame:
+def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None = None, since: DataFrame | None = None,
+                         element: str | None = None) -> DataFrame:
     """Readings an hourly run loads: float values inside the run's window, known stations.
 
     Stations are known from ``registry``, by default the stored one. ``since`` (station_id, since)
@@ -60,8 +61,9 @@ def provisional_readings(t: Tables, files: DataFrame, registry: DataFrame | None
     good = with_station(good_landings(files, rows_of(rows, files)), t.station_registry if registry is None else registry)
     if since is not None:
         good = good.join(since, "station_id", "left").where("since IS NULL OR as_of >= since")
-    readings = typed_readings(rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(files))
-    return readings.where((F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of")))
+    readings = typed_readings(naming(rows, element) if element else rows, good, keep=["as_of", "fetched_at", "gh_id"], bound=landing_bound(files))
+    keep = (F.col("value_kind") == "float") & T.in_run_window(F.col("ts"), F.col("as_of"))
+    return readings.where(keep & (F.col("element") == element) if element else keep)
 
 
 def hourly_ingest(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -193,26 +195,40 @@ def month_delete(spark: SparkSession, root: str, month: str | None = None) -> Da
     )
 
 
-def provisional_validated_reconcile(spark: SparkSession, root: str) -> DataFrame:
+def reloaded_months(t: Tables, files: DataFrame) -> list[str]:
+    """Months for which ``files`` hold a validated reading.
+
+    The first rows of the files settle nearly every month. Only the files of the others are read through.
+    """
+    months: list[str] = []
+    for rows in (t.reading_rows.where("row_pos < 100"), t.reading_rows):
+        files = files.where(~F.substring_index("folder", "/", -1).isin(months))
+        if files.isEmpty():
+            break
+        found = validated_readings(t.having(reading_rows=rows), files).select("reload_month").distinct()
+        months += [r.reload_month for r in found.collect()]  # a row per month
+    return months
+
+
+def provisional_validated_reconcile(spark: SparkSession, root: str, element: str | None = None) -> DataFrame:
     """Validated points of every reloaded month, plus provisional points of months never reloaded.
 
     A reading outside its file's month can come from two months, or from a
-    month and a poll. Validated values win, then the latest reload.
+    month and a poll. Validated values win, then the latest reload. With
+    ``element``, only the points of that element.
     """
     t = Tables(spark, root)
     work_dir(spark)
-    # used twice (the output and the months it reloads): computed once, read back from the checkpoint
-    validated = validated_points(t, "10min", all_months=True).checkpoint()
-    reloaded = validated.select(F.col("reload_month").alias("month")).distinct()
-    provisional = (
-        hourly_backlog_replay(spark, root)
-        .withColumn("month", T.month_key(F.col("ts")))
-        .join(reloaded, "month", "left_anti")
-    )
-    both = validated.withColumn("source", F.lit("validated")).unionByName(
-        provisional.select(*POINT_KEY, "value", F.lit("").alias("reload_month"), F.lit("provisional").alias("source"))
-    )
-    won = latest(both, POINT_KEY, ["value", "source"], order=("reload_month",))
+    monthly = F.col("folder").rlike(MONTH_FOLDER.format(kind="10min"))
+    files = t.landed_files.where(monthly | F.col("as_of").isNotNull())
+    files = landing_health(files, rows_of(t.reading_rows, files)).checkpoint()  # a row per landing, used three times
+    reloaded = reloaded_months(t, files.where(monthly))
+    validated = validated_readings(t, files.where(monthly), element)
+    provisional = provisional_readings(t, files.where("as_of IS NOT NULL"), element=element).where(~T.month_key(F.col("ts")).isin(reloaded))
+    carry = [*POINT_KEY, "value", *LANDING_ORDER]
+    both = validated.select(*carry, "reload_month", F.lit(None).cast("timestamp").alias("as_of"), F.lit("validated").alias("source")).unionByName(
+        provisional.select(*carry, F.lit("").alias("reload_month"), "as_of", F.lit("provisional").alias("source")))
+    won = latest(both, POINT_KEY, ["value", "source"], order=("reload_month", "as_of", *LANDING_ORDER))
     return won.select(F.lit("10M").alias("cadence"), *POINT_KEY, "value", "source")
 
 

@@ -115,3 +115,18 @@ def test_added_stations_get_their_past_readings(spark, make_tables, tmp_path):
         pipelines.run_refresh_and_backfill(spark, root, store.path)
     assert sorted(r.value for r in store.read().collect()) == [2.5, 3.5]
     assert spark.read.parquet(f"{root}/station_registry.parquet").where(F.col("wsi") == "A-2").count() == 1
+
+
+def test_rain_alone_is_reconciled_as_among_all_elements(spark, make_tables):
+    root = make_tables(
+        landed_files=[landed(1, "10min/202401", "10m-A-1-202401.json"), landed(2, "10min/now", "10m-A-1-20240131.json", datetime(2024, 1, 31, 11, 30)),
+                      landed(3, "10min/now", "10m-A-1-20240201.json", datetime(2024, 2, 1, 11, 30)), landed(4, "10min/202402", "10m-A-1-202402.json")],
+        reading_rows=[reading(1, 150, "T", "2024-01-01T00:00", 1.5), reading(1, 151, "T", "2024-02-01T10:00", 2.5),
+                      reading(2, 0, "SRA10M", "2024-01-31T10:00", 3.5),  # its month was reloaded, though only with temperatures
+                      reading(3, 0, "SRA10M", "2024-02-01T10:00", 4.5), reading(3, 1, "\\u0053RA10M", "2024-02-01T10:10", 5.5), reading(3, 2, "T", "2024-02-01T10:00", 6.5),
+                      reading(4, 0, "T", "2024-02-01T10:00", 7)],  # no float, so this month was not reloaded
+        station_registry=[(1, "A-1", "G1", "One", 1.0, 1.0, 1.0)])
+    points = lambda *args: sorted((r.element, r.ts.day, r.ts.minute, r.value, r.source) for r in ingest.provisional_validated_reconcile(spark, root, *args).collect())
+    rain = [("SRA10M", 1, 0, 4.5, "provisional"), ("SRA10M", 1, 10, 5.5, "provisional")]
+    assert points("SRA10M") == rain
+    assert points() == [*rain, ("T", 1, 0, 1.5, "validated"), ("T", 1, 0, 2.5, "validated")]
