@@ -46,7 +46,7 @@ def intensity_maxima(points: DataFrame, durations: tuple[int, ...] = DURATIONS)
 
 def rain_intensity_maxima(spark: SparkSession, root: str) -> DataFrame:
     """The heaviest rain of each station and year within 10 minutes to 24 hours, from all stored 10-minute rainfall."""
-    return intensity_maxima(I.provisional_validated_reconcile(spark, root).where("element = 'SRA10M'"))
+    return intensity_maxima(I.provisional_validated_reconcile(spark, root, "SRA10M"))
 
 
 def map_of_day(rain: pd.DataFrame, edges: tuple[int, int, int, int] = MAP_EDGES, k: int = MAP_STATIONS) -> pd.DataFrame:
