@@ -148,3 +148,12 @@ def test_plain_rows_are_split_to_the_same_columns_as_parsed_ones(spark):
     parsed = R.with_typed_columns(rows.selectExpr("row_json", f"{J.text_cells('row_json')} AS cells"), "cells", ["row_json"])
     split = R.with_typed_columns(rows, J.text_cells("row_json"), ["row_json"], "row_json")
     assert sorted(map(str, split.collect())) == sorted(map(str, parsed.collect()))
+
+
+def test_rows_of_other_scripts_and_widths_are_typed_alike(spark):
+    cells = ['"Sněžka","T"', '"S","Teplota č. 2"', '"S","T","AVG"', '"S","T","AVG","x","y"', '"S","T/2"', '"S",""']
+    rows = spark.createDataFrame([(f'[{c},"2024-01-01T00:10:00Z",1.5,null,{q}]',) for c in cells for q in ("0", "0.0", "null", "1")], "row_json string")
+    got = R.with_typed_columns(rows, J.text_cells("row_json"), ["row_json"], "row_json").collect()
+    assert {(r.row_json.split(",")[1].strip('"'), r.ts.minute, r.value_kind, r.value) for r in got} == {
+        (e, 10, "float", 1.5) for e in ("T", "Teplota č. 2", "T/2", "")}
+    assert all(r.element == r.row_json.split(",")[1].strip('"') and r.quality_ok == r.row_json.endswith((",0]", ",0.0]")) for r in got)
